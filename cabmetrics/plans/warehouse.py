@@ -74,11 +74,11 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{self.path(table)}'")
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except Exception:
-            return False
+        """Whether ``table`` has been written here (checked on the file system, not the catalog)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
 
     def replace_table(self, df: DataFrame, table: str, count_rows: bool = True) -> int | None:
         """Write ``df`` as the whole content of ``table`` and register it.
