@@ -49,3 +49,14 @@ def diff(spark_rows, ref_rows, digits: int = 15, show: int = 5) -> str | None:
         f"spark {sum(a.values())} rows, reference {sum(b.values())} rows\n"
         f"only in spark: {only_a}\nonly in reference: {only_b}"
     )
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
