@@ -1,7 +1,9 @@
 """The source folder: delivered trip files, stored weather responses and the landing log.
 
 Trips arrive in two file layouts (current files, and older files with integer
-passenger_count/RatecodeID and no airport_fee); each layout is one file group.
+passenger_count/RatecodeID and no airport_fee); each layout is one file group,
+named by a glob so that more files of a layout can arrive over time
+(``taxi_trips.parquet``, ``taxi_trips.2023-07.parquet``, ...).
 """
 
 from __future__ import annotations
@@ -11,11 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmetrics.schemas import INGEST_LOG, WEATHER_PAYLOADS
+from cabmetrics.schemas import INGEST_LOG, LANDED_TRIPS, LEGACY_TRIP_FILE, WEATHER_PAYLOADS
 from cabmetrics.sources.trips import conform, read_trip_files
 
-TRIP_FILE_GROUPS = ("taxi_trips.parquet", "taxi_trips_legacy.parquet")
-WEATHER_PAYLOADS_FILE = "weather_payloads.parquet"
+# (file glob, physical layout) of each group of trip files.
+TRIP_FILE_GROUPS = (
+    ("taxi_trips.*parquet", LANDED_TRIPS),
+    ("taxi_trips_legacy.*parquet", LEGACY_TRIP_FILE),
+)
+WEATHER_PAYLOADS_FILE = "weather_payloads.*parquet"
 INGEST_LOG_FILE = "ingest_log.parquet"
 
 
@@ -25,8 +31,8 @@ class SourceFolder:
     path: str
 
     @property
-    def trip_groups(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in TRIP_FILE_GROUPS]
+    def trip_groups(self) -> list[tuple[str, object]]:
+        return [(f"{self.path}/{pattern}", schema) for pattern, schema in TRIP_FILE_GROUPS]
 
     def landed_trips(self, months: Sequence[str] | None = None) -> DataFrame:
         """All delivered trip rows with their file month, in one layout."""

@@ -44,6 +44,16 @@ LANDED_TRIPS = _schema(
     ("file_month", StringType()),
 )
 
+# Physical layout of the older monthly files: integer passenger_count and
+# RatecodeID, no airport_fee.
+LEGACY_TRIP_FILE = StructType(
+    [
+        StructField(f.name, LongType() if f.name in ("passenger_count", "RatecodeID") else f.dataType, True)
+        for f in LANDED_TRIPS.fields
+        if f.name != "airport_fee"
+    ]
+)
+
 # raw.taxi_trips: the thirteen columns the load keeps.
 RAW_TRIP_COLUMNS = [
     "tpep_pickup_datetime",

@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabmetrics.functions.rounding import exact_ratio, scaled_long
 from cabmetrics.operators.marts import daily_sum_columns, finish_daily, join_daily_weather, sort_by_date
@@ -35,17 +36,17 @@ FILES_PER_TRIGGER = 1
 def trip_file_stream(
     spark: SparkSession,
     folder: str,
-    file_patterns: Sequence[str],
+    file_groups: Sequence[tuple[str, StructType]],
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Stream trip files of ``folder`` matching each pattern, in the ``LANDED_TRIPS`` layout.
+    """Stream trip files of ``folder`` in the ``LANDED_TRIPS`` layout.
 
-    Each pattern names one file layout; its schema is taken from the files
-    already there (a file stream needs a fixed schema).
+    ``file_groups`` are (file glob, physical schema) pairs, one per file
+    layout; a group may have no files yet. Each micro-batch takes at most
+    ``files_per_trigger`` new files per group.
     """
     streams = []
-    for pattern in file_patterns:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    for pattern, schema in file_groups:
         stream = (
             spark.readStream.schema(schema)
             .option("pathGlobFilter", pattern)
