@@ -4,7 +4,8 @@ Two kinds of rounding are used on purpose:
 
 * ``rnd`` rounds one value the way the staging models do: scale by ``10^d`` in
   double precision, round to a whole number with halves away from zero, and
-  scale back. ``2.675`` becomes ``2.68`` (``2.675 * 100`` is exactly ``267.5``
+  scale back (with ``rint`` and an exact tie test rather than a per-row
+  ``BigDecimal``). ``2.675`` becomes ``2.68`` (``2.675 * 100`` is exactly ``267.5``
   in double) while ``1.005`` becomes ``1.0``.
 * Sums and means of many values are computed exactly on integers (values
   scaled by their number of decimal places) or decimals, and rounded once at
@@ -27,15 +28,33 @@ def pow10(places: int) -> str:
     return f"{10 ** places}D"
 
 
+def round_half_away(y: str) -> str:
+    """Round a double to a whole number, halves away from zero, in pure double arithmetic.
+
+    ``rint`` gives the nearest whole number, which is unique except at exact
+    halves; ``y - rint(y)`` is exact, so a half is detected exactly and moved
+    away from zero. Same result as ``round(y, 0)``, without building a
+    ``BigDecimal`` per row.
+    """
+    return f"(CASE WHEN abs(({y}) - rint({y})) = 0.5D THEN ({y}) + 0.5D * signum({y}) ELSE rint({y}) END)"
+
+
 def rnd(expr: str, places: int) -> str:
-    """Round ``expr`` to ``places`` decimals, scaling in double, halves away from zero."""
+    """Round ``expr`` to ``places`` decimals, scaling in double, halves away from zero.
+
+    Adding ``0.0`` turns a negative zero into zero.
+    """
     scale = pow10(places)
-    return f"(round(({expr}) * {scale}, 0) / {scale})"
+    return f"({round_half_away(f'(({expr}) * {scale})')} / {scale} + 0.0D)"
 
 
 def scaled_long(expr: str, places: int) -> str:
-    """A value that has at most ``places`` decimals, as the exact integer ``value * 10^places``."""
-    return f"CAST(round(({expr}) * {pow10(places)}, 0) AS BIGINT)"
+    """A value that has at most ``places`` decimals, as the exact integer ``value * 10^places``.
+
+    The scaled value lies within a rounding error of a whole number, so
+    ``rint`` recovers it.
+    """
+    return f"CAST(rint(({expr}) * {pow10(places)}) AS BIGINT)"
 
 
 def exact_decimal(expr: str, places: int = 6) -> str:

@@ -1,7 +1,7 @@
 """Statistics over trips and days: sketches, sampling, correlation, models.
 
-Approximate answers use Spark's mergeable sketches (``percentile_approx``,
-``approx_count_distinct``): each task builds a small summary, summaries are
+Approximate answers use mergeable sketches (``percentile_approx`` and the
+HyperLogLog ``hll_sketch_agg``): each task builds a small summary, summaries are
 merged after the shuffle, and a group holding a third of all trips costs no
 more memory than a small one. The models fit on day-grain rows with Spark ML
 or closed-form aggregate statistics; nothing is collected to the driver.
@@ -18,9 +18,11 @@ from cabmetrics.schemas import LANDED_TRIPS
 # percentile_approx accuracy: the rank error is at most 1/ACCURACY of the
 # group size (0.01%), well inside a 1% rank tolerance.
 PERCENTILE_ACCURACY = 10_000
-# HyperLogLog++ relative standard deviation; 0.005 uses 2^16 registers
-# (about 48 KB per partial aggregate) and keeps estimates within ~1%.
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog sketch size: 2^16 buckets give a relative standard
+# error of about 0.4%, so an estimate within 2% is a 5-sigma bound. The
+# sketch is a compact binary buffer (sparse while counts are small), merged
+# after the shuffle.
+DISTINCT_LG_K = 16
 
 
 def approx_cohort_fare_quartiles(stg_trips: DataFrame, stg_weather: DataFrame) -> DataFrame:
@@ -55,10 +57,12 @@ def row_fingerprint(columns: list[str]):
 
 
 def approx_distinct_trips(landed: DataFrame) -> DataFrame:
-    """Exact row count and an HLL++ estimate of distinct rows over all twenty columns."""
+    """Exact row count and a HyperLogLog estimate of distinct rows over all twenty columns."""
     return landed.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct(row_fingerprint(LANDED_TRIPS.fieldNames()), DISTINCT_RSD).alias("distinct_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(row_fingerprint(LANDED_TRIPS.fieldNames()), DISTINCT_LG_K)).alias(
+            "distinct_rows"
+        ),
     )
 
 
