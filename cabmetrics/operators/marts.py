@@ -106,3 +106,13 @@ def build_mart(stg_trips: DataFrame, stg_weather: DataFrame) -> DataFrame:
 
 def sort_by_date(mart: DataFrame) -> DataFrame:
     return mart.orderBy("pickup_date")
+
+
+def one_sorted_partition(mart: DataFrame) -> DataFrame:
+    """The day-grain mart in one partition, sorted by date, for writing as one ordered file.
+
+    ``repartition(1)`` moves only the finished day rows (the aggregation
+    before it stays parallel, unlike ``coalesce(1)``), and sorting inside the
+    single partition needs no range-partition sampling pass.
+    """
+    return mart.repartition(1).sortWithinPartitions("pickup_date")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmetrics.operators.joins import broadcast_if_bounded
-from cabmetrics.operators.marts import build_mart, sort_by_date
+from cabmetrics.operators.marts import build_mart, one_sorted_partition, sort_by_date
 from cabmetrics.operators.quality import (
     check_not_null,
     not_null_failures,
@@ -193,7 +193,7 @@ def run_not_null_check(wh: Warehouse, table: str, column: str) -> DataFrame:
 
 def store_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
     """Replace the stored mart table, rows in pickup_date order; return it sorted."""
-    wh.replace_table(sort_by_date(mart), MART_TABLE)
+    wh.replace_table(one_sorted_partition(mart), MART_TABLE)
     return sort_by_date(wh.spark.table(MART_TABLE))
 
 
@@ -204,7 +204,7 @@ def export_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
     weather date repeats).
     """
     path = wh.path(EXPORT_FOLDER)
-    sort_by_date(mart).coalesce(1).write.mode("overwrite").parquet(path)
+    one_sorted_partition(mart).write.mode("overwrite").parquet(path)
     exported = wh.spark.read.parquet(path)
     log.info("exported %d mart rows to %s", exported.count(), path)
     return sort_by_date(exported)

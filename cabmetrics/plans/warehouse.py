@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -65,13 +66,16 @@ class Warehouse:
 
     # ------------------------------------------------------------ catalog
 
-    def register(self, table: str) -> None:
-        """Point catalog name ``table`` at its folder (metadata only; no files are touched)."""
+    def register(self, table: str, schema: StructType | None = None) -> None:
+        """Point catalog name ``table`` at its folder (metadata only; no files are touched).
+
+        Passing the schema spares Spark a job that infers it from the files.
+        """
         db, _, _ = table.rpartition(".")
         if db:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{self.path(table)}'")
+        self.spark.catalog.createTable(table, path=self.path(table), source="parquet", schema=schema)
 
     def exists(self, table: str) -> bool:
         """Whether ``table`` has been written here (checked on the file system, not the catalog)."""
@@ -88,7 +92,7 @@ class Warehouse:
         obs = Observation(f"rows_{table.replace('.', '_')}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows")) if count_rows else df
         out.write.mode("overwrite").parquet(self.path(table))
-        self.register(table)
+        self.register(table, df.schema)
         if not count_rows:
             return None
         rows = obs.get["rows"]
@@ -97,7 +101,7 @@ class Warehouse:
 
     def append_table(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").parquet(self.path(table))
-        self.register(table)
+        self.register(table, df.schema)
 
     def cut_lineage(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` in the cluster's checkpoint folder and drop its lineage.
