@@ -224,6 +224,77 @@ def card_share_trend(mart: DataFrame) -> DataFrame:
     return mart.select("pickup_date", "pct_card_payments").orderBy("pickup_date")
 
 
+# Precipitation bands (mm, lower bound inclusive, upper exclusive; None is
+# open-ended) used to ask the weather question with more than two cohorts.
+PRECIPITATION_BANDS = [
+    ("dry", 0.0, 0.1),
+    ("light", 0.1, 2.5),
+    ("moderate", 2.5, 10.0),
+    ("heavy", 10.0, None),
+]
+
+
+def demand_by_precipitation_band(mart: DataFrame, bands=PRECIPITATION_BANDS) -> DataFrame:
+    """Days, mean trips and mean revenue per day in each precipitation band.
+
+    Mart rows without precipitation are left out; every other row counts
+    (a repeated weather date counts twice, as in the mart).
+    """
+    band = None
+    for name, low, high in bands:
+        cond = F.col("precipitation_mm") >= low
+        if high is not None:
+            cond = cond & (F.col("precipitation_mm") < high)
+        band = F.when(cond, name) if band is None else band.when(cond, name)
+    order = {name: i for i, (name, _, _) in enumerate(bands)}
+    order_col = None
+    for name, i in order.items():
+        order_col = F.when(F.col("band") == name, i) if order_col is None else order_col.when(F.col("band") == name, i)
+    return (
+        mart.where(F.col("precipitation_mm").isNotNull())
+        .withColumn("band", band)
+        .where(F.col("band").isNotNull())
+        .groupBy("band")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.sum("total_trips").alias("_trips"),
+            _ssum("total_revenue", 2, "_rev"),
+        )
+        .select(
+            "band",
+            order_col.cast("bigint").alias("band_order"),
+            "days",
+            F.expr(exact_ratio("_trips", "days")).alias("avg_trips"),
+            F.expr(exact_ratio("_rev", "days", 2)).alias("avg_revenue"),
+        )
+    )
+
+
+ROLLING_DAYS = 7
+
+
+def rolling_demand_trend(mart: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
+    """Per pickup date: trips and revenue, and their means over the trailing ``days`` calendar days.
+
+    The trailing window covers dates ``d - days + 1 .. d`` (by calendar, not
+    by row), summing every mart row in it. Trips and revenue are first reduced
+    to one row per date, so the window runs over a day-sized table.
+    """
+    per_day = mart.groupBy("pickup_date").agg(
+        F.sum("total_trips").alias("trips"), _ssum("total_revenue", 2, "_rev")
+    )
+    day_number = F.unix_date("pickup_date").cast("bigint")
+    trailing = Window.orderBy(day_number).rangeBetween(-(days - 1), 0)
+    return per_day.select(
+        "pickup_date",
+        "trips",
+        F.expr("CAST(_rev AS DOUBLE) / 100D").alias("revenue"),
+        F.count(F.lit(1)).over(trailing).alias("days_in_window"),
+        (F.sum("trips").over(trailing) / F.lit(float(days))).alias("trips_7d_avg"),
+        (F.sum("_rev").over(trailing).cast("double") / F.lit(100.0 * days)).alias("revenue_7d_avg"),
+    ).orderBy("pickup_date")
+
+
 # ---------------------------------------------------------------- trip breakdowns
 
 

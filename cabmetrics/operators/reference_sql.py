@@ -381,6 +381,25 @@ WEATHER_LABEL_DEMAND_SQL = ALL_CTES + f"""SELECT weather_label, CAST(count(*) AS
   {_ratio(f'sum({_scaled("total_revenue", 2)})', 'count(*)', 2)} AS avg_revenue
 FROM mart WHERE weather_label IS NOT NULL GROUP BY weather_label"""
 
+DEMAND_BY_PRECIPITATION_BAND_SQL = ALL_CTES + f"""SELECT band, CAST(band_order AS BIGINT) AS band_order,
+  CAST(count(*) AS BIGINT) AS days, {_ratio('sum(total_trips)', 'count(*)')} AS avg_trips,
+  {_ratio(f'sum({_scaled("total_revenue", 2)})', 'count(*)', 2)} AS avg_revenue
+FROM (SELECT *, CASE WHEN precipitation_mm < 0.1 THEN 'dry' WHEN precipitation_mm < 2.5 THEN 'light'
+                     WHEN precipitation_mm < 10 THEN 'moderate' ELSE 'heavy' END AS band,
+                CASE WHEN precipitation_mm < 0.1 THEN 0 WHEN precipitation_mm < 2.5 THEN 1
+                     WHEN precipitation_mm < 10 THEN 2 ELSE 3 END AS band_order
+      FROM mart WHERE precipitation_mm >= 0)
+GROUP BY band, band_order"""
+ROLLING_DEMAND_TREND_SQL = ALL_CTES + f""", per_day AS (
+  SELECT pickup_date, sum(total_trips) AS trips, sum({_scaled("total_revenue", 2)}) AS rc FROM mart GROUP BY 1
+)
+SELECT a.pickup_date, CAST(a.trips AS BIGINT) AS trips, {_d('a.rc')} / {_d(100)} AS revenue,
+  CAST(count(*) AS BIGINT) AS days_in_window,
+  {_d('sum(b.trips)')} / {_d(7)} AS trips_7d_avg,
+  {_d('sum(b.rc)')} / {_d(700)} AS revenue_7d_avg
+FROM per_day a JOIN per_day b ON b.pickup_date BETWEEN a.pickup_date - INTERVAL 6 DAY AND a.pickup_date
+GROUP BY a.pickup_date, a.trips, a.rc ORDER BY a.pickup_date"""
+
 # ---------------------------------------------------------------- trip breakdowns
 
 HOURLY_PAYMENT_BREAKDOWN_SQL = _with(TRIP_CTES) + f"""SELECT pickup_hour, time_of_day, payment_method,
@@ -454,4 +473,6 @@ BY_JOB = {
     "daily_payment_mix": DAILY_PAYMENT_MIX_SQL,
     "daily_daypart_mix": DAILY_DAYPART_MIX_SQL,
     "cohort_hourly_breakdown": COHORT_HOURLY_BREAKDOWN_SQL,
+    "demand_by_precipitation_band": DEMAND_BY_PRECIPITATION_BAND_SQL,
+    "rolling_demand_trend": ROLLING_DEMAND_TREND_SQL,
 }

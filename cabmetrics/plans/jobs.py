@@ -263,6 +263,16 @@ def weather_label_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.weather_label_demand(_mart(_src(spark, source_dir)))
 
 
+def demand_by_precipitation_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days, mean trips and mean revenue per day for dry, light, moderate and heavy precipitation."""
+    return insights.demand_by_precipitation_band(_mart(_src(spark, source_dir)))
+
+
+def rolling_demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trips and revenue with their trailing 7-calendar-day means."""
+    return insights.rolling_demand_trend(_mart(_src(spark, source_dir)))
+
+
 def precip_trip_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.precip_trip_correlation(_mart(_src(spark, source_dir)))
 
