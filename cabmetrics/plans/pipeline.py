@@ -47,6 +47,9 @@ LANDING_LOG_TABLE = "raw.landing_log"
 TRIP_QUARANTINE_TABLE = "quarantine.rejected_trips"
 PAYLOAD_QUARANTINE_TABLE = "quarantine.weather_payloads"
 NOT_NULL_FAILURES_TABLE = "quarantine.not_null_failures"
+NOT_NULL_RESULTS_TABLE = "quality.not_null_checks"
+TRIP_PROFILE_TABLE = "quality.trip_profile"
+WEATHER_PROFILE_TABLE = "quality.weather_profile"
 EXPORT_FOLDER = "export/mart_daily_metrics"
 TRIPS = "trips"
 WEATHER = "weather"
@@ -166,17 +169,27 @@ def load_raw_weather(wh: Warehouse, landed_weather: DataFrame) -> DataFrame:
     return wh.spark.table(RAW_WEATHER_TABLE)
 
 
-def report_profiles(raw_trips_df: DataFrame, raw_weather_df: DataFrame) -> tuple[dict, dict]:
-    """Compute and log the trip and weather profiles (one row each)."""
-    trips = trip_profile(raw_trips_df).first().asDict()
-    weather = weather_profile(raw_weather_df).first().asDict()
-    log.info("trip profile: %s", trips)
-    log.info("weather profile: %s", weather)
-    return trips, weather
+def report_profiles(wh: Warehouse, raw_trips_df: DataFrame, raw_weather_df: DataFrame) -> tuple[dict, dict]:
+    """Compute, store and log the trip and weather profiles (one row each).
+
+    Each profile is one global aggregate; its single row is kept as a table
+    (``quality.trip_profile``, ``quality.weather_profile``) so a run's report
+    outlives the run.
+    """
+    reports = []
+    for name, profile in (
+        (TRIP_PROFILE_TABLE, trip_profile(raw_trips_df)),
+        (WEATHER_PROFILE_TABLE, weather_profile(raw_weather_df)),
+    ):
+        row = profile.first()
+        wh.replace_table(wh.spark.createDataFrame([row], profile.schema), name, count_rows=False)
+        log.info("%s: %s", name, row.asDict())
+        reports.append(row.asDict())
+    return reports[0], reports[1]
 
 
 def run_not_null_check(wh: Warehouse, table: str, column: str) -> DataFrame:
-    """Run a not-null data test; failing rows are written to the quarantine table."""
+    """Run a not-null data test, store its result row, and quarantine failing rows."""
     df = wh.spark.table(table)
     result = check_not_null(df, table, column)
     row = result.first()
@@ -185,7 +198,9 @@ def run_not_null_check(wh: Warehouse, table: str, column: str) -> DataFrame:
         log.warning("not_null %s.%s failed on %d rows", table, column, row.failures)
     else:
         log.info("not_null %s.%s passed", table, column)
-    return wh.spark.createDataFrame([row], result.schema)
+    checked = wh.spark.createDataFrame([row], result.schema)
+    wh.replace_table(checked, NOT_NULL_RESULTS_TABLE, count_rows=False)
+    return checked
 
 
 # ---------------------------------------------------------------- mart
@@ -225,7 +240,7 @@ def refresh_all(wh: Warehouse, src: SourceFolder) -> DataFrame:
     land_weather_months(wh, src.weather_payloads())
     raw_t = load_raw_trips(wh, src.landed_trips())
     raw_w = load_raw_weather(wh, read_landed_weather(wh))
-    report_profiles(raw_t, raw_w)
+    report_profiles(wh, raw_t, raw_w)
     publish_staging_views(wh.spark, RAW_TRIPS_TABLE, RAW_WEATHER_TABLE)
     mart = store_mart(wh, build_mart(wh.spark.table("stg_taxi_trips"), wh.spark.table("stg_weather")))
     run_not_null_check(wh, RAW_TRIPS_TABLE, "fare_amount")

@@ -30,7 +30,10 @@ from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schemas import LANDED_TRIPS
 from cabmetrics.sources.trips import conform, raw_trips
 
-FILES_PER_TRIGGER = 1
+# New files per micro-batch and file layout. Monthly files are large, so a
+# few per batch keep batches big enough to be efficient and small enough to
+# bound the work lost to a failure.
+FILES_PER_TRIGGER = 4
 
 
 def trip_file_stream(

@@ -66,6 +66,9 @@ def test_export_writes_one_file_and_reruns_match(spark, sf0001, warehouse):
     export_dir = wh.path(pipeline.EXPORT_FOLDER).replace("file:", "")
     assert len(glob.glob(os.path.join(export_dir, "*.parquet"))) == 1
     assert diff(first, _rows(jobs.mart_daily_metrics(spark, sf0001))) is None
+    assert spark.table("quality.trip_profile").count() == 1
+    assert spark.table("quality.weather_profile").first().days > 0
+    assert spark.table("quality.not_null_checks").first().passed
 
 
 def test_staging_views_follow_replaced_raw_table(spark, sf0001, warehouse):
