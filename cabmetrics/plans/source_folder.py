@@ -30,16 +30,13 @@ class SourceFolder:
     spark: SparkSession
     path: str
 
-    @property
-    def trip_groups(self) -> list[tuple[str, object]]:
-        return [(f"{self.path}/{pattern}", schema) for pattern, schema in TRIP_FILE_GROUPS]
-
     def landed_trips(self, months: Sequence[str] | None = None) -> DataFrame:
         """All delivered trip rows with their file month, in one layout."""
-        return read_trip_files(self.spark, self.trip_groups, months)
+        return read_trip_files(self.spark, self.path, TRIP_FILE_GROUPS, months)
 
     def weather_payloads(self) -> DataFrame:
-        return conform(self.spark.read.parquet(f"{self.path}/{WEATHER_PAYLOADS_FILE}"), WEATHER_PAYLOADS)
+        payloads = self.spark.read.schema(WEATHER_PAYLOADS).option("pathGlobFilter", WEATHER_PAYLOADS_FILE)
+        return payloads.parquet(self.path)
 
     def ingest_log(self) -> DataFrame:
         return conform(self.spark.read.parquet(f"{self.path}/{INGEST_LOG_FILE}"), INGEST_LOG)

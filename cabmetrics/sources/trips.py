@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,32 +37,32 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def read_trip_files(
     spark: SparkSession,
+    folder: str,
     file_groups: Sequence[tuple[str, StructType | None]],
     months: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read groups of trip files into one DataFrame in the ``LANDED_TRIPS`` layout.
+    """Read groups of trip files in ``folder`` into one DataFrame in the ``LANDED_TRIPS`` layout.
 
-    ``file_groups`` are (path or glob, physical schema) pairs; files inside one
-    group share that layout (None infers it from the files). A declared
+    ``file_groups`` are (file-name glob, physical schema) pairs; files inside
+    one group share that layout (None infers it from the files). A declared
     schema spares reading every footer to infer one. ``months`` keeps only
     those file months; the predicate is pushed into each scan (and prunes
     ``file_month=`` directories when files are stored that way). A group with
     no files is skipped; with no trip file at all the read fails.
     """
     frames = []
-    for path, schema in file_groups:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        try:
-            df = reader.parquet(path)
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
+    for pattern, schema in file_groups:
+        reader = spark.read.option("pathGlobFilter", pattern)
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(folder)
+        if not df.inputFiles():
             continue
         if months is not None:
             df = df.where(F.col("file_month").isin(list(months)))
         frames.append(conform(df, LANDED_TRIPS))
     if not frames:
-        raise FileNotFoundError(f"no trip files found: {[path for path, _ in file_groups]}")
+        raise FileNotFoundError(f"no trip files in {folder} matching {[p for p, _ in file_groups]}")
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

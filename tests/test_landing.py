@@ -81,7 +81,10 @@ def test_staging_views_follow_replaced_raw_table(spark, sf0001, warehouse):
 
 
 def test_missing_trip_files_fail(spark, tmp_path):
-    with pytest.raises(Exception, match="no trip files"):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.load_raw_trips(spark, str(tmp_path / "missing"))
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileNotFoundError, match="no trip files"):
         jobs.load_raw_trips(spark, str(tmp_path / "empty"))
 
 
