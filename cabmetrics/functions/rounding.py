@@ -19,8 +19,6 @@ DataFrame code (through ``F.expr``/``selectExpr``) and the SQL staging views.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def pow10(places: int) -> str:
@@ -101,8 +99,3 @@ def exact_ratio(num: str, den: str, num_places: int = 0, factor: int = 1) -> str
         f"(CASE WHEN ({den}) = 0 THEN NULL ELSE "
         f"CAST(({num}) * {factor} AS DOUBLE) / (CAST({den} AS DOUBLE) * {pow10(num_places)}) END)"
     )
-
-
-def expr(sql: str) -> Column:
-    """Shorthand for ``F.expr``."""
-    return F.expr(sql)

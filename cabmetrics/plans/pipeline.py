@@ -24,7 +24,7 @@ from cabmetrics.operators.quality import (
     trip_profile,
     weather_profile,
 )
-from cabmetrics.operators.staging import publish_staging_views, stage_trips, stage_weather
+from cabmetrics.operators.staging import publish_staging_views, stage_trips
 from cabmetrics.plans.source_folder import SourceFolder
 from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schemas import (
@@ -52,7 +52,6 @@ TRIP_PROFILE_TABLE = "quality.trip_profile"
 WEATHER_PROFILE_TABLE = "quality.weather_profile"
 EXPORT_FOLDER = "export/mart_daily_metrics"
 TRIPS = "trips"
-WEATHER = "weather"
 
 
 # ---------------------------------------------------------------- landing log
@@ -300,8 +299,3 @@ def merge_mart_new_months(wh: Warehouse, src: SourceFolder, stg_weather: DataFra
         record_landings(wh, history, TRIPS, new, COMMITTED, "merge")
         log.info("merged trip months %s into %s", new, MART_TABLE)
     return sort_by_date(wh.table(MART_TABLE))
-
-
-def staged_weather_from_payloads(payloads: DataFrame) -> DataFrame:
-    """stg_weather computed straight from stored responses (no tables written)."""
-    return stage_weather(weather_rows(payloads).select(*RAW_WEATHER_COLUMNS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Attempt statuses in the landing log; only COMMITTED means a month is complete.
 COMMITTED = "committed"
 FAILED = "failed"
 STARTED = "started"

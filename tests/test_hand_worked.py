@@ -144,3 +144,17 @@ def test_trip_features_keep_every_raw_row(spark):
     assert features.where("passes_filters").count() == 5
     zero = features.where("trip_duration_minutes = 0").first()
     assert zero.avg_speed_mph is None and zero.passes_filters is False
+
+
+def test_output_layouts(chain):
+    from cabmetrics.schemas import MART_DAILY_METRICS, RAW_TRIPS, STG_TRIPS, STG_WEATHER
+
+    raw, stg, _, stg_w, mart = chain
+
+    def types(schema):
+        return [(f.name, f.dataType) for f in schema.fields]
+
+    assert types(raw.schema) == types(RAW_TRIPS)
+    assert types(stg.schema) == types(STG_TRIPS)
+    assert types(stg_w.schema) == types(STG_WEATHER)
+    assert types(mart.schema) == types(MART_DAILY_METRICS)

@@ -45,6 +45,13 @@ def test_validation_reasons_and_current_choice(spark):
     }
 
 
+def test_reasons_are_the_documented_ones(spark):
+    from cabmetrics.sources.weather import REJECT_REASONS
+
+    reasons = {r.reason for r in payload_validation(payloads_df(spark, ROWS)).collect()} - {None}
+    assert reasons == set(REJECT_REASONS)
+
+
 def test_landed_rows_take_the_latest_valid_response(spark):
     rows = weather_rows(payloads_df(spark, ROWS)).orderBy("date").collect()
     got = [(str(r.date), r.temp_max_c, r.precipitation, r.weather_code, r.weather_label, r.file_month) for r in rows]
