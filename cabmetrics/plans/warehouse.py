@@ -3,9 +3,9 @@
 Set ``spark.cabmetrics.warehouse.dir`` to a shared folder (HDFS, object
 store) to give all jobs one persistent warehouse: landings, logs and stream
 checkpoints then carry over between runs, which is what makes reruns and
-restarts resume. Without it, every Spark application works in its own
-namespace under ``spark.sql.warehouse.dir``, keyed by the source folder and
-the job, so ad-hoc runs never disturb each other.
+restarts resume. Without it, every job call is a self-contained run in a
+fresh folder under ``spark.sql.warehouse.dir`` (keyed by application, source
+folder, job and run), so ad-hoc runs never see or disturb each other's state.
 
 Tables are written as Parquet folders and registered in the session catalog
 as external tables, so names such as ``raw.taxi_trips`` resolve in SQL.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,7 +47,8 @@ class Warehouse:
             return cls(spark, configured.rstrip("/"))
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         app = spark.sparkContext.applicationId
-        return cls(spark, f"{base}/cabmetrics/{app}/{source_key(source_dir)}/{job}")
+        run = uuid.uuid4().hex[:12]
+        return cls(spark, f"{base}/cabmetrics/{app}/{source_key(source_dir)}/{job}/{run}")
 
     # ------------------------------------------------------------ locations
 

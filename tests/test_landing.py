@@ -97,3 +97,9 @@ def test_mart_for_months_reads_only_those_months(spark, sf0001):
     src = SourceFolder(spark, sf0001)
     expected = pipeline.stg_from_landed(src.landed_trips(["2023-02"])).count()
     assert df.agg(F.sum("total_trips")).first()[0] == expected
+
+
+def test_unconfigured_calls_are_independent_runs(spark, sf0001):
+    first = _rows(jobs.land_trip_months(spark, sf0001))
+    second = _rows(jobs.land_trip_months(spark, sf0001))
+    assert first and diff(first, second) is None
