@@ -48,13 +48,12 @@ OUTLIER_BOUNDS = [
 def wall_clock_seconds(ts: str) -> str:
     """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp, fraction cut off.
 
-    Computed from the calendar fields, so no session time zone (and no clock
-    change) can shift it.
+    For ``timestamp_ntz`` values ``unix_timestamp`` counts wall-clock seconds
+    (no session time zone, so no clock change, shifts it) and floors the
+    fraction, which is cutting it off at the second boundary. It is plain
+    arithmetic on the stored microseconds, without building calendar fields.
     """
-    return (
-        f"(unix_date(to_date({ts})) * 86400L + hour({ts}) * 3600L"
-        f" + minute({ts}) * 60L + second({ts}))"
-    )
+    return f"unix_timestamp({ts})"
 
 
 # Seconds from pickup to dropoff after cutting fractions of a second off both.
