@@ -49,15 +49,43 @@ def wall_clock_seconds(ts: str) -> str:
     """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp, fraction cut off.
 
     For ``timestamp_ntz`` values ``unix_timestamp`` counts wall-clock seconds
-    (no session time zone, so no clock change, shifts it) and floors the
-    fraction, which is cutting it off at the second boundary. It is plain
-    arithmetic on the stored microseconds, without building calendar fields.
+    (no session time zone, so no clock change, shifts it) as plain arithmetic
+    on the stored microseconds. It truncates toward zero, so a value before
+    1970 with a fraction of a second needs one second less to cut the
+    fraction off toward the earlier second boundary.
     """
-    return f"unix_timestamp({ts})"
+    before_1970_with_fraction = (
+        f"{ts} < TIMESTAMP_NTZ'1970-01-01 00:00:00' AND date_trunc('SECOND', {ts}) <> {ts}"
+    )
+    return f"(unix_timestamp({ts}) - CAST({before_1970_with_fraction} AS BIGINT))"
 
 
+# Helper columns computed once per row before staging: wall-clock epoch
+# seconds of pickup and dropoff. Calendar fields and the trip length are
+# arithmetic on them, so the (conditional) epoch expression runs once.
+EPOCH_COLUMNS = [("pickup_s", wall_clock_seconds(PICKUP)), ("dropoff_s", wall_clock_seconds(DROPOFF))]
+
 # Seconds from pickup to dropoff after cutting fractions of a second off both.
-TRIP_SECONDS = f"({wall_clock_seconds(DROPOFF)} - {wall_clock_seconds(PICKUP)})"
+TRIP_SECONDS = "(dropoff_s - pickup_s)"
+
+
+def day_number(seconds: str) -> str:
+    """Days since 1970-01-01 from wall-clock epoch seconds (floored, so earlier dates are negative)."""
+    return f"floor({seconds} / 86400D)"
+
+
+def calendar_date(seconds: str) -> str:
+    return f"date_from_unix_date(CAST({day_number(seconds)} AS INT))"
+
+
+def hour_of_day(seconds: str) -> str:
+    return f"(pmod({seconds}, 86400) div 3600)"
+
+
+def weekday_from_sunday(seconds: str) -> str:
+    """0 for Sunday through 6 for Saturday; 1970-01-01 was a Thursday (4)."""
+    return f"pmod({day_number(seconds)} + 4, 7)"
+
 
 POSITIVE_FILTER = " AND ".join(f"{column} > 0" for _, column in LOAD_CHECKS)
 
@@ -69,7 +97,8 @@ OUTLIER_FILTER = " AND ".join(
 def rejection_reason_sql() -> str:
     """First failing load or staging check of a landed row, NULL when the row is kept.
 
-    A NULL in a checked column fails that check. Expects ``trip_seconds``.
+    A NULL in a checked column fails that check. Expects ``trip_seconds``
+    (see ``EPOCH_COLUMNS`` and ``TRIP_SECONDS``).
     """
     branches = [
         f"WHEN NOT coalesce({column} > 0, false) THEN '{reason}'" for reason, column in LOAD_CHECKS
@@ -95,14 +124,15 @@ def time_of_day_sql(hour: str) -> str:
 
 
 def staged_columns() -> list[tuple[str, str]]:
-    """The fifteen staged trip columns as (name, SQL) over raw columns plus ``trip_seconds``."""
+    """The fifteen staged trip columns as (name, SQL) over raw columns plus the epoch helpers and ``trip_seconds``."""
     return [
         ("pickup_at", PICKUP),
         ("dropoff_at", DROPOFF),
-        ("pickup_date", f"to_date({PICKUP})"),
-        ("pickup_hour", f"CAST(hour({PICKUP}) AS BIGINT)"),
-        # dayofweek is 1 for Sunday; staging counts Sunday as 0.
-        ("day_of_week", f"CAST(dayofweek({PICKUP}) - 1 AS BIGINT)"),
+        # Calendar fields come from the epoch seconds by arithmetic: same
+        # values as to_date/hour/dayofweek, without building date-time objects.
+        ("pickup_date", calendar_date("pickup_s")),
+        ("pickup_hour", f"CAST({hour_of_day('pickup_s')} AS BIGINT)"),
+        ("day_of_week", f"CAST({weekday_from_sunday('pickup_s')} AS BIGINT)"),
         ("passenger_count", "passenger_count"),
         ("trip_distance_miles", rnd("trip_distance", 2)),
         ("trip_duration_minutes", rnd("trip_seconds / 60D", 2)),
@@ -112,7 +142,7 @@ def staged_columns() -> list[tuple[str, str]]:
         ("tip_pct", rnd("try_divide(tip_amount, fare_amount) * 100D", 1)),
         ("avg_speed_mph", rnd("try_divide(trip_distance, trip_seconds / 3600D)", 1)),
         ("payment_method", payment_method_sql()),
-        ("time_of_day", time_of_day_sql(f"hour({PICKUP})")),
+        ("time_of_day", time_of_day_sql(hour_of_day("pickup_s"))),
     ]
 
 

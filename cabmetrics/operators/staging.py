@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics.functions.trips import (
+    EPOCH_COLUMNS,
     OUTLIER_FILTER,
     TRIP_SECONDS,
     rejection_reason_sql,
@@ -20,7 +21,9 @@ from cabmetrics.functions.weather import staged_weather_select_list
 
 
 def with_trip_seconds(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("trip_seconds", F.expr(TRIP_SECONDS))
+    """Add the per-row epoch helpers and the trip length they give."""
+    timed = raw.selectExpr("*", *[f"{sql} AS {name}" for name, sql in EPOCH_COLUMNS])
+    return timed.withColumn("trip_seconds", F.expr(TRIP_SECONDS))
 
 
 def stage_trips(raw: DataFrame) -> DataFrame:
@@ -55,9 +58,10 @@ def stage_weather(raw_weather: DataFrame) -> DataFrame:
 
 def staging_trips_sql(raw_table: str) -> str:
     select_list = ",\n  ".join(staged_select_list())
+    epochs = ", ".join(f"{sql} AS {name}" for name, sql in EPOCH_COLUMNS)
     return (
         f"SELECT\n  {select_list}\n"
-        f"FROM (SELECT *, {TRIP_SECONDS} AS trip_seconds FROM {raw_table})\n"
+        f"FROM (SELECT *, {TRIP_SECONDS} AS trip_seconds FROM (SELECT *, {epochs} FROM {raw_table}))\n"
         f"WHERE {OUTLIER_FILTER}"
     )
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. Timestamps in the trip files carry no zone, and
-# all date and hour logic must read them as wall-clock values, so the session
-# zone is pinned to UTC. AQE coalesces the many small shuffle partitions left
+# Recommended settings. The jobs read the zone-less trip timestamps as
+# wall-clock values whatever the session zone; UTC is pinned so ad-hoc SQL on
+# the same session agrees with them. AQE coalesces the many small shuffle partitions left
 # by day-grain aggregates and splits skewed ones (one pickup date can hold a
-# large share of all trips).
+# large share of all trips). A generated method above HotSpot's 8,000-byte
+# limit is never JIT-compiled and runs interpreted; with this limit Spark
+# falls back to per-operator code for such a stage instead.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabmetrics.functions.rounding import half_away_div, rnd, rounded_mean
-from cabmetrics.functions.trips import TRIP_SECONDS, payment_method_sql, time_of_day_sql
+from cabmetrics.functions.trips import payment_method_sql, time_of_day_sql, wall_clock_seconds
 from cabmetrics.functions.weather import bad_weather_sql, weather_label_sql
 
 
+TRIP_SECONDS = f"{wall_clock_seconds('tpep_dropoff_datetime')} - {wall_clock_seconds('tpep_pickup_datetime')}"
+
+
 def _one(spark, sql, rows, schema):
     return [r[0] for r in spark.createDataFrame(rows, schema).select(F.expr(sql)).collect()]
 
@@ -70,10 +73,11 @@ def test_trip_seconds_count_second_boundaries(spark):
         (dt.datetime(2023, 1, 2, 23, 59, 30), dt.datetime(2023, 1, 3, 0, 0, 30)),
         (dt.datetime(2023, 3, 12, 1, 30), dt.datetime(2023, 3, 12, 3, 30)),
         (dt.datetime(2023, 1, 1, 8, 0), dt.datetime(2023, 1, 1, 7, 59)),
+        (dt.datetime(1969, 12, 31, 23, 59, 58, 500000), dt.datetime(1970, 1, 1, 0, 0, 0, 500000)),
     ]
     schema = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
     # The third pair spans a clock change in some zones; wall-clock time gives 2 hours.
-    assert _one(spark, TRIP_SECONDS, rows, schema) == [60, 60, 7200, -60]
+    assert _one(spark, TRIP_SECONDS, rows, schema) == [60, 60, 7200, -60, 2]
 
 
 def test_trip_seconds_ignore_session_time_zone(spark):
@@ -84,3 +88,19 @@ def test_trip_seconds_ignore_session_time_zone(spark):
         assert _one(spark, TRIP_SECONDS, rows, schema) == [7200]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_calendar_fields_match_spark_date_functions(spark):
+    from cabmetrics.functions.trips import calendar_date, hour_of_day, weekday_from_sunday
+
+    df = spark.sql(
+        "SELECT explode(sequence(TIMESTAMP_NTZ'1969-12-25 22:59:59.999', TIMESTAMP_NTZ'2024-03-12 04:00:00', "
+        "INTERVAL 7 HOURS 13 MINUTES 17 SECONDS)) AS ts"
+    ).selectExpr("ts", f"{wall_clock_seconds('ts')} AS s")
+    check = df.selectExpr(
+        f"{calendar_date('s')} = to_date(ts) AS d",
+        f"{hour_of_day('s')} = hour(ts) AS h",
+        f"{weekday_from_sunday('s')} = dayofweek(ts) - 1 AS w",
+    )
+    assert check.where("NOT (d AND h AND w)").count() == 0
+    assert check.count() > 60000
