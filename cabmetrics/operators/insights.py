@@ -277,22 +277,35 @@ def rolling_demand_trend(mart: DataFrame, days: int = ROLLING_DAYS) -> DataFrame
     """Per pickup date: trips and revenue, and their means over the trailing ``days`` calendar days.
 
     The trailing window covers dates ``d - days + 1 .. d`` (by calendar, not
-    by row), summing every mart row in it. Trips and revenue are first reduced
-    to one row per date, so the window runs over a day-sized table.
+    by row); missing days count as zero. Instead of an ordered window (which
+    would pull every day into one task), each day is sent to the ``days``
+    dates whose window contains it and summed per target date, so the range
+    aggregation runs in parallel like any other group-by.
     """
-    per_day = mart.groupBy("pickup_date").agg(
-        F.sum("total_trips").alias("trips"), _ssum("total_revenue", 2, "_rev")
-    )
-    day_number = F.unix_date("pickup_date").cast("bigint")
-    trailing = Window.orderBy(day_number).rangeBetween(-(days - 1), 0)
-    return per_day.select(
+    per_day = mart.groupBy("pickup_date").agg(F.sum("total_trips").alias("trips"), _ssum("total_revenue", 2, "_rev"))
+    spread = per_day.select(
         "pickup_date",
-        "trips",
-        F.expr("CAST(_rev AS DOUBLE) / 100D").alias("revenue"),
-        F.count(F.lit(1)).over(trailing).alias("days_in_window"),
-        (F.sum("trips").over(trailing) / F.lit(float(days))).alias("trips_7d_avg"),
-        (F.sum("_rev").over(trailing).cast("double") / F.lit(100.0 * days)).alias("revenue_7d_avg"),
-    ).orderBy("pickup_date")
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_offset"),
+        F.col("trips").alias("_w_trips"),
+        F.col("_rev").alias("_w_rev"),
+    ).withColumn("pickup_date", F.date_add("pickup_date", F.col("_offset")))
+    windows = spread.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("days_in_window"),
+        F.sum("_w_trips").alias("_w_trips"),
+        F.sum("_w_rev").alias("_w_rev"),
+    )
+    return (
+        per_day.join(windows, "pickup_date", "inner")
+        .select(
+            "pickup_date",
+            "trips",
+            F.expr("CAST(_rev AS DOUBLE) / 100D").alias("revenue"),
+            "days_in_window",
+            (F.col("_w_trips") / F.lit(float(days))).alias("trips_7d_avg"),
+            (F.col("_w_rev").cast("double") / F.lit(100.0 * days)).alias("revenue_7d_avg"),
+        )
+        .orderBy("pickup_date")
+    )
 
 
 # ---------------------------------------------------------------- trip breakdowns
