@@ -104,3 +104,30 @@ def test_calendar_fields_match_spark_date_functions(spark):
     )
     assert check.where("NOT (d AND h AND w)").count() == 0
     assert check.count() > 60000
+
+
+def test_fast_rounding_matches_decimal_rounding(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=1, max_size=20))
+    def collect(batch):
+        values.extend(batch)
+
+    collect()
+    # Exact halves and near-halves at every scale the jobs use.
+    values += [k / 1000 for k in range(-3000, 3000)] + [0.49999999999999994, -0.49999999999999994, 2.5, -2.5]
+
+    def expected(x, places):
+        scaled = Decimal(repr(x * 10**places)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        return float(scaled) / 10**places + 0.0
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for places in (1, 2):
+        got = [r[0] for r in df.select(F.expr(rnd("x", places))).collect()]
+        assert got == [expected(v, places) for v in values]
