@@ -182,3 +182,14 @@ def test_uplift_with_an_empty_cohort_is_null(spark):
 
 def test_landed_layout_is_twenty_columns():
     assert len(LANDED_TRIPS.fields) == 20
+
+
+def test_clusters_keep_their_columns_without_complete_days(spark):
+    rows = [(D(2023, 1, 1), None, None, None, 1.0, 10.0, "Clear", False)]
+    got = models.weather_day_clusters(spark.createDataFrame(rows, STG_WEATHER))
+    full = models.weather_day_clusters(
+        spark.createDataFrame([(D(2023, 1, i), None, None, float(i), 0.0, 10.0, "Clear", False) for i in range(1, 9)],
+                              STG_WEATHER)
+    )
+    assert got.columns == full.columns
+    assert got.first().cluster is None
