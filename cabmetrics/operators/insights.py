@@ -81,14 +81,20 @@ def _at_index(idx: str):
 
 
 def cohort_box_stats(cohorts: DataFrame) -> DataFrame:
-    """Box-plot numbers of daily trip counts per cohort.
+    """Box-plot numbers of daily trip counts per cohort (see ``box_stats``)."""
+    return box_stats(cohorts, "cohort")
+
+
+def box_stats(rows: DataFrame, group: str, value: str = "total_trips") -> DataFrame:
+    """Box-plot numbers of ``value`` per ``group``: quartiles, whiskers, outliers.
 
     Quantile p sits at position ``p*n - 0.5`` (clamped to ``0..n-1``) of the
     sorted values, interpolated linearly; whiskers are the extreme values
     inside the 1.5 x IQR fences. Values are first reduced to (value, count)
-    runs, so the per-cohort window sees distinct daily counts only.
+    runs, so the per-group window sees distinct values only (at most one per
+    day for daily counts).
     """
-    runs = cohorts.groupBy("cohort", F.col("total_trips").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    runs = rows.groupBy(F.col(group).alias("cohort"), F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
     ordered = Window.partitionBy("cohort").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("cohort")
     runs = (
@@ -127,7 +133,7 @@ def cohort_box_stats(cohorts: DataFrame) -> DataFrame:
         )
     )
     return quartiles.join(whiskers, "cohort").select(
-        "cohort",
+        F.col("cohort").alias(group),
         F.col("n_days").cast("bigint"),
         "min_trips",
         "q1",
@@ -143,6 +149,50 @@ def cohort_box_stats(cohorts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- mart-wide figures
 
 
+def weather_label_box_stats(mart: DataFrame) -> DataFrame:
+    """Box-plot numbers of daily trip counts per weather label (mart rows with a label)."""
+    return box_stats(mart.where(F.col("weather_label").isNotNull()), "weather_label")
+
+
+def hourly_weather_uplift(stg_trips: DataFrame, stg_weather: DataFrame) -> DataFrame:
+    """Per pickup hour: mean trips per fair and per bad day, and the relative difference.
+
+    A cohort's days are the dates with weather and at least one staged trip;
+    an hour with no trip on some of them counts zero there. Trips are reduced
+    to (date, hour) counts before the day-grain cohort join.
+    """
+    per_hour = stg_trips.groupBy("pickup_date", "pickup_hour").agg(F.count(F.lit(1)).alias("_trips"))
+    cohorts = broadcast_if_bounded(date_cohorts(stg_weather))
+    tagged = per_hour.join(cohorts, "pickup_date", "inner")
+    days = tagged.groupBy("cohort").agg(F.countDistinct("pickup_date").alias("_days"))
+    sums = tagged.groupBy("pickup_hour").agg(
+        F.sum(F.when(F.col("cohort") == FAIR, F.col("_trips")).otherwise(0)).alias("_fair"),
+        F.sum(F.when(F.col("cohort") == BAD, F.col("_trips")).otherwise(0)).alias("_bad"),
+    )
+    # One row of two day counts, read once and used as literals.
+    counts = days.agg(
+        F.coalesce(F.max(F.when(F.col("cohort") == FAIR, F.col("_days"))), F.lit(0)).alias("fair"),
+        F.coalesce(F.max(F.when(F.col("cohort") == BAD, F.col("_days"))), F.lit(0)).alias("bad"),
+    ).first()
+    delta = (
+        "CASE WHEN fair_days = 0 OR bad_days = 0 OR _fair = 0 THEN NULL ELSE "
+        "CAST((_bad * fair_days - _fair * bad_days) * 100 AS DOUBLE) / CAST(bad_days * _fair AS DOUBLE) END"
+    )
+    return (
+        sums.withColumn("fair_days", F.lit(counts.fair).cast("bigint"))
+        .withColumn("bad_days", F.lit(counts.bad).cast("bigint"))
+        .select(
+            "pickup_hour",
+            "fair_days",
+            "bad_days",
+            F.expr(exact_ratio("_fair", "fair_days")).alias("avg_trips_fair"),
+            F.expr(exact_ratio("_bad", "bad_days")).alias("avg_trips_bad"),
+            F.expr(delta).alias("delta_pct"),
+        )
+        .orderBy("pickup_hour")
+    )
+
+
 def headline_kpis(mart: DataFrame) -> DataFrame:
     """Total trips and revenue, and unweighted means of daily fare, tip share and card share."""
     return mart.agg(

@@ -363,6 +363,18 @@ SELECT cohort, n AS n_days, xs[1] AS min_trips, q1, median, q3,
   xs[len(xs)] AS max_trips,
   CAST(len(list_filter(xs, lambda x: x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))) AS BIGINT) AS n_outliers
 FROM q"""
+WEATHER_LABEL_BOX_STATS_SQL = ALL_CTES + f""", lists AS (
+  SELECT weather_label, list(total_trips ORDER BY total_trips) AS xs, CAST(count(*) AS BIGINT) AS n
+  FROM mart WHERE weather_label IS NOT NULL GROUP BY weather_label
+), q AS (
+  SELECT weather_label, xs, n, {_quantile(0.25)} AS q1, {_quantile(0.5)} AS median, {_quantile(0.75)} AS q3 FROM lists
+)
+SELECT weather_label, n AS n_days, xs[1] AS min_trips, q1, median, q3,
+  list_min(list_filter(xs, lambda x: x >= q1 - 1.5 * (q3 - q1) AND x <= q3 + 1.5 * (q3 - q1))) AS lower_whisker,
+  list_max(list_filter(xs, lambda x: x >= q1 - 1.5 * (q3 - q1) AND x <= q3 + 1.5 * (q3 - q1))) AS upper_whisker,
+  xs[len(xs)] AS max_trips,
+  CAST(len(list_filter(xs, lambda x: x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))) AS BIGINT) AS n_outliers
+FROM q"""
 DAYPART_AVERAGES_SQL = ALL_CTES + f"""SELECT 'Morning rush' AS period, {_ratio('sum(morning_rush_trips)', 'count(*)')} AS avg_trips FROM mart
 UNION ALL SELECT 'Evening rush', {_ratio('sum(evening_rush_trips)', 'count(*)')} FROM mart
 UNION ALL SELECT 'Night', {_ratio('sum(night_trips)', 'count(*)')} FROM mart"""
@@ -430,6 +442,23 @@ FROM stg s JOIN (SELECT weather_date, CASE WHEN bool_or(is_bad_weather_day) THEN
                  FROM stg_weather GROUP BY 1) c ON s.pickup_date = c.weather_date
 GROUP BY ALL"""
 
+HOURLY_WEATHER_UPLIFT_SQL = _with(TRIP_CTES, WEATHER_CTES) + f""", cohort_of AS (
+  SELECT weather_date, CASE WHEN bool_or(is_bad_weather_day) THEN 'bad' ELSE 'fair' END AS cohort
+  FROM stg_weather GROUP BY 1
+), tagged AS (
+  SELECT s.pickup_date, s.pickup_hour, c.cohort FROM stg s JOIN cohort_of c ON s.pickup_date = c.weather_date
+), days AS (
+  SELECT count(DISTINCT pickup_date) FILTER (WHERE cohort = 'fair') AS fd,
+         count(DISTINCT pickup_date) FILTER (WHERE cohort = 'bad') AS bd FROM tagged
+), sums AS (
+  SELECT pickup_hour, count(*) FILTER (WHERE cohort = 'fair') AS f, count(*) FILTER (WHERE cohort = 'bad') AS b
+  FROM tagged GROUP BY pickup_hour
+)
+SELECT pickup_hour, CAST(fd AS BIGINT) AS fair_days, CAST(bd AS BIGINT) AS bad_days,
+  {_ratio('f', 'fd')} AS avg_trips_fair, {_ratio('b', 'bd')} AS avg_trips_bad,
+  CASE WHEN fd = 0 OR bd = 0 OR f = 0 THEN NULL ELSE {_d('(b * fd - f * bd) * 100')} / {_d('bd * f')} END AS delta_pct
+FROM sums, days ORDER BY pickup_hour"""
+
 # Job name -> reference SQL, for every job whose result the SQL states exactly.
 BY_JOB = {
     "load_raw_trips": LOAD_RAW_TRIPS_SQL,
@@ -475,4 +504,6 @@ BY_JOB = {
     "cohort_hourly_breakdown": COHORT_HOURLY_BREAKDOWN_SQL,
     "demand_by_precipitation_band": DEMAND_BY_PRECIPITATION_BAND_SQL,
     "rolling_demand_trend": ROLLING_DEMAND_TREND_SQL,
+    "weather_label_box_stats": WEATHER_LABEL_BOX_STATS_SQL,
+    "hourly_weather_uplift": HOURLY_WEATHER_UPLIFT_SQL,
 }

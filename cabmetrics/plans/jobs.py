@@ -239,6 +239,17 @@ def cohort_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.cohort_box_stats(insights.weather_cohorts(_mart(_src(spark, source_dir))))
 
 
+def weather_label_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot numbers of daily trips per weather label."""
+    return insights.weather_label_box_stats(_mart(_src(spark, source_dir)))
+
+
+def hourly_weather_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup hour: mean trips per fair and per bad day, and the relative difference."""
+    src = _src(spark, source_dir)
+    return insights.hourly_weather_uplift(_stg_trips(src), _stg_weather(src))
+
+
 def daypart_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.daypart_averages(_mart(_src(spark, source_dir)))
 
