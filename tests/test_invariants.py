@@ -44,3 +44,37 @@ def test_day_shares_add_up_to_100(spark, sf001):
     for mix in (insights.daily_payment_mix(stg), insights.daily_daypart_mix(stg)):
         totals = mix.groupBy("pickup_date").agg(F.sum("share_pct").alias("s")).collect()
         assert all(abs(r.s - 100.0) < 1e-9 for r in totals)
+
+
+def test_a_date_holding_a_third_of_all_trips(spark, sf001, tmp_path):
+    import datetime as dt
+    import os
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from cabmetrics.operators.reference_sql import BY_JOB
+    from compare import duckdb_rows
+
+    folder = tmp_path / "skewed"
+    folder.mkdir()
+    for name in ("taxi_trips_legacy.parquet", "weather_payloads.parquet", "ingest_log.parquet"):
+        shutil.copy(os.path.join(sf001, name), folder / name)
+    trips = pq.read_table(os.path.join(sf001, "taxi_trips.parquet"))
+    pickup = trips.column("tpep_pickup_datetime")
+    day_start = pa.scalar(dt.datetime(2023, 3, 14), type=pickup.type)
+    day_end = pa.scalar(dt.datetime(2023, 3, 15), type=pickup.type)
+    hot = trips.filter(pc.and_(pc.greater_equal(pickup, day_start), pc.less(pickup, day_end)))
+    copies = max(1, (trips.num_rows // 2) // max(hot.num_rows, 1))
+    skewed = pa.concat_tables([trips] + [hot] * copies)
+    pq.write_table(skewed, str(folder / "taxi_trips.parquet"))
+    assert (hot.num_rows * (copies + 1)) * 3 >= skewed.num_rows
+
+    for name in ("mart_daily_metrics", "cohort_hourly_breakdown", "repeated_trip_rows"):
+        df = getattr(jobs, name)(spark, str(folder))
+        cols, ref_rows = duckdb_rows(str(folder), BY_JOB[name])
+        assert df.columns == cols
+        problem = diff(df.collect(), ref_rows)
+        assert problem is None, (name, problem)
