@@ -161,11 +161,25 @@ def hourly_weather_uplift(stg_trips: DataFrame, stg_weather: DataFrame) -> DataF
     an hour with no trip on some of them counts zero there. Trips are reduced
     to (date, hour) counts before the day-grain cohort join.
     """
-    per_hour = stg_trips.groupBy("pickup_date", "pickup_hour").agg(F.count(F.lit(1)).alias("_trips"))
+    return _weather_uplift_by(stg_trips, stg_weather, "pickup_hour")
+
+
+def zone_weather_uplift(zoned_trips: DataFrame, stg_weather: DataFrame) -> DataFrame:
+    """Per pickup zone: mean trips per fair and per bad day, and the relative difference.
+
+    ``zoned_trips`` are staged trips that keep their pickup zone (see
+    ``operators.staging.stage_trips_with_zone``). Days are counted as in
+    ``hourly_weather_uplift``; a zone with no trip on a day counts zero there.
+    """
+    return _weather_uplift_by(zoned_trips, stg_weather, "pickup_zone")
+
+
+def _weather_uplift_by(trips: DataFrame, stg_weather: DataFrame, key: str) -> DataFrame:
+    per_key = trips.groupBy("pickup_date", key).agg(F.count(F.lit(1)).alias("_trips"))
     cohorts = broadcast_if_bounded(date_cohorts(stg_weather))
-    tagged = per_hour.join(cohorts, "pickup_date", "inner")
+    tagged = per_key.join(cohorts, "pickup_date", "inner")
     days = tagged.groupBy("cohort").agg(F.countDistinct("pickup_date").alias("_days"))
-    sums = tagged.groupBy("pickup_hour").agg(
+    sums = tagged.groupBy(key).agg(
         F.sum(F.when(F.col("cohort") == FAIR, F.col("_trips")).otherwise(0)).alias("_fair"),
         F.sum(F.when(F.col("cohort") == BAD, F.col("_trips")).otherwise(0)).alias("_bad"),
     )
@@ -182,14 +196,14 @@ def hourly_weather_uplift(stg_trips: DataFrame, stg_weather: DataFrame) -> DataF
         sums.withColumn("fair_days", F.lit(counts.fair).cast("bigint"))
         .withColumn("bad_days", F.lit(counts.bad).cast("bigint"))
         .select(
-            "pickup_hour",
+            key,
             "fair_days",
             "bad_days",
             F.expr(exact_ratio("_fair", "fair_days")).alias("avg_trips_fair"),
             F.expr(exact_ratio("_bad", "bad_days")).alias("avg_trips_bad"),
             F.expr(delta).alias("delta_pct"),
         )
-        .orderBy("pickup_hour")
+        .orderBy(key)
     )
 
 

@@ -459,6 +459,26 @@ SELECT pickup_hour, CAST(fd AS BIGINT) AS fair_days, CAST(bd AS BIGINT) AS bad_d
   CASE WHEN fd = 0 OR bd = 0 OR f = 0 THEN NULL ELSE {_d('(b * fd - f * bd) * 100')} / {_d('bd * f')} END AS delta_pct
 FROM sums, days ORDER BY pickup_hour"""
 
+ZONE_WEATHER_UPLIFT_SQL = _with(TRIP_CTES, WEATHER_CTES) + f""", cohort_of AS (
+  SELECT weather_date, CASE WHEN bool_or(is_bad_weather_day) THEN 'bad' ELSE 'fair' END AS cohort
+  FROM stg_weather GROUP BY 1
+), zoned AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, PULocationID AS pickup_zone FROM landed_timed
+  WHERE passenger_count > 0 AND trip_distance > 0 AND fare_amount > 0 AND total_amount > 0 AND {_KEEP}
+), tagged AS (
+  SELECT z.pickup_date, z.pickup_zone, c.cohort FROM zoned z JOIN cohort_of c ON z.pickup_date = c.weather_date
+), days AS (
+  SELECT count(DISTINCT pickup_date) FILTER (WHERE cohort = 'fair') AS fd,
+         count(DISTINCT pickup_date) FILTER (WHERE cohort = 'bad') AS bd FROM tagged
+), sums AS (
+  SELECT pickup_zone, count(*) FILTER (WHERE cohort = 'fair') AS f, count(*) FILTER (WHERE cohort = 'bad') AS b
+  FROM tagged GROUP BY pickup_zone
+)
+SELECT pickup_zone, CAST(fd AS BIGINT) AS fair_days, CAST(bd AS BIGINT) AS bad_days,
+  {_ratio('f', 'fd')} AS avg_trips_fair, {_ratio('b', 'bd')} AS avg_trips_bad,
+  CASE WHEN fd = 0 OR bd = 0 OR f = 0 THEN NULL ELSE {_d('(b * fd - f * bd) * 100')} / {_d('bd * f')} END AS delta_pct
+FROM sums, days ORDER BY pickup_zone"""
+
 # Job name -> reference SQL, for every job whose result the SQL states exactly.
 BY_JOB = {
     "load_raw_trips": LOAD_RAW_TRIPS_SQL,
@@ -506,4 +526,5 @@ BY_JOB = {
     "rolling_demand_trend": ROLLING_DEMAND_TREND_SQL,
     "weather_label_box_stats": WEATHER_LABEL_BOX_STATS_SQL,
     "hourly_weather_uplift": HOURLY_WEATHER_UPLIFT_SQL,
+    "zone_weather_uplift": ZONE_WEATHER_UPLIFT_SQL,
 }

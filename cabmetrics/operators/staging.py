@@ -14,6 +14,7 @@ from cabmetrics.functions.trips import (
     EPOCH_COLUMNS,
     OUTLIER_FILTER,
     TRIP_SECONDS,
+    calendar_date,
     rejection_reason_sql,
     staged_select_list,
 )
@@ -36,6 +37,17 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     return with_trip_seconds(raw).where(F.expr(OUTLIER_FILTER)).selectExpr(*staged_select_list())
 
 
+def stage_trips_with_zone(positive_landed: DataFrame) -> DataFrame:
+    """Staged pickup date of every trip that passes load and outlier filters, with its pickup zone.
+
+    Takes landed rows that passed the load filter (the raw table drops the zone
+    columns, so zone-level questions start one step earlier).
+    """
+    return with_trip_seconds(positive_landed).where(F.expr(OUTLIER_FILTER)).selectExpr(
+        f"{calendar_date('pickup_s')} AS pickup_date", "PULocationID AS pickup_zone"
+    )
+
+
 def trip_features(raw: DataFrame) -> DataFrame:
     """Every staged column for every raw row, plus whether it passes the outlier filter."""
     return with_trip_seconds(raw).selectExpr(

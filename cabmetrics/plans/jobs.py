@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabmetrics.operators import insights, models, quality, stats
 from cabmetrics.operators.marts import build_mart, sort_by_date
-from cabmetrics.operators.staging import publish_staging_views, stage_weather
+from cabmetrics.operators.staging import publish_staging_views, stage_trips_with_zone, stage_weather
 from cabmetrics.operators.staging import trip_features as staged_trip_features
 from cabmetrics.plans import pipeline
 from cabmetrics.plans.source_folder import SourceFolder
@@ -250,6 +250,13 @@ def hourly_weather_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.hourly_weather_uplift(_stg_trips(src), _stg_weather(src))
 
 
+def zone_weather_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup zone: mean trips per fair and per bad day, and the relative difference."""
+    src = _src(spark, source_dir)
+    zoned = stage_trips_with_zone(positive_trips(src.landed_trips()))
+    return insights.zone_weather_uplift(zoned, _stg_weather(src))
+
+
 def daypart_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.daypart_averages(_mart(_src(spark, source_dir)))
 
