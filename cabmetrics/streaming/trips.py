@@ -27,7 +27,7 @@ from cabmetrics.operators.marts import daily_sum_columns, finish_daily, join_dai
 from cabmetrics.operators.quality import KEPT
 from cabmetrics.operators.staging import stage_trips, with_rejection_reason
 from cabmetrics.plans.warehouse import Warehouse
-from cabmetrics.schemas import LANDED_TRIPS
+from cabmetrics.schemas import LANDED_TRIPS, RAW_TRIPS
 from cabmetrics.sources.trips import conform, raw_trips
 
 # New files per micro-batch and file layout. Monthly files are large, so a
@@ -82,7 +82,7 @@ def stream_raw_trips(wh: Warehouse, landed_stream: DataFrame, table: str = "raw.
         .outputMode("append"),
         "stream_raw_trips",
     )
-    wh.register(table)
+    wh.register(table, RAW_TRIPS)
     return wh.spark.read.parquet(path)
 
 
