@@ -74,3 +74,26 @@ def test_overlapping_requests_repeat_dates(spark):
                                             payload(2, "2023-06-01", "2023-06-02", june)])).collect()
     dates = sorted(str(r.date) for r in rows)
     assert dates == ["2023-05-31", "2023-06-01", "2023-06-01", "2023-06-02"]
+
+
+def test_landing_status_breaks_start_ties_by_run_id(spark):
+    from cabmetrics.schemas import INGEST_LOG
+    from cabmetrics.sources.ingest_log import landing_status
+
+    t = T(2023, 7, 1, 10, 0)
+    # Landing attempts made up for the test: two start at the same instant.
+    log = spark.createDataFrame(
+        [
+            (1, "trips", "2023-05", "f", "failed", T(2023, 7, 1, 9, 0), T(2023, 7, 1, 9, 5), "timed out"),
+            (3, "trips", "2023-05", "f", "committed", t, T(2023, 7, 1, 10, 9), None),
+            (2, "trips", "2023-05", "f", "started", t, None, None),
+            (4, "trips", "2023-06", "f", "started", t, None, None),
+        ],
+        INGEST_LOG,
+    )
+    got = {r.file_month: r for r in landing_status(log).collect()}
+    may, june = got["2023-05"], got["2023-06"]
+    assert (may.attempts, may.committed, may.last_status, may.last_committed_at, may.open_attempt) == (
+        3, True, "committed", T(2023, 7, 1, 10, 9), True
+    )
+    assert (june.committed, june.last_status, june.last_committed_at, june.open_attempt) == (False, "started", None, True)
