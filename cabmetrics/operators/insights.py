@@ -91,62 +91,37 @@ def box_stats(rows: DataFrame, group: str, value: str = "total_trips") -> DataFr
     Quantile p sits at position ``p*n - 0.5`` (clamped to ``0..n-1``) of the
     sorted values, interpolated linearly; whiskers are the extreme values
     inside the 1.5 x IQR fences. Values are first reduced to (value, count)
-    runs, so the per-group window sees distinct values only (at most one per
-    day for daily counts).
+    runs, so the per-group windows see distinct values only (at most one per
+    day for daily counts). Windows and the final aggregate share one
+    partitioning by group: one shuffle, no join.
     """
-    runs = rows.groupBy(F.col(group).alias("cohort"), F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    ordered = Window.partitionBy("cohort").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("cohort")
+    runs = rows.groupBy(F.col(group).alias("_g"), F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    ordered = Window.partitionBy("_g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("_g")
     runs = (
         runs.withColumn("_end", F.sum("c").over(ordered) - 1)
         .withColumn("_start", F.col("_end") - F.col("c") + 1)
         .withColumn("_n", F.sum("c").over(whole))
     )
-    positions = {}
-    aggs = [F.sum("c").alias("n_days"), F.min("v").alias("min_trips"), F.max("v").alias("max_trips")]
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         pos = f"least(greatest({p}D * _n - 0.5D, 0D), CAST(_n - 1 AS DOUBLE))"
-        positions[name] = pos
-        aggs += [
-            _at_index(f"CAST(floor({pos}) AS BIGINT)").alias(f"_{name}_lo"),
-            _at_index(f"CAST(ceil({pos}) AS BIGINT)").alias(f"_{name}_hi"),
-            F.max(F.expr(f"{pos} - floor({pos})")).alias(f"_{name}_frac"),
-        ]
-    quartiles = runs.groupBy("cohort").agg(*aggs)
-    for name in positions:
-        lo, hi, frac = (F.col(f"_{name}_{s}") for s in ("lo", "hi", "frac"))
-        quartiles = quartiles.withColumn(name, lo + frac * (hi - lo))
-    quartiles = (
-        quartiles.withColumn("_iqr", F.col("q3") - F.col("q1"))
-        .withColumn("_low_fence", F.col("q1") - 1.5 * F.col("_iqr"))
-        .withColumn("_high_fence", F.col("q3") + 1.5 * F.col("_iqr"))
-        .select("cohort", "n_days", "min_trips", "q1", "median", "q3", "max_trips", "_low_fence", "_high_fence")
-    )
-    inside = (F.col("v") >= F.col("_low_fence")) & (F.col("v") <= F.col("_high_fence"))
-    whiskers = (
-        runs.join(quartiles.select("cohort", "_low_fence", "_high_fence"), "cohort")
-        .groupBy("cohort")
-        .agg(
-            F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
-            F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
-            F.sum(F.when(~inside, F.col("c")).otherwise(0)).alias("n_outliers"),
-        )
-    )
-    return quartiles.join(whiskers, "cohort").select(
-        F.col("cohort").alias(group),
-        F.col("n_days").cast("bigint"),
-        "min_trips",
-        "q1",
-        "median",
-        "q3",
-        "lower_whisker",
-        "upper_whisker",
-        "max_trips",
-        F.col("n_outliers").cast("bigint"),
-    )
-
-
-# ---------------------------------------------------------------- mart-wide figures
+        lo = _at_index(f"CAST(floor({pos}) AS BIGINT)").over(whole)
+        hi = _at_index(f"CAST(ceil({pos}) AS BIGINT)").over(whole)
+        frac = F.expr(f"{pos} - floor({pos})")
+        runs = runs.withColumn(name, lo + frac * (hi - lo))
+    iqr = F.col("q3") - F.col("q1")
+    inside = (F.col("v") >= F.col("q1") - 1.5 * iqr) & (F.col("v") <= F.col("q3") + 1.5 * iqr)
+    return runs.groupBy("_g").agg(
+        F.sum("c").cast("bigint").alias("n_days"),
+        F.min("v").alias("min_trips"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
+        F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
+        F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
+        F.max("v").alias("max_trips"),
+        F.sum(F.when(~inside, F.col("c")).otherwise(0)).cast("bigint").alias("n_outliers"),
+    ).withColumnRenamed("_g", group)
 
 
 def weather_label_box_stats(mart: DataFrame) -> DataFrame:
