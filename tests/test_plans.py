@@ -66,3 +66,11 @@ def test_cohort_breakdown_joins_day_hour_rows_not_trips(spark, sf001):
     join_at = plan.index("BroadcastHashJoin")
     assert "HashAggregate" in plan[join_at:]
     assert "SortMergeJoin" not in plan
+
+
+def test_zone_uplift_joins_date_zone_rows_not_trips(spark, sf001):
+    plan = plan_text(jobs.zone_weather_uplift(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    join_at = plan.index("BroadcastHashJoin")
+    assert "HashAggregate" in plan[join_at:]
+    assert not any(node in plan for node in PYTHON_NODES)
