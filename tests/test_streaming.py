@@ -74,16 +74,17 @@ def test_stream_resumes_and_matches_batch(spark, arriving, warehouse, stream_nam
     assert problem is None, problem
 
 
-def test_weather_stream_keeps_newest_response_whatever_the_order(spark, tmp_path, sf0001, warehouse):
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_weather_stream_keeps_newest_response_whatever_the_order(spark, tmp_path, sf0001, warehouse, newest_first):
     folder = tmp_path / "payloads"
     folder.mkdir()
     table = pq.read_table(os.path.join(sf0001, "weather_payloads.parquet"))
-    order = pc.sort_indices(table, sort_keys=[("requested_at", "descending")])
-    newest_first = table.take(order)
-    half = newest_first.num_rows // 2
-    pq.write_table(newest_first.slice(0, half), str(folder / "weather_payloads.a.parquet"))
+    direction = "descending" if newest_first else "ascending"
+    ordered = table.take(pc.sort_indices(table, sort_keys=[("requested_at", direction)]))
+    half = ordered.num_rows // 2
+    pq.write_table(ordered.slice(0, half), str(folder / "weather_payloads.a.parquet"))
     stream_jobs.stream_weather_landing(spark, str(folder))
-    pq.write_table(newest_first.slice(half), str(folder / "weather_payloads.b.parquet"))
+    pq.write_table(ordered.slice(half), str(folder / "weather_payloads.b.parquet"))
     final = stream_jobs.stream_weather_landing(spark, str(folder)).collect()
     expected = jobs.land_weather_months(spark, sf0001).collect()
     problem = diff(final, expected)
