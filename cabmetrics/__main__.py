@@ -1,8 +1,8 @@
 """Run one job from the command line.
 
     python -m cabmetrics mart_daily_metrics /data/landing
-    spark-submit --conf spark.cabmetrics.warehouse.dir=s3a://bucket/wh \\
-        -m cabmetrics refresh_all s3a://bucket/landing --output s3a://bucket/out/mart
+    PYTHONPATH=. spark-submit --conf spark.cabmetrics.warehouse.dir=s3a://bucket/wh \\
+        cabmetrics/__main__.py refresh_all s3a://bucket/landing --output s3a://bucket/out/mart
 
 Without ``--output`` the first rows are shown; with it the whole result is
 written there as Parquet (the result never passes through the driver).
