@@ -109,14 +109,17 @@ def payload_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of the raw trip table: rows, pickup range, fare range and means, card share."""
     return quality.trip_profile(_raw_trips(_src(spark, source_dir)))
 
 
 def weather_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of the raw weather table: rows, date range, mean daily high, total rain."""
     return quality.weather_profile(_raw_weather(_src(spark, source_dir)))
 
 
 def trip_profile_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trip profile per landed file month, to spot a bad file before the models run."""
     return quality.trip_profile_by_month(positive_trips(_src(spark, source_dir).landed_trips()))
 
 
@@ -137,27 +140,33 @@ def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept and rejected rows per file month and reason; every landed row is counted once."""
     return quality.rejection_summary(_src(spark, source_dir).landed_trips())
 
 
 def stray_month_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips whose pickup month differs from their file's month, per (file, pickup) month."""
     return quality.stray_month_trips(_src(spark, source_dir).landed_trips())
 
 
 def repeated_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows that occur more than once, identical in all twenty columns, with their copies."""
     return quality.repeated_trip_rows(_src(spark, source_dir).landed_trips())
 
 
 def weather_date_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather dates held more than once, and whether their values disagree."""
     return quality.weather_date_conflicts(_raw_weather(_src(spark, source_dir)))
 
 
 def weather_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip dates with no weather row or with several (NULL or repeated weather in the mart)."""
     src = _src(spark, source_dir)
     return quality.weather_coverage_gaps(_stg_trips(src), _stg_weather(src))
 
 
 def weather_code_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed weather code, NULL included, with its label and row count."""
     return quality.weather_code_labels(_raw_weather(_src(spark, source_dir)))
 
 
@@ -224,18 +233,22 @@ def merge_mart_new_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart days split into bad-weather and fair-weather cohorts."""
     return insights.weather_cohorts(_mart(_src(spark, source_dir)))
 
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total trips and revenue, and unweighted means of daily fare, tip share and card share."""
     return insights.headline_kpis(_mart(_src(spark, source_dir)))
 
 
 def weather_demand_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean trips per fair and per bad day, and the relative difference: does bad weather raise demand?"""
     return insights.weather_demand_uplift(_mart(_src(spark, source_dir)))
 
 
 def cohort_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot numbers of daily trips for fair and bad days."""
     return insights.cohort_box_stats(insights.weather_cohorts(_mart(_src(spark, source_dir))))
 
 
@@ -258,26 +271,32 @@ def zone_weather_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daypart_averages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean daily morning-rush, evening-rush and night trips as three rows."""
     return insights.daypart_averages(_mart(_src(spark, source_dir)))
 
 
 def precipitation_vs_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-day points of precipitation against trips, with label, revenue, fare and temperature."""
     return insights.precipitation_vs_demand(_mart(_src(spark, source_dir)))
 
 
 def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue and trips marked by bad-weather days, in date order."""
     return insights.revenue_trend(_mart(_src(spark, source_dir)))
 
 
 def card_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily card-payment share, in date order."""
     return insights.card_share_trend(_mart(_src(spark, source_dir)))
 
 
 def bad_weather_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of all mart revenue earned on bad-weather days."""
     return insights.bad_weather_revenue_share(_mart(_src(spark, source_dir)))
 
 
 def weather_label_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days, mean trips and mean revenue per day for each weather label."""
     return insights.weather_label_demand(_mart(_src(spark, source_dir)))
 
 
@@ -292,19 +311,23 @@ def rolling_demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def precip_trip_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of daily precipitation and daily trips."""
     return stats.precip_trip_correlation(_mart(_src(spark, source_dir)))
 
 
 def weather_demand_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares fit of daily trips on precipitation and mean temperature."""
     return stats.weather_demand_regression(_mart(_src(spark, source_dir)))
 
 
 def daily_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips forecast for the days after the last mart day from weekday and weather."""
     src = _src(spark, source_dir)
     return models.daily_demand_forecast(_mart(src), _stg_weather(src))
 
 
 def weather_day_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather days grouped into types by temperature, precipitation and wind (k-means)."""
     return models.weather_day_clusters(_stg_weather(_src(spark, source_dir)))
 
 
@@ -312,43 +335,53 @@ def weather_day_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_payment_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean staged fare and trips per pickup hour, time of day and payment method."""
     return insights.hourly_payment_breakdown(_stg_trips(_src(spark, source_dir)))
 
 
 def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, active days, trips per day and mean fare and total per weekday."""
     return insights.weekday_profile(_stg_trips(_src(spark, source_dir)))
 
 
 def monthly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, revenue and active days per calendar month of pickup."""
     return insights.monthly_metrics(_stg_trips(_src(spark, source_dir)))
 
 
 def daily_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, revenue and share of the day per pickup date and payment method."""
     return insights.daily_payment_mix(_stg_trips(_src(spark, source_dir)))
 
 
 def daily_daypart_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and share of the day per pickup date in all five times of day."""
     return insights.daily_daypart_mix(_stg_trips(_src(spark, source_dir)))
 
 
 def cohort_hourly_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, days, mean fare and mean tip share per cohort and pickup hour."""
     src = _src(spark, source_dir)
     return insights.cohort_hourly_breakdown(_stg_trips(src), _stg_weather(src))
 
 
 def approx_cohort_fare_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of trip totals on bad and fair days (mergeable sketch)."""
     src = _src(spark, source_dir)
     return stats.approx_cohort_fare_quartiles(_stg_trips(src), _stg_weather(src))
 
 
 def approx_hourly_median_fare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median staged fare per pickup hour and payment method (mergeable sketch)."""
     return stats.approx_hourly_median_fare(_stg_trips(_src(spark, source_dir)))
 
 
 def approx_distinct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and a HyperLogLog estimate of distinct landed rows."""
     return stats.approx_distinct_trips(_src(spark, source_dir).landed_trips())
 
 
 def sample_staged_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of staged trips."""
     return stats.sample_trips(_stg_trips(_src(spark, source_dir)), SAMPLE_FRACTION, SAMPLE_SEED)
 

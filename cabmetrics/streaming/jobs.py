@@ -36,16 +36,19 @@ def stream_mart_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def stream_hourly_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the hourly fare and trip breakdown as trip files stream in; return it."""
     wh = Warehouse.for_job(spark, source_dir, "stream_hourly_breakdown")
     return trips.stream_hourly_breakdown(wh, _trip_stream(spark, source_dir))
 
 
 def stream_rejection_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running kept and rejected row counts per file month and reason; return them."""
     wh = Warehouse.for_job(spark, source_dir, "stream_rejection_counts")
     return trips.stream_rejection_counts(wh, _trip_stream(spark, source_dir))
 
 
 def stream_weather_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land weather responses as they arrive, newest valid one per month; return the landed rows."""
     wh = Warehouse.for_job(spark, source_dir, "stream_weather_landing")
     stream = weather.payload_file_stream(spark, source_dir, WEATHER_PAYLOADS_FILE)
     return weather.stream_weather_landing(wh, stream)
