@@ -20,6 +20,7 @@ from cabmetrics.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
+    """Every runnable job by name, batch and streaming."""
     found = {}
     for module in (jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -29,6 +30,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, show or write its result."""
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="cabmetrics", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(registry))

@@ -75,10 +75,12 @@ def day_number(seconds: str) -> str:
 
 
 def calendar_date(seconds: str) -> str:
+    """The calendar date of wall-clock epoch seconds."""
     return f"date_from_unix_date(CAST({day_number(seconds)} AS INT))"
 
 
 def hour_of_day(seconds: str) -> str:
+    """The hour, 0-23, of wall-clock epoch seconds."""
     return f"(pmod({seconds}, 86400) div 3600)"
 
 
@@ -114,11 +116,13 @@ LOAD_REASONS = [reason for reason, _ in LOAD_CHECKS]
 
 
 def payment_method_sql(code: str = "payment_type") -> str:
+    """Payment method name of a payment type code; unknown codes and NULL give 'Unknown'."""
     whens = " ".join(f"WHEN {k} THEN '{v}'" for k, v in PAYMENT_METHODS.items())
     return f"CASE {code} {whens} ELSE '{UNKNOWN_PAYMENT}' END"
 
 
 def time_of_day_sql(hour: str) -> str:
+    """Time-of-day label of an hour; hours outside the listed ranges are 'Late night'."""
     whens = " ".join(f"WHEN {hour} BETWEEN {lo} AND {hi} THEN '{name}'" for name, lo, hi in TIMES_OF_DAY)
     return f"CASE {whens} ELSE '{LATE_NIGHT}' END"
 
@@ -147,4 +151,5 @@ def staged_columns() -> list[tuple[str, str]]:
 
 
 def staged_select_list() -> list[str]:
+    """``staged_columns`` as ``SQL AS name`` items for ``selectExpr``."""
     return [f"{sql} AS {name}" for name, sql in staged_columns()]

@@ -26,6 +26,7 @@ BAD_WEATHER_LABELS = ("Snowy",)
 
 
 def weather_label_sql(code: str, rules=WEATHER_CODE_LABELS, default: str = DEFAULT_WEATHER_LABEL) -> str:
+    """Label of a WMO weather code: the first matching range wins, else ``default``."""
     whens = []
     for label, low, high in rules:
         cond = f"{code} >= {low}" if high is None else f"{code} BETWEEN {low} AND {high}"
@@ -56,6 +57,7 @@ def staged_weather_columns() -> list[tuple[str, str]]:
 
 
 def staged_weather_select_list() -> list[str]:
+    """``staged_weather_columns`` as ``SQL AS name`` items for ``selectExpr``."""
     return [f"{sql} AS {name}" for name, sql in staged_weather_columns()]
 
 

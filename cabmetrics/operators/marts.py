@@ -58,6 +58,7 @@ def daily_sum_columns() -> list:
 
 
 def daily_sums(stg_trips: DataFrame) -> DataFrame:
+    """Per pickup date, the mergeable sums the mart is finished from."""
     return stg_trips.groupBy("pickup_date").agg(*daily_sum_columns())
 
 
@@ -105,6 +106,7 @@ def build_mart(stg_trips: DataFrame, stg_weather: DataFrame) -> DataFrame:
 
 
 def sort_by_date(mart: DataFrame) -> DataFrame:
+    """The mart in pickup_date order, as readers expect it."""
     return mart.orderBy("pickup_date")
 
 

@@ -69,6 +69,7 @@ def stage_weather(raw_weather: DataFrame) -> DataFrame:
 
 
 def staging_trips_sql(raw_table: str) -> str:
+    """SQL text of the trip staging view over ``raw_table``."""
     select_list = ",\n  ".join(staged_select_list())
     epochs = ", ".join(f"{sql} AS {name}" for name, sql in EPOCH_COLUMNS)
     return (
@@ -79,6 +80,7 @@ def staging_trips_sql(raw_table: str) -> str:
 
 
 def staging_weather_sql(raw_table: str) -> str:
+    """SQL text of the weather staging view over ``raw_table``."""
     select_list = ",\n  ".join(staged_weather_select_list())
     return f"SELECT\n  {select_list}\nFROM {raw_table}"
 

@@ -148,6 +148,7 @@ def land_weather_months(
 
 
 def read_landed_weather(wh: Warehouse) -> DataFrame:
+    """Every landed weather row, with the month partition it was landed under."""
     return wh.spark.read.schema(LANDED_WEATHER).parquet(wh.weather_landing)
 
 
@@ -225,6 +226,7 @@ def export_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
 
 
 def stg_from_landed(landed: DataFrame) -> DataFrame:
+    """Staged trips from landed rows: load filter, outlier filter, staged columns."""
     return stage_trips(raw_trips(landed))
 
 

@@ -25,6 +25,7 @@ QUARANTINE_TABLE = "quarantine.weather_payloads"
 def payload_file_stream(
     spark: SparkSession, folder: str, pattern: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
+    """Stream stored weather responses from files of ``folder`` matching ``pattern``."""
     return (
         spark.readStream.schema(WEATHER_PAYLOADS)
         .option("pathGlobFilter", pattern)
