@@ -42,6 +42,7 @@ class Warehouse:
 
     @classmethod
     def for_job(cls, spark: SparkSession, source_dir: str, job: str) -> "Warehouse":
+        """The configured shared warehouse, or a fresh folder for this one job call."""
         configured = spark.conf.get(WAREHOUSE_CONF, None)
         if configured:
             return cls(spark, configured.rstrip("/"))
@@ -80,7 +81,11 @@ class Warehouse:
         self.spark.catalog.createTable(table, path=self.path(table), source="parquet", schema=schema)
 
     def exists(self, table: str) -> bool:
-        """Whether ``table`` has been written here (checked on the file system, not the catalog)."""
+        """Whether ``table`` has been written here (checked on the file system, not the catalog).
+
+        PySpark has no public call for this, so it asks Hadoop's FileSystem for
+        the warehouse URI (HDFS, object stores and local paths alike).
+        """
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.path(table))
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
