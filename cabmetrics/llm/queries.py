@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabmetrics.llm.decontamination import benchmark_leaks
 from cabmetrics.llm.exact_dedup import exact_duplicates
 from cabmetrics.llm.html_text import extract_main_text
+from cabmetrics.llm.jaccard_join import similar_documents
 from cabmetrics.llm.license_scan import scan_licenses
 from cabmetrics.llm.mixing import mix_sources
 from cabmetrics.llm.quality import score_quality
@@ -60,3 +61,8 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones that aren't held out."""
     return score_quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return similar_documents(table(spark, source_dir, "documents"))
