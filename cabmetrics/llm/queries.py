@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabmetrics.llm.decontamination import benchmark_leaks
 from cabmetrics.llm.exact_dedup import exact_duplicates
@@ -11,6 +12,7 @@ from cabmetrics.llm.jaccard_join import similar_documents
 from cabmetrics.llm.license_scan import scan_licenses
 from cabmetrics.llm.mixing import mix_sources
 from cabmetrics.llm.quality import score_quality
+from cabmetrics.llm.suffix_dedup import remove_repeated_passages
 from cabmetrics.llm.url_filter import filter_urls
 
 #: License phrases that are counted in every text, with their labels.
@@ -66,3 +68,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return similar_documents(table(spark, source_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere too."""
+    found = remove_repeated_passages(table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
