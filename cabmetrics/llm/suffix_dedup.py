@@ -22,6 +22,8 @@ from cabmetrics.llm.suffix_index import MOST_BYTES, SuffixIndex, anchored_runs
 
 #: Run edges indexed as one batch; each has some 60 strings.
 INDEX_BATCH = 1000
+#: Suffix indexes per shuffle partition.
+INDEX_PARTS = 4
 
 
 
@@ -142,7 +144,9 @@ def _edge_spans(edges: DataFrame, texts: DataFrame, width: int) -> DataFrame:
                 yield batch
 
     cut_runs = of_text.mapInArrow(cut, f"id {id_type}, version bigint, start bigint, anchor bigint, bytes binary")
-    return cut_runs.repartition("anchor").mapInArrow(search, f"id {id_type}, version bigint, start bigint, end bigint")
+    # Each string of a run takes up its full width in an index, so these tasks get less input than others.
+    parts = INDEX_PARTS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_runs.repartition(parts, "anchor").mapInArrow(search, f"id {id_type}, version bigint, start bigint, end bigint")
 
 
 def _with_text(texts: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
