@@ -195,7 +195,8 @@ def verified_links(docs: DataFrame, clusters: DataFrame, words: int, percent: in
     id_type = docs.dtypes[0][1]
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).withColumnRenamed("component", "of")
     clusters = stored(clusters.join(stored(sizes), F.col("component") == F.col("of")).drop("of"))
-    texts = docs.toDF("id", "text").join(clusters, F.col("id") == F.col("node"))
+    # The clusters grow with the corpus, so they are never broadcast.
+    texts = docs.toDF("id", "text").join(clusters.hint("merge"), F.col("id") == F.col("node"))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -98,7 +98,7 @@ def mix_sources(
 
 def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Emit every row of ``docs`` as often as ``mix`` says, with the columns of ``docs``."""
-    copies = mix.where("copies > 0").groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
+    copies = mix.where("copies > 0").groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies")).hint("merge")
     spare = f"copy_{uuid.uuid4().hex}"
     joined = docs.join(copies, docs[id_col].eqNullSafe(copies["id"]))
     turns = F.explode(F.sequence(F.lit(1).cast("long"), copies["copies"])).alias(spare)

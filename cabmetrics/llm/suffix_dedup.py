@@ -151,7 +151,7 @@ def _edge_spans(edges: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
 def _with_text(texts: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
     """Join rows found by id and version back to their texts."""
-    found = found.select(F.col("id").alias("found_id"), F.col("version").alias("found_version"), column)
+    found = found.select(F.col("id").alias("found_id"), F.col("version").alias("found_version"), column).hint("merge")
     joined = texts.join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("version") == F.col("found_version")), how)
     return joined.select("id", "version", "text", column)
 

@@ -18,8 +18,11 @@ from cabmetrics.llm.storage import stored
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ids aren't in ``unwanted``; rows without an id stay."""
-    ids = unwanted.select("doc_id").distinct().withColumnRenamed("doc_id", "unwanted_id")
+    """The documents whose ids aren't in ``unwanted``; rows without an id stay.
+
+    The unwanted ids grow with the corpus, so they are never broadcast.
+    """
+    ids = unwanted.select("doc_id").distinct().withColumnRenamed("doc_id", "unwanted_id").hint("merge")
     return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "left_anti")
 
 
