@@ -321,7 +321,9 @@ def rolling_demand_trend(mart: DataFrame, days: int = ROLLING_DAYS) -> DataFrame
     dates whose window contains it and summed per target date, so the range
     aggregation runs in parallel like any other group-by.
     """
-    per_day = mart.groupBy("pickup_date").agg(F.sum("total_trips").alias("trips"), _ssum("total_revenue", 2, "_rev"))
+    # A date with several weather rows stands in the mart once for each, every time with the day's totals.
+    days_once = mart.groupBy("pickup_date").agg(F.max("total_trips").alias("trips"), F.max("total_revenue").alias("total_revenue"))
+    per_day = days_once.groupBy("pickup_date").agg(F.sum("trips").alias("trips"), _ssum("total_revenue", 2, "_rev"))
     spread = per_day.select(
         "pickup_date",
         F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_offset"),

@@ -403,7 +403,7 @@ FROM (SELECT *, CASE WHEN precipitation_mm < 0.1 THEN 'dry' WHEN precipitation_m
       FROM mart WHERE precipitation_mm >= 0)
 GROUP BY band, band_order"""
 ROLLING_DEMAND_TREND_SQL = ALL_CTES + f""", per_day AS (
-  SELECT pickup_date, sum(total_trips) AS trips, sum({_scaled("total_revenue", 2)}) AS rc FROM mart GROUP BY 1
+  SELECT pickup_date, max(total_trips) AS trips, max({_scaled("total_revenue", 2)}) AS rc FROM mart GROUP BY 1
 )
 SELECT a.pickup_date, CAST(a.trips AS BIGINT) AS trips, {_d('a.rc')} / {_d(100)} AS revenue,
   CAST(count(*) AS BIGINT) AS days_in_window,

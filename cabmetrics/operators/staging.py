@@ -98,4 +98,9 @@ def publish_staging_views(
     it always reflects the raw table, also after the table is replaced.
     """
     spark.sql(f"CREATE OR REPLACE VIEW {trips_view} AS {staging_trips_sql(raw_trips_table)}")
+    publish_weather_view(spark, raw_weather_table, weather_view)
+
+
+def publish_weather_view(spark: SparkSession, raw_weather_table: str = "raw.weather", weather_view: str = "stg_weather") -> None:
+    """Create the staging view of the raw weather table alone."""
     spark.sql(f"CREATE OR REPLACE VIEW {weather_view} AS {staging_weather_sql(raw_weather_table)}")

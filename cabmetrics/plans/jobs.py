@@ -14,11 +14,13 @@ wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmetrics.operators import insights, models, quality, stats
 from cabmetrics.operators.marts import build_mart, sort_by_date
-from cabmetrics.operators.staging import publish_staging_views, stage_trips_with_zone, stage_weather
+from cabmetrics.operators.staging import publish_staging_views, publish_weather_view, stage_trips_with_zone, stage_weather
 from cabmetrics.operators.staging import trip_features as staged_trip_features
 from cabmetrics.plans import pipeline
 from cabmetrics.plans.source_folder import SourceFolder
@@ -70,15 +72,15 @@ def _mart(src: SourceFolder) -> DataFrame:
 # ---------------------------------------------------------------- landing and raw tables
 
 
-def land_trip_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land every source trip month without a committed landing; return the landed rows."""
-    return pipeline.land_trip_months(_wh(spark, source_dir, "land_trip_months"), _src(spark, source_dir))
+def land_trip_months(spark: SparkSession, source_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Land the source trip months (None: all) without a committed landing; return the landed rows."""
+    return pipeline.land_trip_months(_wh(spark, source_dir, "land_trip_months"), _src(spark, source_dir), months)
 
 
-def land_weather_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decode stored weather responses and land one partition per request start month."""
+def land_weather_months(spark: SparkSession, source_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Decode stored weather responses, from ``start`` to ``end``, and land one partition per request start month."""
     src = _src(spark, source_dir)
-    return pipeline.land_weather_months(_wh(spark, source_dir, "land_weather_months"), src.weather_payloads())
+    return pipeline.land_weather_months(_wh(spark, source_dir, "land_weather_months"), src.weather_payloads(), start, end)
 
 
 def load_raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,8 +129,7 @@ def check_fare_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Not-null test on raw.taxi_trips.fare_amount (failing rows go to quarantine)."""
     src = _src(spark, source_dir)
     wh = _wh(spark, source_dir, "check_fare_not_null")
-    pipeline.load_raw_trips(wh, src.landed_trips())
-    return pipeline.run_not_null_check(wh, pipeline.RAW_TRIPS_TABLE, "fare_amount")
+    return pipeline.run_not_null_check(wh, _raw_trips(src), pipeline.RAW_TRIPS_TABLE, "fare_amount")
 
 
 def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,12 +185,10 @@ def stg_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load raw tables, publish the staging views, and return the weather view."""
+    """Load raw weather, publish its staging view, and return it; trips aren't needed."""
     src = _src(spark, source_dir)
-    wh = _wh(spark, source_dir, "stg_weather")
-    pipeline.load_raw_trips(wh, src.landed_trips())
-    pipeline.load_raw_weather(wh, _raw_weather(src))
-    publish_staging_views(spark)
+    pipeline.load_raw_weather(_wh(spark, source_dir, "stg_weather"), _raw_weather(src))
+    publish_weather_view(spark)
     return spark.table("stg_weather")
 
 
@@ -204,14 +203,14 @@ def trip_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the daily KPI mart; return it in pickup_date order."""
     src = _src(spark, source_dir)
-    return pipeline.store_mart(_wh(spark, source_dir, "mart_daily_metrics"), _mart(src))
+    return pipeline.store_mart(_wh(spark, source_dir, "mart_daily_metrics"), _mart(src), src)
 
 
 def export_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the mart, export it to one Parquet file, and return the exported rows."""
     src = _src(spark, source_dir)
     wh = _wh(spark, source_dir, "export_mart")
-    return pipeline.export_mart(wh, pipeline.store_mart(wh, _mart(src)))
+    return pipeline.export_mart(wh, pipeline.store_mart(wh, _mart(src), src))
 
 
 def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:

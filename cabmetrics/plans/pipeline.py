@@ -52,6 +52,9 @@ TRIP_PROFILE_TABLE = "quality.trip_profile"
 WEATHER_PROFILE_TABLE = "quality.weather_profile"
 EXPORT_FOLDER = "export/mart_daily_metrics"
 TRIPS = "trips"
+# Landed months and months merged into the mart are separate facts, so they
+# are logged under separate names.
+MART_MONTHS = "mart"
 
 
 # ---------------------------------------------------------------- landing log
@@ -188,9 +191,8 @@ def report_profiles(wh: Warehouse, raw_trips_df: DataFrame, raw_weather_df: Data
     return reports[0], reports[1]
 
 
-def run_not_null_check(wh: Warehouse, table: str, column: str) -> DataFrame:
-    """Run a not-null data test, store its result row, and quarantine failing rows."""
-    df = wh.spark.table(table)
+def run_not_null_check(wh: Warehouse, df: DataFrame, table: str, column: str) -> DataFrame:
+    """Run a not-null data test on the rows of ``table``, store its result row, and quarantine failing rows."""
     result = check_not_null(df, table, column)
     row = result.first()
     if row.failures > 0:
@@ -206,9 +208,15 @@ def run_not_null_check(wh: Warehouse, table: str, column: str) -> DataFrame:
 # ---------------------------------------------------------------- mart
 
 
-def store_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
-    """Replace the stored mart table, rows in pickup_date order; return it sorted."""
+def store_mart(wh: Warehouse, mart: DataFrame, src: SourceFolder, months: Sequence[str] | None = None) -> DataFrame:
+    """Replace the stored mart table, rows in pickup_date order; return it sorted.
+
+    The trip months it was built from (None: all in ``src``) are logged, so a
+    later merge knows what it holds.
+    """
     wh.replace_table(one_sorted_partition(mart), MART_TABLE)
+    built_from = _months(src.landed_trips()) if months is None else months
+    record_landings(wh, landing_log(wh, src.ingest_log()), MART_MONTHS, built_from, COMMITTED, wh.path(MART_TABLE))
     return sort_by_date(wh.spark.table(MART_TABLE))
 
 
@@ -243,8 +251,8 @@ def refresh_all(wh: Warehouse, src: SourceFolder) -> DataFrame:
     raw_w = load_raw_weather(wh, read_landed_weather(wh))
     report_profiles(wh, raw_t, raw_w)
     publish_staging_views(wh.spark, RAW_TRIPS_TABLE, RAW_WEATHER_TABLE)
-    mart = store_mart(wh, build_mart(wh.spark.table("stg_taxi_trips"), wh.spark.table("stg_weather")))
-    run_not_null_check(wh, RAW_TRIPS_TABLE, "fare_amount")
+    mart = store_mart(wh, build_mart(wh.spark.table("stg_taxi_trips"), wh.spark.table("stg_weather")), src)
+    run_not_null_check(wh, raw_t, RAW_TRIPS_TABLE, "fare_amount")
     return export_mart(wh, mart)
 
 
@@ -261,24 +269,26 @@ def mart_for_months(src: SourceFolder, stg_weather: DataFrame, months: Sequence[
 
 
 def merge_mart_new_months(wh: Warehouse, src: SourceFolder, stg_weather: DataFrame) -> DataFrame:
-    """Upsert the stored mart with trip months that have no committed landing.
-
-    Old months are those committed in the landing log. The stored mart (built
-    from old months when none is stored yet) keeps its rows, except for the
-    pickup dates that any new month's trips touch: those are recomputed from
-    all files and replace the old rows. The new months are then recorded as
-    committed, so a rerun with no new month changes nothing.
+    """Upsert the stored mart with the trip months it doesn't hold yet.
+
+    If a mart is stored, its old months are those logged as built into it;
+    else the old months are those committed in the landing log, and a mart is
+    built from them first. It keeps its rows, except for the pickup dates that
+    any new month's trips touch: those are recomputed from all files and
+    replace the old rows. A rerun with no new month changes nothing, and
+    landing isn't affected: merged months still get landed.
     """
     history = landing_log(wh, src.ingest_log())
-    old = _months(committed_months(history, TRIPS))
+    has_mart = wh.exists(MART_TABLE)
+    old = _months(committed_months(history, MART_MONTHS if has_mart else TRIPS))
     available = _months(src.landed_trips())
     new = [m for m in available if m not in set(old)]
-    if not wh.exists(MART_TABLE):
+    if not has_mart:
         if old:
             base = build_mart(stg_from_landed(src.landed_trips(old)), stg_weather)
         else:
             base = wh.spark.createDataFrame([], MART_DAILY_METRICS)
-        store_mart(wh, base)
+        store_mart(wh, base, src, old)
     stored = wh.table(MART_TABLE)
     if new:
         affected = stg_from_landed(src.landed_trips(new)).select("pickup_date").distinct()
@@ -297,7 +307,6 @@ def merge_mart_new_months(wh: Warehouse, src: SourceFolder, stg_weather: DataFra
         )
         kept = stored.join(affected_b, "pickup_date", "left_anti")
         merged = wh.cut_lineage(kept.unionByName(recomputed))
-        store_mart(wh, merged)
-        record_landings(wh, history, TRIPS, new, COMMITTED, "merge")
+        store_mart(wh, merged, src, new)
         log.info("merged trip months %s into %s", new, MART_TABLE)
     return sort_by_date(wh.table(MART_TABLE))

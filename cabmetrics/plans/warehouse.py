@@ -69,25 +69,30 @@ class Warehouse:
 
     # ------------------------------------------------------------ catalog
 
-    def register(self, table: str, schema: StructType | None = None) -> None:
+    def register(self, table: str, schema: StructType | None = None, folder: str | None = None) -> None:
         """Point catalog name ``table`` at its folder (metadata only; no files are touched).
 
         Passing the schema spares Spark a job that infers it from the files.
+        ``folder`` names another place than the table's own. A managed table
+        of that name isn't one of ours: replacing it would delete its data.
         """
         db, _, _ = table.rpartition(".")
         if db:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        if self.spark.catalog.tableExists(table) and self.spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"the catalog holds a managed table {table} that this warehouse didn't create")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, path=self.path(table), source="parquet", schema=schema)
+        self.spark.catalog.createTable(table, path=self.path(folder or table), source="parquet", schema=schema)
 
     def exists(self, table: str) -> bool:
-        """Whether ``table`` has been written here (checked on the file system, not the catalog).
+        """Whether a write of ``table`` has finished here (checked on the file system, not the catalog).
 
-        PySpark has no public call for this, so it asks Hadoop's FileSystem for
+        Spark leaves a ``_SUCCESS`` file at the end of a write; a folder
+        without one is what a stopped run left behind. PySpark has no public call for this, so it asks Hadoop's FileSystem for
         the warehouse URI (HDFS, object stores and local paths alike).
         """
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS")
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(path)
 

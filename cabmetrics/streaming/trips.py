@@ -71,9 +71,12 @@ def stream_raw_trips(wh: Warehouse, landed_stream: DataFrame, table: str = "raw.
     """Append the positive rows of each arriving batch to the raw trip table.
 
     The file sink records committed files in its metadata log, so readers see
-    every row exactly once even if a batch is retried after a failure.
+    every row exactly once even if a batch is retried after a failure. The
+    stream has a folder of its own, because a batch load that replaced the
+    table would delete that log; the catalog name points to what ran last.
     """
-    path = wh.path(table)
+    folder = f"streamed.{table}"
+    path = wh.path(folder)
     _run(
         raw_trips(landed_stream)
         .writeStream.format("parquet")
@@ -82,7 +85,7 @@ def stream_raw_trips(wh: Warehouse, landed_stream: DataFrame, table: str = "raw.
         .outputMode("append"),
         "stream_raw_trips",
     )
-    wh.register(table, RAW_TRIPS)
+    wh.register(table, RAW_TRIPS, folder)
     return wh.spark.read.parquet(path)
 
 
@@ -117,18 +120,14 @@ def _aggregate_stream(
 def stream_mart(wh: Warehouse, landed_stream: DataFrame, stg_weather: DataFrame) -> DataFrame:
     """Keep the daily mart up to date as trips stream in.
 
-    State is the per-day sums of the batch mart; each batch rounds them,
-    joins the (static, day-sized) staged weather and replaces the table.
+    State is the per-day sums of the batch mart; each batch rounds them and
+    stores them. Every run then joins the staged weather as it is now, so
+    weather that arrives after the trips gets into the mart too.
     """
     sums = stage_trips(raw_trips(landed_stream)).groupBy("pickup_date").agg(*daily_sum_columns())
-    out = _aggregate_stream(
-        wh,
-        sums,
-        "mart_daily_metrics",
-        lambda batch: join_daily_weather(finish_daily(batch), stg_weather),
-        "mart_daily_metrics",
-    )
-    return sort_by_date(out)
+    days = _aggregate_stream(wh, sums, "streamed.daily_trips", finish_daily, "mart_daily_metrics")
+    wh.replace_table(join_daily_weather(days, stg_weather), "streamed.mart_daily_metrics", count_rows=False)
+    return sort_by_date(wh.table("streamed.mart_daily_metrics"))
 
 
 def _finish_hourly(batch: DataFrame) -> DataFrame:

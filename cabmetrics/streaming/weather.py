@@ -55,7 +55,7 @@ def stream_weather_landing(wh: Warehouse, payload_stream: DataFrame) -> DataFram
         validated.where(~F.col("is_valid"))
         .select("payload_id", "start_month", "requested_at", "http_status", "reason")
         .writeStream.format("parquet")
-        .option("path", wh.path(QUARANTINE_TABLE))
+        .option("path", wh.path(f"streamed.{QUARANTINE_TABLE}"))
         .option("checkpointLocation", wh.stream_checkpoint("weather_quarantine"))
         .outputMode("append"),
         "weather_quarantine",

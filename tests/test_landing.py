@@ -103,3 +103,36 @@ def test_unconfigured_calls_are_independent_runs(spark, sf0001):
     first = _rows(jobs.land_trip_months(spark, sf0001))
     second = _rows(jobs.land_trip_months(spark, sf0001))
     assert first and diff(first, second) is None
+
+
+@pytest.mark.parametrize("order", [("land", "merge"), ("merge", "land")])
+def test_landing_and_merging_share_a_warehouse(spark, sf0001, warehouse, order):
+    src = SourceFolder(spark, sf0001)
+    whole = _rows(jobs.mart_for_months(spark, sf0001, pipeline._months(src.landed_trips())))
+    steps = {"land": jobs.land_trip_months, "merge": jobs.merge_mart_new_months}
+    results = {name: _rows(steps[name](spark, sf0001)) for name in order}
+    assert {r.file_month for r in results["land"]} == {"2023-04", "2023-06"}
+    assert diff(results["merge"], whole) is None
+
+
+def test_what_a_stopped_write_leaves_is_no_table(spark, sf0001, warehouse):
+    for table in (pipeline.LANDING_LOG_TABLE, pipeline.MART_TABLE, pipeline.RAW_TRIPS_TABLE):
+        os.makedirs(os.path.join(warehouse, table.replace(".", "/"), "_temporary"))
+    merged = _rows(jobs.merge_mart_new_months(spark, sf0001))
+    assert diff(_rows(jobs.refresh_all(spark, sf0001)), merged) is None
+
+
+def test_weather_view_needs_no_trips(spark, sf0001, tmp_path):
+    os.symlink(f"{sf0001}/weather_payloads.parquet", tmp_path / "weather_payloads.parquet")
+    assert diff(_rows(jobs.stg_weather(spark, str(tmp_path))), _rows(jobs.stg_weather(spark, sf0001))) is None
+
+
+def test_managed_tables_of_others_are_never_dropped(spark, sf0001, warehouse):
+    spark.sql("DROP TABLE IF EXISTS mart_daily_metrics")
+    spark.range(3).write.saveAsTable("mart_daily_metrics")
+    try:
+        with pytest.raises(ValueError, match="managed table"):
+            jobs.mart_daily_metrics(spark, sf0001)
+        assert spark.table("mart_daily_metrics").count() == 3
+    finally:
+        spark.sql("DROP TABLE mart_daily_metrics")
