@@ -22,7 +22,7 @@ SYMBOLS = "abcdefghijklmnopqrstuvwxyz0-./"
 #: at most 32 ** 4 (about a million) grams, whatever the number of URLs.
 ORDER = 4
 #: Weight of the shorter context's estimate, in observations.
-SMOOTHING = 4.0
+SMOOTHING = 12.0
 
 Rule = tuple[str, str, str]
 
