@@ -182,7 +182,7 @@ def candidate_links(signed: DataFrame, percent: int) -> DataFrame:
     groups = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("group_size"), F.sum(member).alias("members"))
     groups = stored(groups.groupBy("group_size", "members").agg(F.min("shingle").alias("chosen")).drop("members"))
     members = shared.join(groups, F.col("shingle") == F.col("chosen")).drop("chosen")
-    members = members.join(signed.select(F.col("id").alias("signed_id"), "n", "bits"), F.col("id") == F.col("signed_id")).drop("signed_id")
+    members = members.join(signed.select(F.col("id").alias("signed_id"), "n", "bits").hint("merge"), F.col("id") == F.col("signed_id")).drop("signed_id")
 
     def link(unit: pa.Table) -> np.ndarray:
         return linked_groups([np.frombuffer(b, np.uint64) for b in unit.column("bits").to_pylist()], unit.column("n").to_numpy(), percent)
@@ -233,10 +233,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stored(signatures(texts, words, percent))
-    # Equal sets are one node: the smallest id stands for all.
+    # Equal sets are one node: the smallest id stands for all. Neither side of these joins is
+    # ever broadcast, as both grow with the corpus.
     classes = stored(signed.where("n > 0 and id is not null").groupBy("key", "n").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
     firsts = classes.select("first")
-    distinct = stored(signed.join(firsts, F.col("id") == F.col("first"), "left_semi"))
+    distinct = stored(signed.join(firsts.hint("merge"), F.col("id") == F.col("first"), "left_semi"))
     clusters = connected_components(candidate_links(distinct, percent))
     found = connected_components(verified_links(texts, clusters, words, percent))
 
