@@ -479,6 +479,62 @@ SELECT pickup_zone, CAST(fd AS BIGINT) AS fair_days, CAST(bd AS BIGINT) AS bad_d
   CASE WHEN fd = 0 OR bd = 0 OR f = 0 THEN NULL ELSE {_d('(b * fd - f * bd) * 100')} / {_d('bd * f')} END AS delta_pct
 FROM sums, days ORDER BY pickup_zone"""
 
+BAD_WEATHER_DAY_IMPACT_SQL = _with(TRIP_CTES, WEATHER_CTES) + """, cohort_of AS (
+  SELECT weather_date, bool_or(is_bad_weather_day) AS bad FROM stg_weather GROUP BY 1
+), days AS (
+  SELECT pickup_date, bad, count(*) AS trips FROM stg JOIN cohort_of ON pickup_date = weather_date GROUP BY 1, 2
+), compared AS (
+  SELECT b.pickup_date, b.trips, count(f.trips) AS comparable_days, avg(f.trips) AS expected_trips
+  FROM days b LEFT JOIN days f
+    ON NOT f.bad AND dayofweek(f.pickup_date) = dayofweek(b.pickup_date) AND abs(f.pickup_date - b.pickup_date) <= 28
+  WHERE b.bad GROUP BY 1, 2
+)
+SELECT *, trips - expected_trips AS extra_trips, (trips - expected_trips) / expected_trips * 100 AS uplift_pct
+FROM compared"""
+
+# Counts, for every trip start and every midnight, the trips under way then.
+PEAK_TRIPS_ON_ROAD_SQL = _with(TRIP_CTES) + """, pieces AS (
+  SELECT CAST(d AS DATE) AS date, greatest(pickup_at, d) AS t0, least(dropoff_at, d + INTERVAL 1 DAY) AS t1
+  FROM (SELECT pickup_at, dropoff_at,
+          unnest([date_trunc('day', pickup_at)::TIMESTAMP, date_trunc('day', pickup_at)::TIMESTAMP + INTERVAL 1 DAY]) AS d
+        FROM stg)
+  WHERE dropoff_at > d
+), levels AS (
+  SELECT m.date, m.t0 AS peak_at, count(*) AS peak_trips
+  FROM (SELECT DISTINCT date, t0 FROM pieces) m JOIN pieces p ON p.date = m.date AND p.t0 <= m.t0 AND p.t1 > m.t0
+  GROUP BY 1, 2
+), peaks AS (
+  SELECT date, max(peak_trips) AS peak_trips, arg_min(peak_at, (-peak_trips, peak_at)) AS peak_at FROM levels GROUP BY 1
+)
+SELECT date, peak_trips, peak_at, CAST(driven AS DOUBLE) / 3600000000 AS driven_hours
+FROM peaks JOIN (SELECT date, sum(epoch_us(t1) - epoch_us(t0)) AS driven FROM pieces GROUP BY 1) USING (date)"""
+
+ZONE_HOUR_BALANCE_SQL = _with(TRIP_CTES) + f""", kept AS (
+  SELECT * FROM landed_timed
+  WHERE passenger_count > 0 AND trip_distance > 0 AND fare_amount > 0 AND total_amount > 0 AND {_KEEP}
+), ends AS (
+  SELECT PULocationID AS zone, hour(tpep_pickup_datetime) AS hour, 1 AS d, 0 AS a FROM kept
+  UNION ALL SELECT DOLocationID, hour(tpep_dropoff_datetime), 0, 1 FROM kept
+)
+SELECT zone, hour, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals,
+  CAST(sum(a) - sum(d) AS BIGINT) AS net
+FROM ends GROUP BY zone, hour"""
+
+LANDING_RECONCILIATION_SQL = _with(TRIP_CTES) + """, months AS (
+  SELECT file_month FROM landed UNION SELECT file_month FROM ingest_log WHERE dataset = 'trips'
+), rows_of AS (
+  SELECT file_month, count(*) AS n FROM landed GROUP BY 1
+), landings AS (
+  SELECT file_month, run_id FROM ingest_log WHERE dataset = 'trips' AND status = 'committed'
+  QUALIFY row_number() OVER (PARTITION BY file_month ORDER BY started_at DESC, run_id DESC) = 1
+), files AS (
+  SELECT run_id, sum(row_count) AS n, count(*) FILTER (WHERE row_count IS NULL) AS uncounted FROM landed_files GROUP BY 1
+)
+SELECT file_month, coalesce(r.n, 0) AS source_rows, run_id, CAST(coalesce(f.n, 0) AS BIGINT) AS landed_rows,
+  coalesce(uncounted, 0) AS uncounted_files, CAST(coalesce(r.n, 0) - coalesce(f.n, 0) AS BIGINT) AS missing_rows,
+  run_id IS NOT NULL AND coalesce(r.n, 0) = coalesce(f.n, 0) AND coalesce(uncounted, 0) = 0 AS complete
+FROM months LEFT JOIN rows_of r USING (file_month) LEFT JOIN landings USING (file_month) LEFT JOIN files f USING (run_id)"""
+
 # Job name -> reference SQL, for every job whose result the SQL states exactly.
 BY_JOB = {
     "load_raw_trips": LOAD_RAW_TRIPS_SQL,
@@ -527,4 +583,8 @@ BY_JOB = {
     "weather_label_box_stats": WEATHER_LABEL_BOX_STATS_SQL,
     "hourly_weather_uplift": HOURLY_WEATHER_UPLIFT_SQL,
     "zone_weather_uplift": ZONE_WEATHER_UPLIFT_SQL,
+    "bad_weather_day_impact": BAD_WEATHER_DAY_IMPACT_SQL,
+    "peak_trips_on_road": PEAK_TRIPS_ON_ROAD_SQL,
+    "zone_hour_balance": ZONE_HOUR_BALANCE_SQL,
+    "landing_reconciliation": LANDING_RECONCILIATION_SQL,
 }

@@ -37,13 +37,18 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     return with_trip_seconds(raw).where(F.expr(OUTLIER_FILTER)).selectExpr(*staged_select_list())
 
 
-def stage_trips_with_zone(positive_landed: DataFrame) -> DataFrame:
-    """Staged pickup date of every trip that passes load and outlier filters, with its pickup zone.
+def kept_trips(positive_landed: DataFrame) -> DataFrame:
+    """The landed rows behind the staged trips, all columns, with their epoch seconds.
 
-    Takes landed rows that passed the load filter (the raw table drops the zone
-    columns, so zone-level questions start one step earlier).
+    Takes landed rows that passed the load filter (the raw table drops zones
+    and file months, so questions about them start one step earlier).
     """
-    return with_trip_seconds(positive_landed).where(F.expr(OUTLIER_FILTER)).selectExpr(
+    return with_trip_seconds(positive_landed).where(F.expr(OUTLIER_FILTER))
+
+
+def stage_trips_with_zone(positive_landed: DataFrame) -> DataFrame:
+    """Staged pickup date of every kept trip, with its pickup zone."""
+    return kept_trips(positive_landed).selectExpr(
         f"{calendar_date('pickup_s')} AS pickup_date", "PULocationID AS pickup_zone"
     )
 

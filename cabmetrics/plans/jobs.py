@@ -18,14 +18,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmetrics.operators import insights, models, quality, stats
+from cabmetrics.operators import demand, insights, models, quality, stats
 from cabmetrics.operators.marts import build_mart, sort_by_date
-from cabmetrics.operators.staging import publish_staging_views, publish_weather_view, stage_trips_with_zone, stage_weather
+from cabmetrics.operators.staging import kept_trips, publish_staging_views, publish_weather_view, stage_trips_with_zone, stage_weather
 from cabmetrics.operators.staging import trip_features as staged_trip_features
 from cabmetrics.plans import pipeline
 from cabmetrics.plans.source_folder import SourceFolder
 from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schemas import RAW_WEATHER_COLUMNS
+from cabmetrics.sources.ingest_log import landing_reconciliation as _landing_reconciliation
 from cabmetrics.sources.ingest_log import landing_status as _landing_status
 from cabmetrics.sources.trips import positive_trips, raw_trips
 from cabmetrics.sources.weather import payload_validation as _payload_validation
@@ -102,6 +103,12 @@ def landing_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return _landing_status(_src(spark, source_dir).ingest_log())
 
 
+def landing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: rows in the trip files against rows landed and committed."""
+    src = _src(spark, source_dir)
+    return _landing_reconciliation(src.landed_trips(), src.ingest_log(), src.landed_files())
+
+
 def payload_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stored weather response: validity, reason, day count, whether current for its month."""
     return _payload_validation(_src(spark, source_dir).weather_payloads())
@@ -333,6 +340,22 @@ def weather_day_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trip breakdowns
 
 
+def bad_weather_day_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that the weather added or cost on each bad day, against near fair days of the same weekday."""
+    src = _src(spark, source_dir)
+    return demand.bad_weather_day_impact(_stg_trips(src), _stg_weather(src))
+
+
+def peak_trips_on_road(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date: the most trips under way at once, when, and all hours driven."""
+    return demand.peak_trips_on_road(_stg_trips(_src(spark, source_dir)))
+
+
+def zone_hour_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that start and end per zone and hour of day, to see where cabs pile up or run short."""
+    return demand.zone_hour_balance(kept_trips(positive_trips(_src(spark, source_dir).landed_trips())))
+
+
 def hourly_payment_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean staged fare and trips per pickup hour, time of day and payment method."""
     return insights.hourly_payment_breakdown(_stg_trips(_src(spark, source_dir)))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmetrics.schemas import INGEST_LOG, LANDED_TRIPS, LEGACY_TRIP_FILE, WEATHER_PAYLOADS
+from cabmetrics.schemas import INGEST_LOG, LANDED_FILES, LANDED_TRIPS, LEGACY_TRIP_FILE, WEATHER_PAYLOADS
 from cabmetrics.sources.trips import conform, read_trip_files
 
 # (file glob, physical layout) of each group of trip files.
@@ -23,6 +23,7 @@ TRIP_FILE_GROUPS = (
 )
 WEATHER_PAYLOADS_FILE = "weather_payloads.*parquet"
 INGEST_LOG_FILE = "ingest_log.parquet"
+LANDED_FILES_FILE = "landed_files.parquet"
 
 
 @dataclass(frozen=True)
@@ -40,3 +41,6 @@ class SourceFolder:
 
     def ingest_log(self) -> DataFrame:
         return conform(self.spark.read.parquet(f"{self.path}/{INGEST_LOG_FILE}"), INGEST_LOG)
+
+    def landed_files(self) -> DataFrame:
+        return conform(self.spark.read.parquet(f"{self.path}/{LANDED_FILES_FILE}"), LANDED_FILES)

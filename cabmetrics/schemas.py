@@ -106,6 +106,14 @@ INGEST_LOG = _schema(
     ("message", StringType()),
 )
 
+LANDED_FILES = _schema(
+    ("file_id", LongType()),
+    ("run_id", LongType()),
+    ("file_name", StringType()),
+    ("row_count", LongType()),
+    ("written_at", TimestampNTZType()),
+)
+
 STG_TRIPS = _schema(
     ("pickup_at", TimestampNTZType()),
     ("dropoff_at", TimestampNTZType()),

@@ -33,3 +33,35 @@ def landing_status(log: DataFrame) -> DataFrame:
         F.max(F.when(F.col("status") == COMMITTED, F.col("finished_at"))).alias("last_committed_at"),
         F.bool_or(F.col("finished_at").isNull()).alias("open_attempt"),
     )
+
+
+def landing_reconciliation(landed_trips: DataFrame, log: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Per month: rows in the trip files against the rows its valid landing wrote.
+
+    The latest committed attempt is the valid one, as it replaced what earlier
+    ones landed. A month is complete if all rows are there and every file of
+    the landing has a row count.
+    """
+    no_run = F.lit(None).cast("struct<started_at:timestamp_ntz,run_id:bigint>")
+    sources = landed_trips.groupBy("file_month").agg(F.count(F.lit(1)).alias("source_rows"), no_run.alias("landing"))
+    committed = F.when(F.col("status") == COMMITTED, F.struct("started_at", "run_id"))
+    attempts = log.where(F.col("dataset") == "trips").select("file_month", F.lit(0).cast("long").alias("source_rows"), committed.alias("landing"))
+    months = (
+        sources.unionByName(attempts)
+        .groupBy("file_month")
+        .agg(F.sum("source_rows").alias("source_rows"), F.max("landing").alias("landing"))
+        .select("file_month", "source_rows", F.col("landing.run_id").alias("run_id"))
+    )
+    files = landed_files.groupBy("run_id").agg(
+        F.sum("row_count").alias("landed_rows"), F.count_if(F.col("row_count").isNull()).alias("uncounted_files")
+    )
+    counted = months.join(files, "run_id", "left").select(
+        "file_month",
+        "source_rows",
+        "run_id",
+        F.coalesce("landed_rows", F.lit(0)).alias("landed_rows"),
+        F.coalesce("uncounted_files", F.lit(0)).alias("uncounted_files"),
+    )
+    missing = F.col("source_rows") - F.col("landed_rows")
+    complete = F.col("run_id").isNotNull() & (missing == 0) & (F.col("uncounted_files") == 0)
+    return counted.select("*", missing.alias("missing_rows"), complete.alias("complete"))

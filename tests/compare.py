@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ("taxi_trips", "taxi_trips_legacy", "weather_payloads", "ingest_log")
+SOURCE_TABLES = ("taxi_trips", "taxi_trips_legacy", "weather_payloads", "ingest_log", "landed_files")
 
 
 def duckdb_rows(source_dir: str, sql: str):
