@@ -19,6 +19,10 @@ from cabmetrics.session import build_session
 from cabmetrics.streaming import jobs as stream_jobs
 
 
+#: Options that are passed on to the jobs that take them.
+JOB_PARAMETERS = ("months", "start", "end", "fraction", "seed")
+
+
 def available_jobs() -> dict:
     """Every runnable job by name, batch and streaming."""
     found = {}
@@ -38,11 +42,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--master", help="Spark master, e.g. local[*]; leave unset under spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    parser.add_argument("--months", type=lambda text: text.split(","), help="trip months, e.g. 2023-01,2023-02")
+    parser.add_argument("--start", help="first weather date, e.g. 2023-01-01")
+    parser.add_argument("--end", help="last weather date")
+    parser.add_argument("--fraction", type=float, help="share of the trips to sample")
+    parser.add_argument("--seed", type=int, help="seed of the sample")
     args = parser.parse_args(argv)
+    job = registry[args.job]
+    given = {name: value for name in JOB_PARAMETERS if (value := getattr(args, name)) is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} doesn't take {', '.join(sorted(unknown))}")
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(args.master)
-    result = registry[args.job](spark, args.source_dir)
+    result = job(spark, args.source_dir, **given)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -84,6 +84,10 @@ def finish_daily(sums: DataFrame) -> DataFrame:
     )
 
 
+#: Mart columns that come from trips alone.
+TRIP_FIGURES = MART_COLUMNS[: MART_COLUMNS.index(WEATHER_COLUMNS[0])]
+
+
 def join_daily_weather(daily: DataFrame, stg_weather: DataFrame) -> DataFrame:
     """Left-join daily KPIs to staged weather on the date.
 

@@ -66,13 +66,15 @@ def approx_distinct_trips(landed: DataFrame) -> DataFrame:
     )
 
 
-def sample_trips(stg_trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
+def sample_rows(keyed: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Keep each row independently with probability ``fraction``, decided by a hash of ``seed`` and its ``row_key``.
 
-    Reproducible for the same seed and the same input files (each split draws
-    from its own seeded generator, and staging adds no shuffle before it).
+    The same seed and files give the same rows, however the files are split
+    into tasks.
     """
-    return stg_trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1 << 53
+    drawn = F.pmod(F.xxhash64(F.lit(seed).cast("long"), "row_key"), F.lit(steps))
+    return keyed.where(drawn < F.lit(round(fraction * steps))).drop("row_key")
 
 
 def precip_trip_correlation(mart: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabmetrics.operators import demand, insights, models, quality, stats
 from cabmetrics.operators.marts import build_mart, sort_by_date
@@ -24,7 +25,7 @@ from cabmetrics.operators.staging import kept_trips, publish_staging_views, publ
 from cabmetrics.operators.staging import trip_features as staged_trip_features
 from cabmetrics.plans import pipeline
 from cabmetrics.plans.source_folder import SourceFolder
-from cabmetrics.plans.warehouse import Warehouse
+from cabmetrics.plans.warehouse import WAREHOUSE_CONF, Warehouse
 from cabmetrics.schemas import RAW_WEATHER_COLUMNS
 from cabmetrics.sources.ingest_log import landing_reconciliation as _landing_reconciliation
 from cabmetrics.sources.ingest_log import landing_status as _landing_status
@@ -67,6 +68,9 @@ def _stg_weather(src: SourceFolder) -> DataFrame:
 
 
 def _mart(src: SourceFolder) -> DataFrame:
+    """The stored mart of the configured warehouse, kept current; without one, a mart for this answer only."""
+    if src.spark.conf.get(WAREHOUSE_CONF, None):
+        return pipeline.current_mart(_wh(src.spark, src.path, "mart"), src)
     return build_mart(_stg_trips(src), _stg_weather(src))
 
 
@@ -210,14 +214,14 @@ def trip_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the daily KPI mart; return it in pickup_date order."""
     src = _src(spark, source_dir)
-    return pipeline.store_mart(_wh(spark, source_dir, "mart_daily_metrics"), _mart(src), src)
+    return pipeline.build_whole_mart(_wh(spark, source_dir, "mart_daily_metrics"), src)
 
 
 def export_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the mart, export it to one Parquet file, and return the exported rows."""
     src = _src(spark, source_dir)
     wh = _wh(spark, source_dir, "export_mart")
-    return pipeline.export_mart(wh, pipeline.store_mart(wh, _mart(src), src))
+    return pipeline.export_mart(wh, pipeline.current_mart(wh, src))
 
 
 def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,6 +242,16 @@ def merge_mart_new_months(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.merge_mart_new_months(wh, src, _stg_weather(src))
 
 
+def publish_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every chart series and return every single figure of the dashboard, from the current mart."""
+    return pipeline.publish_dashboard(_wh(spark, source_dir, "publish_dashboard"), _src(spark, source_dir))
+
+
+def restate_mart_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correct the stored mart after weather was fetched again or came late; return the days that changed."""
+    return pipeline.restate_mart_weather(_wh(spark, source_dir, "restate_mart_weather"), _src(spark, source_dir))
+
+
 def weather_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mart days split into bad-weather and fair-weather cohorts."""
     return insights.weather_cohorts(_mart(_src(spark, source_dir)))
@@ -327,9 +341,19 @@ def weather_demand_regression(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def daily_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trips forecast for the days after the last mart day from weekday and weather."""
+    """Trips forecast for the days after the last delivered month from weekday, weather and recent demand."""
     src = _src(spark, source_dir)
-    return models.daily_demand_forecast(_mart(src), _stg_weather(src))
+    # The day rows are read several times, so trips are aggregated into them once.
+    mart = _wh(spark, source_dir, "daily_demand_forecast").cut_lineage(_mart(src))
+    last_month = src.landed_trips().agg(F.max("file_month")).first()[0]
+    return models.daily_demand_forecast(mart, _stg_weather(src), last_month=last_month)
+
+
+def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train and store a model of trip length; return its estimates for the latest month's trips."""
+    src = _src(spark, source_dir)
+    trips = models.trip_starts(kept_trips(positive_trips(src.landed_trips())), _stg_weather(src))
+    return pipeline.train_duration_model(_wh(spark, source_dir, "trip_duration_model"), trips)
 
 
 def weather_day_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -403,7 +427,9 @@ def approx_distinct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.approx_distinct_trips(_src(spark, source_dir).landed_trips())
 
 
-def sample_staged_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A reproducible 1% Bernoulli sample of staged trips."""
-    return stats.sample_trips(_stg_trips(_src(spark, source_dir)), SAMPLE_FRACTION, SAMPLE_SEED)
-
+def sample_staged_trips(
+    spark: SparkSession, source_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """A repeatable random sample of staged trips."""
+    landed = _src(spark, source_dir).landed_trips(row_keys=True)
+    return pipeline.stg_from_landed(stats.sample_rows(landed, fraction, seed))

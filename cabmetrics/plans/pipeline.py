@@ -17,14 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmetrics.operators.joins import broadcast_if_bounded
-from cabmetrics.operators.marts import build_mart, one_sorted_partition, sort_by_date
+from cabmetrics.operators.insights import (
+    card_share_trend,
+    cohort_box_stats,
+    daypart_averages,
+    headline_kpis,
+    precipitation_vs_demand,
+    revenue_trend,
+    weather_cohorts,
+    weather_demand_uplift,
+)
+from cabmetrics.operators.marts import TRIP_FIGURES, build_mart, join_daily_weather, one_sorted_partition, sort_by_date
+from cabmetrics.operators.models import estimate_duration, fit_duration_model
 from cabmetrics.operators.quality import (
     check_not_null,
     not_null_failures,
     trip_profile,
     weather_profile,
 )
-from cabmetrics.operators.staging import publish_staging_views, stage_trips
+from cabmetrics.operators.staging import publish_staging_views, stage_trips, stage_weather
 from cabmetrics.plans.source_folder import SourceFolder
 from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schemas import (
@@ -36,13 +47,18 @@ from cabmetrics.schemas import (
 )
 from cabmetrics.sources.ingest_log import COMMITTED, STARTED, committed_months
 from cabmetrics.sources.trips import raw_trips
-from cabmetrics.sources.weather import rejected_payloads, weather_rows
+from cabmetrics.sources.weather import current_responses, first_responses, rejected_payloads, rows_of_responses, weather_rows
 
 log = logging.getLogger(__name__)
 
 RAW_TRIPS_TABLE = "raw.taxi_trips"
 RAW_WEATHER_TABLE = "raw.weather"
 MART_TABLE = "mart_daily_metrics"
+DURATION_MODEL_FOLDER = "models/trip_duration"
+DURATION_ERROR_TABLE = "quality.trip_duration_error"
+#: What the stored mart was built from: the state of the source files, and the weather responses.
+MART_SOURCES_TABLE = "quality.mart_sources"
+MART_RESPONSES_TABLE = "quality.mart_weather_responses"
 LANDING_LOG_TABLE = "raw.landing_log"
 TRIP_QUARANTINE_TABLE = "quarantine.rejected_trips"
 PAYLOAD_QUARANTINE_TABLE = "quarantine.weather_payloads"
@@ -208,18 +224,125 @@ def run_not_null_check(wh: Warehouse, df: DataFrame, table: str, column: str) ->
 # ---------------------------------------------------------------- mart
 
 
-def store_mart(wh: Warehouse, mart: DataFrame, src: SourceFolder, months: Sequence[str] | None = None) -> DataFrame:
+def store_mart(
+    wh: Warehouse,
+    mart: DataFrame,
+    src: SourceFolder,
+    months: Sequence[str] | None = None,
+    state: str | None = None,
+    responses: DataFrame | None = None,
+) -> DataFrame:
     """Replace the stored mart table, rows in pickup_date order; return it sorted.
 
     The trip months it was built from (None: all in ``src``) are logged, so a
-    later merge knows what it holds.
+    later merge knows what it holds. ``state`` is that of the source files if
+    the mart covers all of them, ``responses`` the weather responses it holds
+    (None: as before).
     """
     wh.replace_table(one_sorted_partition(mart), MART_TABLE)
+    wh.replace_table(wh.spark.createDataFrame([(state,)], "state string"), MART_SOURCES_TABLE, count_rows=False)
+    if responses is not None:
+        wh.replace_table(responses, MART_RESPONSES_TABLE, count_rows=False)
     built_from = _months(src.landed_trips()) if months is None else months
     record_landings(wh, landing_log(wh, src.ingest_log()), MART_MONTHS, built_from, COMMITTED, wh.path(MART_TABLE))
     return sort_by_date(wh.spark.table(MART_TABLE))
 
 
+def build_whole_mart(wh: Warehouse, src: SourceFolder) -> DataFrame:
+    """Build the mart from all source files and store it."""
+    state = src.state()
+    payloads = src.weather_payloads()
+    mart = build_mart(stg_from_landed(src.landed_trips()), stage_weather(weather_rows(payloads)))
+    return store_mart(wh, mart, src, state=state, responses=current_responses(payloads))
+
+
+def current_mart(wh: Warehouse, src: SourceFolder) -> DataFrame:
+    """The stored mart if it was built from exactly the present source files, else a new one."""
+    if wh.exists(MART_TABLE) and wh.exists(MART_SOURCES_TABLE) and wh.table(MART_SOURCES_TABLE).first().state == src.state():
+        log.info("%s is current", MART_TABLE)
+        return wh.table(MART_TABLE)
+    return build_whole_mart(wh, src)
+
+
+def publish_dashboard(wh: Warehouse, src: SourceFolder) -> DataFrame:
+    """Store the chart series and return the single figures, all from the current mart."""
+    mart = current_mart(wh, src)
+    series = {
+        "precipitation_vs_demand": precipitation_vs_demand(mart),
+        "cohort_box_stats": cohort_box_stats(weather_cohorts(mart)),
+        "revenue_trend": revenue_trend(mart),
+        "card_share_trend": card_share_trend(mart),
+    }
+    for name, rows in series.items():
+        wh.replace_table(rows, name)
+
+    def figures(panel: str, one_row: DataFrame) -> DataFrame:
+        values = one_row.select(*[F.col(c).cast("double").alias(c) for c in one_row.columns])
+        return values.unpivot([], values.columns, "metric", "value").select(F.lit(panel).alias("panel"), "metric", "value")
+
+    dayparts = daypart_averages(mart).select(F.lit("time_of_day"), "period", "avg_trips")
+    return figures("headline", headline_kpis(mart)).union(figures("weather", weather_demand_uplift(mart))).union(dayparts)
+
+
+def restate_mart_weather(wh: Warehouse, src: SourceFolder) -> DataFrame:
+    """Bring the stored mart's weather up to date; return its rows of the dates that changed.
+
+    Weather from the responses that the mart holds is compared with that of
+    the current ones. Dates that differ get their weather joined anew to their
+    stored trip figures; trips aren't read. Without a stored mart, one is built
+    first with each month's first response. A second run changes nothing.
+    """
+    payloads = src.weather_payloads()
+    current = current_responses(payloads)
+    if not wh.exists(MART_TABLE):
+        first = first_responses(payloads)
+        weather = stage_weather(rows_of_responses(payloads, first))
+        store_mart(wh, build_mart(stg_from_landed(src.landed_trips()), weather), src, responses=first)
+    # A mart that doesn't say which responses it holds gets all its weather anew.
+    held = wh.table(MART_RESPONSES_TABLE) if wh.exists(MART_RESPONSES_TABLE) else current.limit(0)
+    old, new = (stage_weather(rows_of_responses(payloads, chosen)) for chosen in (held, current))
+    rows = old.withColumn("_copies", F.lit(-1)).unionByName(new.withColumn("_copies", F.lit(1)))
+    differing = rows.groupBy(*old.columns).agg(F.sum("_copies").alias("_copies")).where("_copies <> 0")
+    dates = wh.cut_lineage(differing.select(F.col("weather_date").alias("pickup_date")).distinct())
+
+    stored = wh.table(MART_TABLE)
+    figures = stored.join(dates, "pickup_date", "left_semi").select(*TRIP_FIGURES).dropDuplicates(["pickup_date"])
+    corrected = wh.cut_lineage(join_daily_weather(figures, new))
+    if corrected.isEmpty():
+        log.info("the weather of %s is current", MART_TABLE)
+    else:
+        kept = stored.join(dates, "pickup_date", "left_anti")
+        store_mart(wh, wh.cut_lineage(kept.unionByName(corrected)), src, months=(), responses=current)
+    return sort_by_date(corrected)
+
+
+def train_duration_model(wh: Warehouse, trips: DataFrame) -> DataFrame:
+    """Learn trip length from all months but the latest, store the model, and estimate the latest month's trips.
+
+    The mean absolute error is stored beside that of always answering the
+    median length of the trips learned from. With a single month there is
+    nothing to learn from, and no row. The stored model is a Spark ML
+    ``PipelineModel`` that takes the columns of ``operators.models.trip_starts``.
+    """
+    latest = trips.agg(F.max("file_month")).first()[0]
+    train, test = trips.where(F.col("file_month") < latest), trips.where(F.col("file_month") == latest)
+    median = train.agg(F.percentile_approx("trip_duration_minutes", 0.5)).first()[0]
+    if median is None:
+        return test.limit(0).select("pickup_at", "trip_distance_miles", "trip_duration_minutes", F.lit(0.0).alias("estimated_minutes"))
+    model = fit_duration_model(train)
+    model.write().overwrite().save(wh.path(DURATION_MODEL_FOLDER))
+    estimates = estimate_duration(model, test)
+    errors = estimates.agg(
+        F.count(F.lit(1)).alias("test_trips"),
+        F.avg(F.abs(F.col("estimated_minutes") - F.col("trip_duration_minutes"))).alias("model_error"),
+        F.avg(F.abs(median - F.col("trip_duration_minutes"))).alias("median_error"),
+    )
+    report = wh.spark.createDataFrame([errors.first()], errors.schema)
+    wh.replace_table(report, DURATION_ERROR_TABLE, count_rows=False)
+    log.info("trip length model: %s", report.first().asDict())
+    return estimates
+
+
 def export_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
     """Copy the whole mart to exactly one Parquet file, replacing the previous export.
 
@@ -245,13 +368,15 @@ def refresh_all(wh: Warehouse, src: SourceFolder) -> DataFrame:
     a rerun, or a run restarted after a stop at any step, ends in the same
     state and returns the same exported rows.
     """
+    state = src.state()
     land_trip_months(wh, src)
     land_weather_months(wh, src.weather_payloads())
     raw_t = load_raw_trips(wh, src.landed_trips())
     raw_w = load_raw_weather(wh, read_landed_weather(wh))
     report_profiles(wh, raw_t, raw_w)
     publish_staging_views(wh.spark, RAW_TRIPS_TABLE, RAW_WEATHER_TABLE)
-    mart = store_mart(wh, build_mart(wh.spark.table("stg_taxi_trips"), wh.spark.table("stg_weather")), src)
+    built = build_mart(wh.spark.table("stg_taxi_trips"), wh.spark.table("stg_weather"))
+    mart = store_mart(wh, built, src, state=state, responses=current_responses(src.weather_payloads()))
     run_not_null_check(wh, raw_t, RAW_TRIPS_TABLE, "fare_amount")
     return export_mart(wh, mart)
 
@@ -288,7 +413,7 @@ def merge_mart_new_months(wh: Warehouse, src: SourceFolder, stg_weather: DataFra
             base = build_mart(stg_from_landed(src.landed_trips(old)), stg_weather)
         else:
             base = wh.spark.createDataFrame([], MART_DAILY_METRICS)
-        store_mart(wh, base, src, old)
+        store_mart(wh, base, src, old, responses=current_responses(src.weather_payloads()))
     stored = wh.table(MART_TABLE)
     if new:
         affected = stg_from_landed(src.landed_trips(new)).select("pickup_date").distinct()

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabmetrics.schemas import INGEST_LOG, LANDED_FILES, LANDED_TRIPS, LEGACY_TRIP_FILE, WEATHER_PAYLOADS
 from cabmetrics.sources.trips import conform, read_trip_files
@@ -31,9 +32,19 @@ class SourceFolder:
     spark: SparkSession
     path: str
 
-    def landed_trips(self, months: Sequence[str] | None = None) -> DataFrame:
+    def landed_trips(self, months: Sequence[str] | None = None, row_keys: bool = False) -> DataFrame:
         """All delivered trip rows with their file month, in one layout."""
-        return read_trip_files(self.spark, self.path, TRIP_FILE_GROUPS, months)
+        return read_trip_files(self.spark, self.path, TRIP_FILE_GROUPS, months, row_keys)
+
+    def state(self) -> str:
+        """A text that changes when a trip or weather file is added, removed or replaced.
+
+        Only names, sizes and change times are read, and Spark sums them up.
+        """
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "{taxi_trips,weather_payloads}*parquet")
+        file_hash = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        found = files.load(self.path).agg(F.count(F.lit(1)).alias("files"), F.sum(file_hash).alias("hashes")).first()
+        return f"{found.files} files, {found.hashes}"
 
     def weather_payloads(self) -> DataFrame:
         payloads = self.spark.read.schema(WEATHER_PAYLOADS).option("pathGlobFilter", WEATHER_PAYLOADS_FILE)

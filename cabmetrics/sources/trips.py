@@ -14,11 +14,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cabmetrics.functions.trips import POSITIVE_FILTER
 from cabmetrics.schemas import LANDED_TRIPS, RAW_TRIP_COLUMNS
 
+ROW_KEY = StructField("row_key", LongType())
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns by name, casting each; absent columns become NULL."""
@@ -40,6 +42,7 @@ def read_trip_files(
     folder: str,
     file_groups: Sequence[tuple[str, StructType | None]],
     months: Sequence[str] | None = None,
+    row_keys: bool = False,
 ) -> DataFrame:
     """Read groups of trip files in ``folder`` into one DataFrame in the ``LANDED_TRIPS`` layout.
 
@@ -48,8 +51,10 @@ def read_trip_files(
     schema spares reading every footer to infer one. ``months`` keeps only
     those file months; the predicate is pushed into each scan (and prunes
     ``file_month=`` directories when files are stored that way). A group with
-    no files is skipped; with no trip file at all the read fails.
+    no files is skipped; with no trip file at all the read fails. ``row_keys``
+    adds ``row_key``, a hash of each row's file name and place in the file.
     """
+    layout = StructType([*LANDED_TRIPS.fields, ROW_KEY]) if row_keys else LANDED_TRIPS
     frames = []
     for pattern, schema in file_groups:
         reader = spark.read.option("pathGlobFilter", pattern)
@@ -60,7 +65,9 @@ def read_trip_files(
             continue
         if months is not None:
             df = df.where(F.col("file_month").isin(list(months)))
-        frames.append(conform(df, LANDED_TRIPS))
+        if row_keys:
+            df = df.withColumn(ROW_KEY.name, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        frames.append(conform(df, layout))
     if not frames:
         raise FileNotFoundError(f"no trip files in {folder} matching {[p for p, _ in file_groups]}")
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -80,6 +80,22 @@ def mark_current(validated: DataFrame) -> DataFrame:
     )
 
 
+def current_responses(payloads: DataFrame) -> DataFrame:
+    """``payload_id`` of the response in use for each month."""
+    return mark_current(validate_payloads(payloads)).where("is_current").select("payload_id")
+
+
+def first_responses(payloads: DataFrame) -> DataFrame:
+    """``payload_id`` of the first valid response of each month; ties go to the smaller id."""
+    valid = validate_payloads(payloads).where("is_valid").groupBy("start_month")
+    return valid.agg(F.min(F.struct("requested_at", "payload_id")).alias("first")).select("first.payload_id")
+
+
+def rows_of_responses(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Landed weather rows of the responses whose ``payload_id`` is in ``chosen``."""
+    return decode_days(validate_payloads(payloads).join(chosen, "payload_id", "left_semi"))
+
+
 def payload_validation(payloads: DataFrame) -> DataFrame:
     """One row per stored response: month, validity, reason, day count, whether current."""
     return mark_current(validate_payloads(payloads)).select(

@@ -13,6 +13,7 @@ from cabmetrics.operators import insights, models, stats
 from cabmetrics.plans import jobs
 from cabmetrics.plans.source_folder import SourceFolder
 from cabmetrics.schemas import LANDED_TRIPS, MART_DAILY_METRICS, STG_WEATHER
+from compare import multiset
 
 D = dt.date
 
@@ -68,16 +69,18 @@ def test_fingerprint_tells_null_positions_apart(spark):
 def test_sample_is_reproducible_subset_of_expected_size(spark, sf001):
     stg = jobs._stg_trips(SourceFolder(spark, sf001))
     n = stg.count()
-    first = stats.sample_trips(stg, 0.05, 7).collect()
-    second = stats.sample_trips(stg, 0.05, 7).collect()
-    assert sorted(first) == sorted(second)
+    first = jobs.sample_staged_trips(spark, sf001, 0.05, 7).collect()
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        second = jobs.sample_staged_trips(spark, sf001, 0.05, 7).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    assert multiset(first) == multiset(second)
+    assert multiset(first) != multiset(jobs.sample_staged_trips(spark, sf001, 0.05, 8).collect())
     bound = 4 * np.sqrt(n * 0.05 * 0.95)
     assert abs(len(first) - n * 0.05) <= bound
-    all_rows = {}
-    for row in stg.collect():
-        all_rows[row] = all_rows.get(row, 0) + 1
-    for row in first:
-        assert all_rows.get(row, 0) > 0
+    assert not multiset(first) - multiset(stg.collect())
 
 
 def _mart(spark, rows):
@@ -122,27 +125,46 @@ def test_regression_is_null_when_columns_are_dependent(spark):
 
 def test_forecast_recovers_a_known_model_on_held_out_days(spark):
     rng = np.random.default_rng(3)
-    weekday_effect = [80, 0, 5, 10, 15, 30, 60]
-
-    def truth(day, p, t):
-        return 1000 + weekday_effect[(day.isoweekday() % 7)] - 20 * p + 10 * t
-
-    rows, weather = [], []
+    weekday_effect = [0.08, 0, 0.005, 0.01, 0.015, 0.03, 0.06]
+    trips, rows, weather = [1e9], [], []
     start = D(2023, 1, 1)
-    for i in range(77):
+    for i in range(1, 78):
         day = start + dt.timedelta(days=i)
         p, t = float(rng.integers(0, 30)), float(rng.integers(-5, 25))
         weather.append((day, None, None, t, p, None, None, None))
-        if i < 70:
-            rows.append({"pickup_date": day, "total_trips": int(truth(day, p, t)), "precipitation_mm": p,
-                         "temp_avg_c": t})
+        # Demand follows the median of the 28 days before, as far as they are known.
+        level = np.median(trips[:71][max(0, i - 28) : i])
+        trips.append(round(level * (1 + weekday_effect[day.isoweekday() % 7] - 0.01 * p + 0.01 * t)))
+        if i < 71:
+            rows.append({"pickup_date": day, "total_trips": trips[-1], "precipitation_mm": p, "temp_avg_c": t})
+    rows.append({"pickup_date": start, "total_trips": int(trips[0])})
     got = models.daily_demand_forecast(_mart(spark, rows), spark.createDataFrame(weather, STG_WEATHER)).collect()
     assert len(got) == 7
-    by_day = {start + dt.timedelta(days=i): w for i, w in enumerate(weather)}
     for r in got:
-        w = by_day[r.forecast_date]
         assert r.weather_known
-        assert r.predicted_trips == pytest.approx(truth(r.forecast_date, w[4], w[3]), abs=1e-6)
+        assert r.predicted_trips == pytest.approx(trips[(r.forecast_date - start).days], rel=1e-6)
+
+
+def test_forecast_beats_recent_same_weekdays_on_held_out_weeks(spark, sf001):
+    mart = jobs._mart(SourceFolder(spark, sf001)).where("pickup_date < '2023-07-01'").checkpoint()
+    weather = jobs.stg_weather(spark, sf001)
+    trips = {r.pickup_date: r.total_trips for r in mart.collect()}
+    errors, plain = [], []
+    for weeks in range(1, 13):
+        first = D(2023, 7, 1) - dt.timedelta(weeks=weeks)
+        for r in models.daily_demand_forecast(mart.where(F.col("pickup_date") < first), weather).collect():
+            before = [trips[r.forecast_date - dt.timedelta(weeks=w)] for w in range(1, 5) if r.forecast_date - dt.timedelta(weeks=w) in trips]
+            errors.append(abs(r.predicted_trips - trips[r.forecast_date]))
+            plain.append(abs(np.mean(before) - trips[r.forecast_date]))
+    print("forecast error", np.mean(errors), "same weekdays", np.mean(plain))
+    assert len(errors) == 84 and np.mean(errors) < 0.8 * np.mean(plain)
+
+
+def test_forecast_from_five_days_covers_the_other_weekdays(spark):
+    rows = [{"pickup_date": D(2023, 1, 2 + i), "total_trips": 100 + i, "precipitation_mm": 0.1 * i, "temp_avg_c": 5.0} for i in range(5)]
+    got = models.daily_demand_forecast(_mart(spark, rows), spark.createDataFrame([], STG_WEATHER)).collect()
+    assert [r.forecast_date for r in got] == [D(2023, 1, 7 + i) for i in range(7)]
+    assert all(80 < r.predicted_trips < 130 for r in got)
 
 
 def test_clusters_separate_distinct_weather_types(spark):
