@@ -13,7 +13,7 @@ SOURCE_TABLES = ("taxi_trips", "taxi_trips_legacy", "weather_payloads", "ingest_
 
 def duckdb_rows(source_dir: str, sql: str):
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in (table for table in SOURCE_TABLES if table in sql):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
