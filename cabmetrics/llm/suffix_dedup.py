@@ -24,7 +24,9 @@ from cabmetrics.llm.suffix_index import MOST_BYTES, SuffixIndex, anchored_runs
 INDEX_BATCH = 1000
 #: Suffix indexes per shuffle partition.
 INDEX_PARTS = 4
-
+#: Runs with one anchor that may meet in one index, some 12 kB each. Where more share an
+#: anchor, as around a passage that very many texts hold, their strings spread by content.
+RUNS_AT_ANCHOR = 4096
 
 
 def _chunks(texts: list[bytes], width: int) -> Iterator[list[tuple[int, int, bytes]]]:
@@ -103,22 +105,34 @@ def _runs(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _edge_spans(edges: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Spans of repeated strings inside runs that don't repeat as a whole."""
+    """Spans of repeated strings inside runs that don't repeat as a whole.
+
+    Equal strings have equal anchors, so runs meet by anchor. Runs whose anchor
+    is ``crowded`` are cut into their strings, which meet by their own hash; no
+    index then holds more than a share of them.
+    """
     id_type = texts.dtypes[0][1]
-    wanted = edges.groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("runs"))
+    wanted = edges.groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "start", "end", "crowded")).alias("runs"))
     of_text = _with_text(texts, wanted, "runs", "inner")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(BYTE_VALUES)
         for batch in batches:
             for i in range(batch.num_rows):
-                text, runs = (batch.column(2)[i].as_py() or "").encode(), batch.column(3)[i].as_py()
-                rows = pa.array([i] * len(runs))
+                text = (batch.column(2)[i].as_py() or "").encode()
+                parts: list[tuple[int, int, bytes]] = []
+                for run in batch.column(3)[i].as_py():
+                    start, data = run["start"], text[run["start"] : run["end"]]
+                    if run["crowded"]:
+                        hashes = hasher.windows(hasher.prefix_sums(np.frombuffer(data, np.uint8)), width).view(np.int64)
+                        parts += [(start + at, meeting, data[at : at + width]) for at, meeting in enumerate(hashes.tolist())]
+                    else:
+                        parts.append((start, run["anchor"], data))
+                rows = pa.array([i] * len(parts))
+                starts, meetings, strings = zip(*parts, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(rows), batch.column(1).take(rows), pa.array([r["start"] for r in runs]), pa.array([r["anchor"] for r in runs]),
-                        pa.array([text[r["start"] : r["end"]] for r in runs], pa.binary()),
-                    ],
-                    ["id", "version", "start", "anchor", "bytes"],
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(starts), pa.array(meetings), pa.array(strings, pa.binary())],
+                    ["id", "version", "start", "meeting", "bytes"],
                 )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +157,10 @@ def _edge_spans(edges: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             for batch in pa.table([table.column("id"), table.column("version"), pa.array(base + start), pa.array(base + end)], ["id", "version", "start", "end"]).to_batches():
                 yield batch
 
-    cut_runs = of_text.mapInArrow(cut, f"id {id_type}, version bigint, start bigint, anchor bigint, bytes binary")
+    cut_runs = of_text.mapInArrow(cut, f"id {id_type}, version bigint, start bigint, meeting bigint, bytes binary")
     # Each string of a run takes up its full width in an index, so these tasks get less input than others.
     parts = INDEX_PARTS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_runs.repartition(parts, "anchor").mapInArrow(search, f"id {id_type}, version bigint, start bigint, end bigint")
+    return cut_runs.repartition(parts, "meeting").mapInArrow(search, f"id {id_type}, version bigint, start bigint, end bigint")
 
 
 def _with_text(texts: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
@@ -172,12 +186,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     group = Window.partitionBy("anchor")
     order = group.orderBy("content")
-    beside = {"before": F.lag("content").over(order), "after": F.lead("content").over(order), "least": F.min("content").over(group), "greatest": F.max("content").over(group)}
+    beside = {"before": F.lag("content").over(order), "after": F.lead("content").over(order), "least": F.min("content").over(group), "greatest": F.max("content").over(group), "at_anchor": F.count(F.lit(1)).over(group)}
     met = runs.where("anchor is not null").withColumns(beside)
     again = F.coalesce(F.col("content") == F.col("before"), F.lit(False)) | F.coalesce(F.col("content") == F.col("after"), F.lit(False))
     met = met.withColumn("again", again).where("again or least <> greatest")
     # Of equal runs one goes to the index, as a partner for the runs that hold part of it.
-    met = stored(met.withColumn("edge", (F.col("least") != F.col("greatest")) & ~F.coalesce(F.col("content") == F.col("before"), F.lit(False))).select("id", "version", "start", "end", "anchor", "repeated", "again", "edge"))
+    met = met.withColumn("edge", (F.col("least") != F.col("greatest")) & ~F.coalesce(F.col("content") == F.col("before"), F.lit(False)))
+    met = stored(met.select("id", "version", "start", "end", "anchor", "repeated", "again", "edge", (F.col("at_anchor") > RUNS_AT_ANCHOR).alias("crowded")))
 
     columns = ["id", "version", "start", "end"]
     spans = runs.where("anchor is null").select(*columns).union(met.where("again and not repeated").select(*columns))

@@ -104,6 +104,14 @@ def test_repeated_passages_equal_brute_force(as_documents, odd_texts):
     assert got == set(brute_removal([(t or "").encode() for t in texts], 200))
 
 
+def test_passage_in_very_many_texts_equals_brute_force(as_documents, monkeypatch):
+    monkeypatch.setattr("cabmetrics.llm.suffix_dedup.RUNS_AT_ANCHOR", 5)
+    shared = prose(40, 70)
+    texts = [f"{prose(50 + i, 20)}{'xyz'[i % 3 :]}{shared}{'uvw'[: i % 4]}{prose(90 + i, 20)}" for i in range(30)]
+    found = remove_repeated_passages(as_documents(texts)).collect()
+    assert {(r.doc_id, r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in found} == set(brute_removal([t.encode() for t in texts], 200))
+
+
 def test_text_longer_than_one_array(as_documents):
     shared = prose(31, 60)
     texts = [prose(30, 200_000) + shared, shared]
