@@ -121,22 +121,56 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sign, f"id {docs.dtypes[0][1]}, n bigint, key binary, bits binary, rarest array<bigint>")
 
 
-def in_units(members: DataFrame, group: str, id_type: str, link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+def in_units(members: DataFrame, sizes: DataFrame, group: str, with_sets: Callable[[DataFrame], DataFrame], link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Apply ``link`` to the rows of every group and return what it connects as ``a`` and ``b``.
 
-    ``members`` has ``id``, ``group_size`` and the column ``group``. Groups of
-    more than ``BLOCK`` rows are cut into blocks by a hash of the id, and every
-    two blocks make a unit, so no task holds a large group. ``link`` gets a
-    unit's rows and returns, for each, the first row it is connected to.
+    ``members`` has ``id``, ``group_size`` and the column ``group``;
+    ``with_sets`` adds what ``link`` needs to such rows. ``sizes`` is a stored
+    table with every group's ``group_size``. ``link`` gets the rows of one unit
+    and returns, for each, the first row it is connected to.
+
+    A group of up to ``BLOCK`` rows is one unit. A larger one is cut into
+    blocks by a hash of the id, and each block is a unit together with the
+    first. That connects nearly all of a group of copies at the cost of its
+    size. Rows that are then still apart from the group's largest part meet
+    the whole group, block by block, so no link is lost.
     """
     blocks = F.ceil(F.col("group_size") / BLOCK)
-    placed = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    # A single block meets itself; of several, each meets all others.
-    partner = F.explode(F.when(blocks == 1, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    units = placed.withColumn("with", partner).where((F.col("group_size") <= BLOCK) | (F.col("with") != F.col("block")))
-    units = units.withColumn("unit", F.xxhash64(group, F.least("block", "with"), F.greatest("block", "with"))).drop("block", "with", "group_size")
-    columns = [c for c in units.columns if c != group]
-    spread = units.select(*columns).repartition("unit").sortWithinPartitions("unit")
+    block = F.pmod(F.xxhash64("id"), blocks)
+    one = F.lit(1).cast("long")
+    with_first = F.when((blocks > 1) & (block == 0), F.sequence(one, F.greatest(blocks - 1, one))).otherwise(F.array(block))
+    links = _connect(with_sets(members).withColumn("unit", F.explode(with_first)), group, link)
+    if sizes.where(F.col("group_size") > BLOCK).isEmpty():
+        return links
+
+    links = stored(links)
+    parts = connected_components(links).select(F.col("node").alias("part_of"), F.col("component").alias("part"))
+    large = members.where(F.col("group_size") > BLOCK).join(parts.hint("merge"), F.col("id") == F.col("part_of"), "left")
+    large = stored(large.select("id", group, "group_size", F.coalesce("part", "id").alias("part")))
+    part_sizes = large.groupBy(group, "part").agg(F.count(F.lit(1)).alias("rows"))
+    largest = part_sizes.groupBy(F.col(group).alias("of")).agg(F.max(F.struct("rows", "part")).alias("largest"), F.sum("rows").alias("all"))
+    largest = stored(largest.select("of", F.col("largest.part").alias("main"), (F.col("all") - F.col("largest.rows")).alias("apart")).where("apart > 0"))
+    if largest.isEmpty():
+        return links
+
+    # A unit is a block of the whole group and a block of the rows apart; those rows take both roles.
+    apart_blocks = F.ceil(F.col("apart") / BLOCK)
+    apart_block = F.pmod(F.xxhash64("id"), apart_blocks)
+    nought = F.lit(0).cast("long")
+    as_all = F.transform(F.sequence(nought, apart_blocks - 1), lambda i: F.struct(block.alias("whole"), i.alias("apart")))
+    as_apart = F.transform(F.sequence(nought, blocks - 1), lambda i: F.struct(i.alias("whole"), apart_block.alias("apart")))
+    rest = large.join(largest, F.col(group) == F.col("of"))
+    rest = rest.select("id", group, "group_size", F.when(F.col("part") == F.col("main"), as_all).otherwise(F.array_union(as_all, as_apart)).alias("units"))
+    rest = stored(rest).withColumnsRenamed({"id": "rest_id", group: "rest_of"}).select("rest_id", "rest_of", "units")
+    met = with_sets(large.join(largest.select("of"), F.col(group) == F.col("of"), "left_semi").select("id", group, "group_size"))
+    met = met.join(rest.hint("merge"), (F.col("id") == F.col("rest_id")) & (F.col(group) == F.col("rest_of"))).drop("rest_id", "rest_of")
+    return links.union(_connect(met.withColumn("unit", F.explode("units")).drop("units"), group, link))
+
+
+def _connect(units: DataFrame, group: str, link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Apply ``link`` to the rows that share ``group`` and ``unit``."""
+    id_type = dict(units.dtypes)["id"]
+    spread = units.withColumn("unit", F.xxhash64(group, "unit")).drop(group, "group_size").repartition("unit").sortWithinPartitions("unit")
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in runs_of_equal(batches, "unit"):
@@ -171,7 +205,6 @@ def runs_of_equal(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
 
 def candidate_links(signed: DataFrame, percent: int) -> DataFrame:
     """Connect documents that share a rare shingle and whose bitmaps let them be similar."""
-    id_type = dict(signed.dtypes)["id"]
     same = Window.partitionBy("shingle").orderBy("id")
     meetings = signed.select("id", F.explode("rarest").alias("shingle"))
     # Most shingles occur once. Looking at the neighbouring row tells without gathering a group.
@@ -182,28 +215,32 @@ def candidate_links(signed: DataFrame, percent: int) -> DataFrame:
     groups = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("group_size"), F.sum(member).alias("members"))
     groups = stored(groups.groupBy("group_size", "members").agg(F.min("shingle").alias("chosen")).drop("members"))
     members = shared.join(groups, F.col("shingle") == F.col("chosen")).drop("chosen")
-    members = members.join(signed.select(F.col("id").alias("signed_id"), "n", "bits").hint("merge"), F.col("id") == F.col("signed_id")).drop("signed_id")
+    signed = signed.select(F.col("id").alias("signed_id"), "n", "bits").hint("merge")
+
+    def with_bitmaps(rows: DataFrame) -> DataFrame:
+        return rows.join(signed, F.col("id") == F.col("signed_id")).drop("signed_id")
 
     def link(unit: pa.Table) -> np.ndarray:
         return linked_groups([np.frombuffer(b, np.uint64) for b in unit.column("bits").to_pylist()], unit.column("n").to_numpy(), percent)
 
-    return in_units(members, "shingle", id_type, link)
+    return in_units(members, groups, "shingle", with_bitmaps, link)
 
 
 def verified_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Test documents of one cluster on their whole sets and connect those that are linked."""
     id_type = docs.dtypes[0][1]
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).withColumnRenamed("component", "of")
-    clusters = stored(clusters.join(stored(sizes), F.col("component") == F.col("of")).drop("of"))
-    # The clusters grow with the corpus, so they are never broadcast.
-    texts = docs.toDF("id", "text").join(clusters.hint("merge"), F.col("id") == F.col("node"))
+    clusters = stored(clusters.join(stored(sizes), F.col("component") == F.col("of")).select(F.col("node").alias("id"), "component", "group_size"))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = pa.array([t.tobytes() for t in _sets(batch, words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), tokens, batch.column(2), batch.column(3)], ["id", "tokens", "component", "group_size"])
 
-    sets = texts.select("id", "text", "component", "group_size").mapInArrow(tokenise, f"id {id_type}, tokens binary, component {id_type}, group_size bigint")
+    def with_tokens(rows: DataFrame) -> DataFrame:
+        # The clusters grow with the corpus, so they are never broadcast.
+        texts = docs.toDF("text_id", "text").join(rows.hint("merge"), F.col("text_id") == F.col("id")).select("id", "text", "component", "group_size")
+        return texts.mapInArrow(tokenise, f"id {id_type}, tokens binary, component {id_type}, group_size bigint")
 
     def link(unit: pa.Table) -> np.ndarray:
         sets = [np.frombuffer(t, np.uint64) for t in unit.column("tokens").to_pylist()]
@@ -214,7 +251,7 @@ def verified_links(docs: DataFrame, clusters: DataFrame, words: int, percent: in
 
         return linked_groups([bitmap(s) for s in sets], np.array([len(s) for s in sets]), percent, linked)
 
-    return in_units(sets, "component", id_type, link)
+    return in_units(clusters, clusters, "component", with_tokens, link)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:

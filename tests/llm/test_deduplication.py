@@ -57,6 +57,11 @@ def test_groups_larger_than_a_block_stay_whole(as_documents, monkeypatch):
     monkeypatch.setattr("cabmetrics.llm.jaccard_join.BLOCK", 8)
     base = prose(5, 100).split()
     texts = [" ".join([*base[:i], f"w{i}", *base[i + 1 :]]) for i in range(60)]
+    # Copies that drift away: the far ones are linked with their neighbours only.
+    drifting = prose(6, 100).split()
+    for step in range(40):
+        drifting[(11 * step) % 100] = f"d{step}"
+        texts.append(" ".join(drifting))
     assert {tuple(r) for r in similar_documents(as_documents(texts)).collect()} == brute_components(texts)
 
 
