@@ -416,7 +416,8 @@ def merge_mart_new_months(wh: Warehouse, src: SourceFolder, stg_weather: DataFra
         store_mart(wh, base, src, old, responses=current_responses(src.weather_payloads()))
     stored = wh.table(MART_TABLE)
     if new:
-        affected = stg_from_landed(src.landed_trips(new)).select("pickup_date").distinct()
+        # One row per date, used three times below; the new months are scanned for it once.
+        affected = wh.cut_lineage(stg_from_landed(src.landed_trips(new)).select("pickup_date").distinct())
         bounds = affected.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi")).first()
         all_trips = src.landed_trips()
         if bounds.lo is not None:
