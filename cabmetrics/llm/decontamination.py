@@ -3,8 +3,9 @@
 Numbers, names and units become typed placeholders, so a question asked again
 with other values keeps its template. Windows of template words are
 hash-joined with those of the benchmark. Where windows match, the values in
-their slots are compared: a copy with new values puts the same new value
-wherever the benchmark repeats an old one.
+their slots are compared: a copy with new values mostly puts the same new
+value wherever the benchmark repeats an old one. This only decides where few
+other words are the same.
 """
 
 from __future__ import annotations
@@ -66,9 +67,12 @@ def benchmark_leaks(
     """Find documents that hold a benchmark item, also with other numbers, names or units.
 
     A document leaks an item if at least ``least_share`` of the item's windows
-    stand in it at one offset, with consistent slots. Returns one row per such
-    pair: ``id_col``, ``item_col``, ``start`` (word in the document at which the
-    item would start), ``share``, ``slots`` and ``changed_slots``.
+    stand in it at one offset. Where less than ``least_share`` of the item's
+    words are unchanged there, windows don't count if they hold a value that is
+    repeated in the item and has become several values in the document. Returns
+    one row per such pair: ``id_col``, ``item_col``, ``start`` (word in the
+    document at which the item would start), ``share``, ``slots`` and
+    ``changed_slots``.
 
     Null and empty texts hold nothing. An item of fewer than ``words`` words is
     too short to tell a leak from chance and is never found. Repeated rows of
@@ -82,9 +86,10 @@ def benchmark_leaks(
         .select(
             F.col("key").alias("item_key"), F.col("id").alias("item"), F.col("start").alias("item_start"),
             F.slice("template", F.col("start") + 1, words).alias("item_template"), F.slice("raw", F.col("start") + 1, words).alias("item_raw"),
+            F.size("template").alias("item_words"),
         )
     )
-    windows_of = item_windows.groupBy(F.col("item").alias("of")).agg(F.countDistinct("item_start").alias("windows"))
+    windows_of = item_windows.groupBy(F.col("item").alias("of")).agg(F.countDistinct("item_start").alias("windows"), F.max("item_words").alias("item_words"))
     few = item_windows.count() <= BROADCAST_WINDOWS
     found = template_windows(docs, id_col, text_col, words).join(F.broadcast(item_windows) if few else item_windows, F.col("key") == F.col("item_key"))
     found = stored(
@@ -97,11 +102,15 @@ def benchmark_leaks(
     place = ["id", "item", "offset"]
     slots = found.select(*place, "item_start", F.posexplode(F.arrays_zip("item_template", "item_raw", "raw"))).where(F.col("col.item_template").isin(NUMBER, UNIT, NAME))
     slots = slots.groupBy(*place, (F.col("item_start") + F.col("pos")).alias("slot")).agg(F.min(slot_value(F.col("col.item_raw"))).alias("old"), F.min(slot_value(F.col("col.raw"))).alias("new"))
-    values = slots.groupBy(*place, "old").agg(F.countDistinct("new").alias("readings"), F.count(F.lit(1)).alias("slots"), F.sum((F.col("old") != F.col("new")).cast("long")).alias("changed"))
-    consistency = values.groupBy(*place).agg(F.max("readings").alias("readings"), F.sum("slots").alias("slots"), F.sum("changed").alias("changed_slots"))
-
-    places = found.groupBy(*place).agg(F.countDistinct("item_start").alias("hits")).join(consistency, place, "left").where("coalesce(readings, 1) = 1")
-    shares = places.join(windows_of, F.col("item") == F.col("of")).withColumn("share", F.col("hits") / F.col("windows")).where(F.col("share") >= least_share)
+    values = slots.groupBy(*place, "old").agg(F.countDistinct("new").alias("readings"), F.collect_set("slot").alias("at"), F.sum((F.col("old") != F.col("new")).cast("long")).alias("changed"))
+    values = values.groupBy(*place).agg(F.sum(F.size("at")).alias("slots"), F.sum("changed").alias("changed_slots"), F.flatten(F.collect_list(F.when(F.col("readings") > 1, F.col("at")))).alias("conflicts"))
+
+    places = found.groupBy(*place).agg(F.collect_set("item_start").alias("hits")).join(values, place, "left").join(windows_of, F.col("item") == F.col("of"))
+    matched = F.size(F.array_distinct(F.flatten(F.transform("hits", lambda start: F.sequence(start, start + words - 1)))))
+    unchanged = (matched - F.coalesce("changed_slots", F.lit(0))) / F.col("item_words")
+    in_conflict = F.flatten(F.transform(F.coalesce("conflicts", F.array().cast("array<int>")), lambda slot: F.sequence(slot - words + 1, slot)))
+    counted = F.when(unchanged >= least_share, F.size("hits")).otherwise(F.size(F.array_except("hits", in_conflict)))
+    shares = places.withColumn("share", counted / F.col("windows")).where(F.col("share") >= least_share)
     best = shares.groupBy("id", "item").agg(F.max(F.struct("share", (-F.col("offset")).alias("first"), F.coalesce("slots", F.lit(0)).alias("slots"), F.coalesce("changed_slots", F.lit(0)).alias("changed"))).alias("best"))
     return best.select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.first")).alias("start"),

@@ -24,11 +24,22 @@ def test_leaks_with_other_values(spark, as_documents):
         ITEM.replace("120 km", "90 miles", 1),  # km became miles in one place only
     ]
     found = {r.doc_id: r for r in benchmark_leaks(as_documents(texts), benchmark).collect()}
-    assert set(found) == {3, 4}
+    assert set(found) == {3, 4, 5}
     assert found[3].changed_slots == 0 and found[4].changed_slots == 3 and found[3].item_id == 7
+    assert (found[5].share, found[5].changed_slots) == (1, 2)
     assert benchmark_leaks(as_documents(texts).where("false"), benchmark).collect() == []
 
 
+def test_inconsistent_values_count_where_few_words_are_unchanged(spark, as_documents):
+    shared = "Sara puts 3 apples and 3 pears into each basket before she leaves"
+    series = "pay 7 to 7 or 7 by 7 at 7 on 7 off 7 up 7"
+    benchmark = spark.createDataFrame([(1, shared), (2, series)], "item_id bigint, text string")
+    rest = series.split(" ", 2)[2]
+    texts = [shared.replace("3", "4", 1).replace("3", "5"), rest.replace("7", "8"), " ".join(w.replace("7", str(i)) for i, w in enumerate(rest.split(), 10))]
+    found = {(r.doc_id, r.item_id): r.share for r in benchmark_leaks(as_documents(texts), benchmark).collect()}
+    assert found == {(0, 1): 1, (1, 2): pytest.approx(7 / 9)}
+
+
 def test_mix_reaches_targets_and_repeats_rows(as_documents):
     texts = [prose(i, 5 + i % 40) for i in range(600)] + [None, ""]
     sources = [("a", "b", "c", None)[i % 4] if i > 30 else "tiny" for i in range(602)]
