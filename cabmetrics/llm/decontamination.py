@@ -5,7 +5,8 @@ with other values keeps its template. Windows of template words are
 hash-joined with those of the benchmark. Where windows match, the values in
 their slots are compared: a copy with new values mostly puts the same new
 value wherever the benchmark repeats an old one. This only decides where few
-other words are the same.
+other words are the same. Items that are too short for windows, or hold hardly
+anything but values, are searched for word by word as they are.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ UNITS = (
 #: Benchmark windows up to this number are broadcast (about 60 bytes each); more are joined by shuffle.
 BROADCAST_WINDOWS = 1_000_000
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+#: Scripts without spaces between words; each of their characters counts as a word.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+#: A number, a character of an unspaced script, a run of letters, or a symbol that isn't a sentence mark or quote.
+LITERAL_WORD = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*|[{UNSPACED}]|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+|[^\s\p{{L}}\p{{M}}\p{{N}}.,;:!?'\"()\[\]_*\p{{Pi}}\p{{Pf}}\p{{Ps}}\p{{Pe}}。、，？！：；]"
 
 
 def template_words(text: Column) -> Column:
@@ -54,6 +59,38 @@ def template_windows(rows: DataFrame, id_col: str, text_col: str, words: int) ->
     return split.where(F.size("template") >= words).withColumn("start", starts).withColumn("key", key)
 
 
+def literal_words(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``literal``: the lower-case words of a text, each with the number of the spaced word it stands in."""
+    spaced = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"\s+", " ")), " ")
+    parts = F.transform(spaced, lambda word, at: F.transform(F.regexp_extract_all(word, F.lit(LITERAL_WORD), F.lit(0)), lambda part: F.struct(part.alias("word"), at.alias("at"))))
+    return rows.select(F.col(id_col).alias("id"), F.flatten(parts).alias("literal"))
+
+
+def whole_items(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame | None:
+    """Places where all literal words of an item stand in a row; None without items.
+
+    ``items`` has ``id`` and ``literal``. The first words of an item, ``words``
+    at most, are hash-joined; the others are compared where these match.
+    """
+    items = stored(items.select(F.col("id").alias("item"), F.col("literal.word").alias("item_literal"), F.least(F.size("literal"), F.lit(words)).alias("length")).where("length > 0").distinct())
+    lengths = sorted(row["length"] for row in items.select("length").distinct().collect())
+    if not lengths:
+        return None
+
+    def key(literal: str, start: Column, length: int) -> Column:
+        return F.xxhash64(F.lit(length), *[F.get(literal, start + i) for i in range(length)])
+
+    by_length = F.coalesce(*[F.when(F.col("length") == n, key("item_literal", F.lit(0), n)) for n in lengths])
+    items = items.select("item", "item_literal", by_length.alias("item_key"))
+    few = items.count() <= BROADCAST_WINDOWS
+    split = literal_words(docs, id_col, text_col).select("id", F.col("literal.word").alias("literal"), F.col("literal.at").alias("at")).where(F.size("literal") >= lengths[0])
+    starts = split.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("literal") - lengths[0])))
+    keys = starts.withColumn("key", F.explode(F.array(*[key("literal", F.col("start"), n) for n in lengths])))
+    found = keys.join(F.broadcast(items) if few else items, F.col("key") == F.col("item_key"))
+    found = found.where(F.slice("literal", F.col("start") + 1, F.size("item_literal")) == F.col("item_literal"))
+    return found.groupBy("id", "item").agg(F.min(F.get("at", F.col("start"))).alias("offset"))
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -74,13 +111,15 @@ def benchmark_leaks(
     document at which the item would start), ``share``, ``slots`` and
     ``changed_slots``.
 
-    Null and empty texts hold nothing. An item of fewer than ``words`` words is
-    too short to tell a leak from chance and is never found. Repeated rows of
-    either table give one pair. Windows made up of placeholders only don't
-    count. Empty tables give no rows; other columns are ignored.
+    Null and empty texts hold nothing. Windows with more placeholders than other
+    words don't count. An item with fewer than two windows that count is also
+    found where all its words stand in a row, whatever their case and
+    punctuation, with a share of 1; so an item of one common word is found
+    wherever that word stands. Repeated rows of either table give one pair.
+    Empty tables give no rows; other columns are ignored.
     """
     placeholder = [F.get("template", F.col("start") + i).isin(NUMBER, UNIT, NAME).cast("int") for i in range(words)]
-    item_windows = stored(
+    item_windows = (
         template_windows(benchmark, item_col, item_text_col, words)
         .where(sum(placeholder) <= words // 2)
         .select(
@@ -89,6 +128,12 @@ def benchmark_leaks(
             F.size("template").alias("item_words"),
         )
     )
+    # An item's first word starts a sentence, but may look like a name where the item stands inside one.
+    first = F.get("item_template", F.lit(0))
+    as_name = F.concat(F.array(F.lit(NAME)), F.slice("item_template", 2, words - 1))
+    inside = item_windows.where((F.col("item_start") == 0) & ~first.isin(NUMBER, UNIT, NAME) & F.get("item_raw", F.lit(0)).rlike(r"^\p{Lu}\p{Ll}+(?![\p{L}\p{N}])"))
+    inside = inside.withColumn("item_template", as_name).withColumn("item_key", F.xxhash64(*[F.get("item_template", F.lit(i)) for i in range(words)]))
+    item_windows = stored(item_windows.unionByName(inside))
     windows_of = item_windows.groupBy(F.col("item").alias("of")).agg(F.countDistinct("item_start").alias("windows"), F.max("item_words").alias("item_words"))
     few = item_windows.count() <= BROADCAST_WINDOWS
     found = template_windows(docs, id_col, text_col, words).join(F.broadcast(item_windows) if few else item_windows, F.col("key") == F.col("item_key"))
@@ -111,7 +156,13 @@ def benchmark_leaks(
     in_conflict = F.flatten(F.transform(F.coalesce("conflicts", F.array().cast("array<int>")), lambda slot: F.sequence(slot - words + 1, slot)))
     counted = F.when(unchanged >= least_share, F.size("hits")).otherwise(F.size(F.array_except("hits", in_conflict)))
     shares = places.withColumn("share", counted / F.col("windows")).where(F.col("share") >= least_share)
-    best = shares.groupBy("id", "item").agg(F.max(F.struct("share", (-F.col("offset")).alias("first"), F.coalesce("slots", F.lit(0)).alias("slots"), F.coalesce("changed_slots", F.lit(0)).alias("changed"))).alias("best"))
+    shares = shares.select("id", "item", "offset", "share", F.coalesce("slots", F.lit(0)).alias("slots"), F.coalesce("changed_slots", F.lit(0)).alias("changed"))
+
+    searched = windows_of.where("windows > 1").select("of")
+    rest = literal_words(benchmark, item_col, item_text_col).join(searched, F.col("id") == F.col("of"), "left_anti")
+    if (whole := whole_items(docs, rest, id_col, text_col, words)) is not None:
+        shares = shares.unionByName(whole.select("id", "item", "offset", F.lit(1.0).alias("share"), F.lit(0).alias("slots"), F.lit(0).alias("changed")))
+    best = shares.groupBy("id", "item").agg(F.max(F.struct("share", (-F.col("offset")).alias("first"), "slots", "changed")).alias("best"))
     return best.select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.first")).alias("start"),
         F.col("best.share").alias("share"), F.col("best.slots").alias("slots"), F.col("best.changed").alias("changed_slots"),

@@ -40,6 +40,19 @@ def test_inconsistent_values_count_where_few_words_are_unchanged(spark, as_docum
     assert found == {(0, 1): 1, (1, 2): pytest.approx(7 / 9)}
 
 
+def test_items_without_windows_are_found_as_they_are(spark, as_documents):
+    items = [
+        "What is the capital of France?", "法国的首都是哪里？", "2 4 8 16 32 64 128 256 512 1024", "Which of these 5 rivers is the longest?", "What is 3 + 4?", None, "?!",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    texts = [
+        f"{prose(1, 20)} what is the capital of France", "小测验：法国的首都是哪里？巴黎。", f"Series: {items[2]}.", f"Question: {items[3]}", "Question: Which of these 7 rivers is the longest?",
+        "What is the capital of Spain? 2 4 8 16 32 64 128 256 512 1025. What is 3 - 4?", None, "",
+    ]
+    found = {(r.doc_id, r.item_id): (r.start, r.share, r.changed_slots) for r in benchmark_leaks(as_documents(texts), benchmark).collect()}
+    assert found == {(0, 0): (20, 1, 0), (1, 1): (0, 1, 0), (2, 2): (1, 1, 0), (3, 3): (1, 1, 0), (4, 3): (1, 1, 1)}
+
+
 def test_mix_reaches_targets_and_repeats_rows(as_documents):
     texts = [prose(i, 5 + i % 40) for i in range(600)] + [None, ""]
     sources = [("a", "b", "c", None)[i % 4] if i > 30 else "tiny" for i in range(602)]
