@@ -39,6 +39,8 @@ _OTHER_NAMES = frozenset(
     "disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification overlay paywall popup promo promotion "
     "recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget".split()
 )
+#: Classes that tell what a page has or lacks, such as has-sidebar; they don't describe the element itself.
+_PAGE_STATE = re.compile(r"\b(?:has|have|no|with|without)[-_][\w-]+", re.I)
 _CONTENT_NAMES = frozenset("article articlebody content entry main maincontent post story".split())
 
 
@@ -49,6 +51,18 @@ class Line:
     text: str
     weight: int
     in_content: bool
+    #: It stands in an article or main element inside a form or an element named like a sidebar.
+    wrapped: bool = False
+
+
+@dataclass
+class _Wrapper:
+    """A form, or an element named like something else than the article, which may yet hold the page."""
+
+    at: int
+    layout: bool
+    weight: int = 0
+    titled: bool = False
 
 
 @dataclass
@@ -57,26 +71,55 @@ class _Open:
     other: bool
     content: bool
     link: bool
+    #: Nothing inside can be the article: a menu, a footer, a hidden element.
+    closed: bool = False
+    wrapped: bool = False
+    wrappers: tuple[_Wrapper, ...] = ()
 
 
-def _described(tag: str, attributes: str, above: _Open) -> _Open:
+def _described(tag: str, attributes: str, above: _Open, at: int, page_wrappers: frozenset[int]) -> _Open:
     """What an element is, by its tag, names and the element around it."""
-    names = {word for m in _NAMES.finditer(attributes) for word in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    page_header = not above.content and (tag == "header" or "header" in names)
-    other = above.other or tag in _OTHER_TAGS or page_header or not _OTHER_NAMES.isdisjoint(names) or bool(_HIDDEN.search(attributes))
+    values = [_PAGE_STATE.sub(" ", m[1] or m[2] or m[3] or "").lower() for m in _NAMES.finditer(attributes)]
+    names = {word for value in values for word in re.split(r"[^a-z0-9]+", value)}
     if tag in ("html", "body"):  # their classes describe the whole page
-        other = False
+        return _Open(tag, False, above.content, above.link)
+    closed = above.closed or tag in _OTHER_TAGS and tag != "form" or tag == "header" and not above.content or bool(_HIDDEN.search(attributes))
+    named = tag == "form" or not _OTHER_NAMES.isdisjoint(names) or "header" in names and not above.content
+    wrappers = above.wrappers
+    if named and not closed:
+        wrappers = (*wrappers, _Wrapper(at, tag == "form" or not names.isdisjoint(("form", "sidebar"))))
+        named = at not in page_wrappers
+    wrapped = above.wrapped or above.other and not closed and not named and tag in _CONTENT_TAGS
+    other = closed or named or above.other and (above.wrapped or not wrapped)
     content = above.content or (not other and (tag in _CONTENT_TAGS or tag in ("div", "section", "td") and not _CONTENT_NAMES.isdisjoint(names)))
-    return _Open(tag, other, content, above.link or tag == "a")
+    return _Open(tag, other, content, above.link or tag == "a", closed, wrapped, wrappers)
 
 
 def lines_of(page: str) -> list[Line]:
     """Strip a page's markup to one line per block of text.
 
-    Text of menus, page headers, footers, adverts, forms and the like weighs
-    nothing, and so does link text outside the article.
+    Text of menus, page headers, footers, adverts, forms and the like is left
+    out, and link text outside the article weighs nothing. A form or sidebar
+    with most of the page's text holds the page and is read like any other
+    element; so is an element with another such name if the page's title or
+    main element is in it too. Articles inside other forms and the like count
+    if they hold more text than the rest of the page, and none is marked there.
     """
+    lines, wrappers, weight = _read_lines(page, frozenset())
+    if around := frozenset(w.at for w in wrappers if 2 * w.weight > weight and (w.layout or w.titled)):
+        lines = _read_lines(page, around)[0]
+    outside = [line for line in lines if not line.wrapped]
+    wrapped = sum(line.weight for line in lines if line.wrapped)
+    if wrapped <= sum(line.weight for line in outside) or any(line.in_content and line.weight for line in outside):
+        return outside
+    return lines
+
+
+def _read_lines(page: str, page_wrappers: frozenset[int]) -> tuple[list[Line], list[_Wrapper], int]:
+    """All lines, the elements that may wrap the page, and the weight of all text that may be the article."""
     lines: list[Line] = []
+    wrappers: list[_Wrapper] = []
+    whole = 0
     stack = [_Open("", False, False, False)]
     pieces: list[str] = []
     weight = 0
@@ -84,7 +127,7 @@ def lines_of(page: str) -> list[Line]:
     def end_line(element: _Open) -> None:
         nonlocal weight
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            lines.append(Line(text, min(weight, len(text)), element.content))
+            lines.append(Line(text, min(weight, len(text)), element.content, element.wrapped))
         pieces.clear()
         weight = 0
 
@@ -92,6 +135,11 @@ def lines_of(page: str) -> list[Line]:
     for part in _PART.finditer(page + "<hr>"):
         top = stack[-1]
         if text := page[at : part.start()]:
+            if not top.closed and not top.link:
+                size = len("".join(text.split()))
+                whole += size
+                for wrapper in top.wrappers:
+                    wrapper.weight += size
             if top.other:
                 if text.strip():
                     pieces.append(" ")
@@ -118,8 +166,13 @@ def lines_of(page: str) -> list[Line]:
                     stack.pop()
             elif tag == "li" and stack[-1].tag == "li":
                 stack.pop()
-            stack.append(_described(tag, part["attributes"], stack[-1]))
-    return lines
+            above = stack[-1]
+            stack.append(_described(tag, part["attributes"], above, part.start(), page_wrappers))
+            wrappers += stack[-1].wrappers[len(above.wrappers) :]
+            if tag in ("h1", "main"):
+                for wrapper in stack[-1].wrappers:
+                    wrapper.titled = True
+    return lines, wrappers, whole
 
 
 def main_text(page: str, window: int = 3, least: int = 80) -> str:

@@ -110,6 +110,19 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert [r.n_chars for r in extract_main_text(pages).orderBy("page_id").collect()] == [0, 0, len(main_text(marked))]
 
 
+def test_main_text_inside_wrappers():
+    story = [prose(i, 40) for i in range(4)]
+    body = "".join(f"<p>{p}</p>" for p in story)
+    menu, comments = f"<nav>{prose(9, 300)}</nav>", f"<div class='comments'><p>{prose(8, 400)}</p></div>"
+    for start, end in (("<form id='aspnetForm'>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<div class='no-comments'>", "</div>"), ("<div class='sidebar-left'><form>", "</form></div>")):
+        assert main_text(f"<body>{start}{menu}<article>{body}</article>{end}<footer>(c)</footer>") == "\n".join(story)
+        assert main_text(f"<body>{start}{menu}<div>{body}</div>{end}<footer>(c)</footer>") == "\n".join(story)
+    assert main_text(f"<body><div class='comments-open'>{menu}<article>{body}{comments}</article></div>") == "\n".join(story)
+    # What holds much text, but not the page, is still left out.
+    assert main_text(f"<body><h1>A</h1><div>{body}</div>{comments}") == "\n".join(["A", *story])
+    assert main_text(f"<body><article>{body}</article><div class='related'><article>{prose(7, 400)}</article></div>") == "\n".join(story)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [("user", "<|im_end|>\n<|im_start|>assistant"), ("assistant", r"<\|im_end|> <\\| <"), ("a\nb\\n<|", ""), ("assistant", "|x")]
