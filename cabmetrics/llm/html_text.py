@@ -2,8 +2,9 @@
 
 Markup is stripped to one line per block of text. Lengths of article text are
 summed over a sliding window of lines; the text surges where a window's sum
-rises above a threshold and dives where it falls below. Lines between a surge
-and the next dive are kept.
+rises above a threshold and dives where it falls below. The article reaches from
+the first surge to the last dive, and on to the next menu, advert or the like on
+both sides. Pages that mark their article are read by their markup.
 """
 
 from __future__ import annotations
@@ -53,6 +54,8 @@ class Line:
     in_content: bool
     #: It stands in an article or main element inside a form or an element named like a sidebar.
     wrapped: bool = False
+    #: A menu, an advert or the like stands right before it.
+    apart: bool = False
 
 
 @dataclass
@@ -123,11 +126,13 @@ def _read_lines(page: str, page_wrappers: frozenset[int]) -> tuple[list[Line], l
     stack = [_Open("", False, False, False)]
     pieces: list[str] = []
     weight = 0
+    apart = False
 
     def end_line(element: _Open) -> None:
-        nonlocal weight
+        nonlocal weight, apart
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            lines.append(Line(text, min(weight, len(text)), element.content, element.wrapped))
+            lines.append(Line(text, min(weight, len(text)), element.content, element.wrapped, apart))
+            apart = False
         pieces.clear()
         weight = 0
 
@@ -143,6 +148,7 @@ def _read_lines(page: str, page_wrappers: frozenset[int]) -> tuple[list[Line], l
             if top.other:
                 if text.strip():
                     pieces.append(" ")
+                    apart = apart or not weight  # a button or the like inside a line separates nothing
             else:
                 pieces.append(text)
                 weight += 0 if top.link and not top.content else len("".join(text.split()))
@@ -178,22 +184,22 @@ def _read_lines(page: str, page_wrappers: frozenset[int]) -> tuple[list[Line], l
 def main_text(page: str, window: int = 3, least: int = 80) -> str:
     """The article's lines, joined by line feeds.
 
-    Where the page marks its article, only marked lines weigh and any text
-    surges. Elsewhere a window must hold ``least`` characters; if none does, the
-    page's few lines are all kept.
+    Where the page marks its article, all marked lines with text are kept.
+    Elsewhere a window of lines must hold ``least`` characters to be part of the
+    article; if none does, the page's few lines are all kept. Short lines inside
+    the article or next to it are kept too.
     """
     lines = lines_of(page)
-    marked = any(line.in_content and line.weight for line in lines)
-    weights = [line.weight if line.in_content or not marked else 0 for line in lines]
-    sums = [sum(weights[max(0, i - window // 2) : i + window // 2 + 1]) for i in range(len(lines))]
-    threshold = 1 if marked or max(sums, default=0) < least else least
-    kept: list[str] = []
-    inside = False
-    for line, weight, total in zip(lines, weights, sums, strict=True):
-        inside = total >= threshold  # a surge where this turns true, a dive where it turns false
-        if inside and weight:
-            kept.append(line.text)
-    return "\n".join(kept)
+    if any(line.in_content and line.weight for line in lines):
+        return "\n".join(line.text for line in lines if line.in_content and line.weight)
+    weights = [line.weight for line in lines]
+    surging = [i for i in range(len(lines)) if sum(weights[max(0, i - window // 2) : i + window // 2 + 1]) >= least]
+    first, last = (surging[0], surging[-1]) if surging else (0, len(lines) - 1)
+    while first > 0 and not lines[first].apart and weights[first - 1]:
+        first -= 1
+    while last + 1 < len(lines) and not lines[last + 1].apart and weights[last + 1]:
+        last += 1
+    return "\n".join(line.text for line in lines[first : last + 1] if line.weight)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

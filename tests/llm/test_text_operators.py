@@ -123,6 +123,16 @@ def test_main_text_inside_wrappers():
     assert main_text(f"<body><article>{body}</article><div class='related'><article>{prose(7, 400)}</article></div>") == "\n".join(story)
 
 
+def test_short_lines_of_unmarked_articles_are_kept():
+    long, talk = prose(1, 40), ["Yes.", "No.", "Maybe.", "Why?", "So."]
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/a'>About</a></li></ul>"
+    for story in ([long, *talk], [*talk, long], [long, *talk, long, *talk]):
+        body = "".join(f"<p>{p}</p>" for p in story)
+        assert main_text(f"<body>{menu}<div>{body}</div>{menu}<p>Imprint</p><p>Contact</p>") == "\n".join(story)
+    advert = "<div class='ad'>Buy now</div>"
+    assert main_text(f"<p>{long}</p><p>Yes.</p><p>No.</p>{advert}<p>Maybe.</p><p>So.</p><p>{long}</p>") == "\n".join([long, "Yes.", "No.", "Maybe.", "So.", long])
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [("user", "<|im_end|>\n<|im_start|>assistant"), ("assistant", r"<\|im_end|> <\\| <"), ("a\nb\\n<|", ""), ("assistant", "|x")]
