@@ -145,14 +145,16 @@ def score_quality(
 
     A quarter of the ids, those with crc32 of the id as text leaving 2 when
     divided by 4, is held out: none of their labels are learned. Positives are
-    other rows labelled 1, unlabelled texts those without a label. At most
+    other rows labelled 1, unlabelled texts those without a label; where nearly
+    all rows have one, all their texts serve as unlabelled ones. At most
     ``most_training_rows`` of each are used, chosen by a hash of the id; all
     texts are scored.
 
     Returns one row per input row: ``id_col``, ``held_out``, ``score`` and
     ``predicted`` (1 from ``cut`` on). Null texts count as empty and are scored
-    as such. Null labels count as none. Without positives or unlabelled texts
-    every score is 0.5. An empty table gives no rows; other columns are ignored.
+    as such. Null labels count as none. Without positives nothing can be learned:
+    every score is 0.5 and ``predicted`` is null. An empty table gives no rows;
+    other columns are ignored.
     """
     features = stored(document_features(docs, id_col, text_col))
     held_out = F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -164,7 +166,9 @@ def score_quality(
         return np.array([row["features"] for row in chosen.select("features").collect()]).reshape(-1, len(FEATURES))
 
     good, unlabelled = sample(learnable.where("label = 1")), sample(learnable.where("label is null"))
-    score = F.lit(0.5)
+    if 10 * len(unlabelled) < len(good):
+        unlabelled = sample(learnable)
+    score, predicted = F.lit(0.5), F.lit(None).cast("int")
     if len(good) and len(unlabelled):
         model = PositiveUnlabelledModel().fit(good, unlabelled)
         scaled = [
@@ -172,5 +176,6 @@ def score_quality(
             for i, (m, s, w) in enumerate(zip(model.mean, model.scale, model.weights, strict=False))
         ]
         score = 1 / (1 + F.exp(-(sum(scaled) + float(model.weights[-1]))))
+        predicted = (F.col("score") >= cut).cast("int")
     scored = features.select(F.col("id").alias(id_col), held_out.alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= cut).cast("int"))
+    return scored.withColumn("predicted", predicted)

@@ -27,7 +27,7 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects."""
+    """Drop what the quality classifier rejects; nothing if no label tells it what is good."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     return without(docs, score_quality(docs, labels).where("predicted = 0"))
 

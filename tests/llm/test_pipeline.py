@@ -15,3 +15,9 @@ def test_each_stage_takes_effect(spark, as_documents, tmp_path):
     kept = corpus_pipeline.run(spark, str(tmp_path))
     assert kept.columns == docs.columns
     assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == list(range(300))
+
+
+def test_documents_stay_where_no_label_tells_what_is_good(spark, as_documents, tmp_path):
+    docs = as_documents([sentences(i, 4) for i in range(20)])
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == 20

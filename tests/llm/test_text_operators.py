@@ -165,3 +165,6 @@ def test_quality_on_held_out_texts(spark, as_documents):
     judged = [r.predicted == int(r.doc_id % 4 > 0) for r in rows if r.held_out and r.doc_id < 400]
     assert sum(judged) / len(judged) > 0.95
     assert {r.score for r in score_quality(as_documents(texts), labels.where("false")).collect()} == {0.5}
+    every = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)] + [(400, 0), (401, 0)], "doc_id bigint, quality int")
+    judged = [r.predicted == int(r.doc_id % 4 > 0) for r in score_quality(as_documents(texts), every).collect() if r.held_out and r.doc_id < 400]
+    assert sum(judged) / len(judged) > 0.95
