@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.collocations import mine_collocations
 from cabmetrics.llm.decontamination import benchmark_leaks
 from cabmetrics.llm.exact_dedup import exact_duplicates
 from cabmetrics.llm.html_text import extract_main_text
 from cabmetrics.llm.jaccard_join import similar_documents
 from cabmetrics.llm.license_scan import scan_licenses
 from cabmetrics.llm.mixing import mix_sources
+from cabmetrics.llm.nearest_vectors import nearest_vectors
 from cabmetrics.llm.quality import score_quality
 from cabmetrics.llm.suffix_dedup import remove_repeated_passages
 from cabmetrics.llm.url_filter import filter_urls
@@ -74,3 +76,14 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """What is left of every document without strings of 200 bytes that occur elsewhere too."""
     found = remove_repeated_passages(table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_collocations(table(spark, source_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    embeddings = table(spark, source_dir, "embeddings")
+    return nearest_vectors(embeddings, embeddings.where("vec_id % 100 = 0"))
