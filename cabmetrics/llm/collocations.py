@@ -32,9 +32,8 @@ LOWER[65:91] += 32
 
 #: Bytes of text hashed at a time; some 100 bytes of memory go with each.
 BLOCK = 1 << 20
-#: Sequences counted before they are handed on.
+#: Sequences that a task adds up at a time; some 60 bytes of memory go with each.
 COUNTED_AT_ONCE = 1 << 22
-ROWS_AT_ONCE = 1 << 18
 UNKNOWN_LANGUAGE = "und"
 
 
@@ -167,20 +166,66 @@ class Fingerprinter:
 # ---------------------------------------------------------------- counting and reading
 
 
-def count_sequences(texts: DataFrame, longest: int) -> DataFrame:
-    """Partly counted fingerprints, each with the key of one text that holds it."""
-    names = ["fingerprint", "check", "doc", "times"]
+class Counts(NamedTuple):
+    """Sequences by fingerprint, how often each one was seen, and one text that holds it."""
 
-    def merged(found: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    fingerprint: np.ndarray
+    check: np.ndarray
+    doc: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def merged(cls, found: list[Counts]) -> Counts:
+        """Add up what several counts say of the same sequences; sorted by fingerprint."""
         fingerprint, check, doc, times = (np.concatenate(column) for column in zip(*found))
         order = np.argsort(fingerprint)
+        same = fingerprint[order[1:]] == fingerprint[order[:-1]]
+        if (check[order[1:]] != check[order[:-1]])[same].any():  # different sequences share a fingerprint
+            order = np.lexsort((check, fingerprint))
         fingerprint, check = fingerprint[order], check[order]
         new = np.ones(len(order), bool)
         new[1:] = (fingerprint[1:] != fingerprint[:-1]) | (check[1:] != check[:-1])
         at = np.flatnonzero(new)
-        columns = fingerprint[at], check[at], doc[order[at]], np.add.reduceat(times[order], at)
-        for start in range(0, len(at), ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_arrays([pa.array(column[start : start + ROWS_AT_ONCE]) for column in columns], names)
+        return cls(fingerprint[at], check[at], doc[order[at]], np.add.reduceat(times[order], at))
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on in as few bytes each as the largest one needs."""
+    needed = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :needed].tobytes()
+
+
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    numbers = np.zeros((count, 8), np.uint8)
+    part = np.frombuffer(data, np.uint8).reshape(count, -1)
+    numbers[:, : part.shape[1]] = part
+    return numbers.view("<u8").ravel()
+
+
+PACKED = ["range", "count", "steps", "checks", "docs", "times"]
+
+
+def count_sequences(texts: DataFrame, longest: int, least: int) -> DataFrame:
+    """Fingerprints that occur ``least`` times or more: ``fingerprint``, ``check``, ``doc`` and ``times``.
+
+    Most sequences are rare and there are as many as words, so they travel
+    packed: sorted, in ranges of fingerprints, as steps from one to the next. A
+    task then adds up one range after another.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A word takes some six bytes and starts up to ``longest`` sequences.
+    ranges = 1 + size * longest // 6 // COUNTED_AT_ONCE
+    width = 2**62 // ranges + 1
+
+    def ranged(found: list[Counts]) -> Iterator[pa.RecordBatch]:
+        counts = Counts.merged(found)
+        edges = np.searchsorted(counts.fingerprint, np.arange(ranges + 1) * width)
+        for number, (start, end) in enumerate(zip(edges, edges[1:])):
+            if start < end:
+                fingerprint, check, doc, times = (column[start:end] for column in counts)
+                steps = np.diff(fingerprint, prepend=number * width)
+                columns = [number], [end - start], *([packed(column)] for column in (steps, check, doc.view(np.uint64), times))
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], PACKED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fingerprinter = Fingerprinter(longest)
@@ -189,15 +234,34 @@ def count_sequences(texts: DataFrame, longest: int) -> DataFrame:
             docs, languages = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             for parts in fingerprinter.parts(batch.column(2).to_pylist()):
                 some = fingerprinter.sequences(parts, languages)
-                found.append([some.fingerprint, some.check, docs[some.row], some.times])
+                found.append(Counts(some.fingerprint, some.check, docs[some.row], some.times))
                 size += len(some.times)
                 if size >= COUNTED_AT_ONCE:
-                    yield from merged(found)
+                    yield from ranged(found)
                     found, size = [], 0
         if found:
-            yield from merged(found)
+            yield from ranged(found)
+
+    def frequent(found: list[Counts]) -> pa.RecordBatch:
+        counts = Counts.merged(found)
+        at = np.flatnonzero(counts.times >= least)
+        return pa.RecordBatch.from_arrays([pa.array(column[at]) for column in counts], list(Counts._fields))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, found = None, []
+        for row in (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
+            if row[0] != current and found:
+                yield frequent(found)
+                found = []
+            current = row[0]
+            steps, check, doc, times = (unpacked(data, row[1]) for data in row[2:])
+            fingerprint = np.cumsum(steps.view(np.int64)) + current * width
+            found.append(Counts(fingerprint, check.astype(np.int32), doc.view(np.int64), times.view(np.int64)))
+        if found:
+            yield frequent(found)
 
-    return texts.mapInArrow(count, "fingerprint bigint, check int, doc bigint, times bigint")
+    parts = texts.mapInArrow(count, "range bigint, count bigint, steps binary, checks binary, docs binary, times binary")
+    return parts.repartition("range").sortWithinPartitions("range").mapInArrow(add_up, "fingerprint bigint, check int, doc bigint, times bigint")
 
 
 def read_phrases(texts: DataFrame, longest: int) -> DataFrame:
@@ -236,15 +300,14 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, id_col:
     words stands for the language itself: ``times`` is its number of words.
     """
     language = F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE))
-    texts = docs.where(F.length(text_col) > 0).select(
-        F.xxhash64(id_col, text_col, language).alias("doc"), language.alias("lang"), F.col(text_col).cast("binary").alias("text")
-    )
-    # Most sequences are rare, so summing them up before the shuffle would only cost memory; tasks have merged their own.
-    counted = count_sequences(texts, longest).repartition("fingerprint").groupBy("fingerprint", "check")
-    frequent = stored(counted.agg(F.sum("times").alias("times"), F.min("doc").alias("doc")).where(F.col("times") >= least))
+    # Whole numbers point to texts in fewer bytes than hashes do.
+    whole = docs.schema[id_col].dataType.typeName() in ("byte", "short", "integer", "long")
+    doc = F.coalesce(F.col(id_col).cast("long") if whole else F.xxhash64(id_col), F.xxhash64(text_col))
+    texts = docs.where(F.length(text_col) > 0).select(doc.alias("doc"), language.alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    frequent = stored(count_sequences(texts, longest, least))
     wanted = frequent.groupBy(F.col("doc").alias("wanted_doc")).agg(F.collect_list(F.struct("fingerprint", "check", "times")).alias("wanted"))
     holders = texts.join(wanted.hint("merge"), F.col("doc") == F.col("wanted_doc")).select("doc", "lang", "text", "wanted")
-    # A text that is there twice gives its phrases twice.
+    # Texts that share an id may both hold a phrase.
     return stored(read_phrases(holders, longest).groupBy("lang", "phrase").agg(F.max("words").alias("words"), F.max("times").alias("times")))
 
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from cabmetrics.llm import collocations
 from cabmetrics.llm.collocations import frequent_phrases, mine_collocations
 
@@ -73,6 +75,12 @@ def test_very_long_texts_are_read_whole(spark, monkeypatch):
     assert {(r.phrase, r.times) for r in found.collect()} == want
 
 
+def test_sequences_that_share_a_fingerprint_are_counted_apart():
+    columns = np.array([[5, 5, 3, 5, 5], [1, 2, 1, 1, 2], [10, 11, 12, 13, 14], [1, 1, 1, 2, 4]])
+    found = collocations.Counts.merged([collocations.Counts(*columns[:, :2]), collocations.Counts(*columns[:, 2:])])
+    assert list(zip(found.fingerprint, found.check, found.times)) == [(3, 1, 1), (5, 1, 3), (5, 2, 5)]
+
+
 def test_no_documents(spark):
     assert mine_collocations(frame(spark, [(1, None, None)])).collect() == []
     assert mine_collocations(frame(spark, [(1, "a b", None)]).where("false")).collect() == []
