@@ -35,6 +35,9 @@ BLOCK = 1 << 20
 #: Sequences that a task adds up at a time; some 60 bytes of memory go with each.
 COUNTED_AT_ONCE = 1 << 22
 UNKNOWN_LANGUAGE = "und"
+#: Moduli of the two halves of a fingerprint and of its check. Their bits decide how much is shuffled.
+PRIMES = (2**29 - 3, 2**29 - 33, 2**24 - 3)
+HALF_BITS = 29
 
 
 # ---------------------------------------------------------------- fingerprints
@@ -96,7 +99,7 @@ class Fingerprinter:
     def __init__(self, longest: int):
         self.longest = longest
         self.context = re.compile(b"(?:[ \t]+[^ \t.,;:!?\n-\r]+){0,%d}" % (longest - 1))
-        self.polynomials = [Polynomial(prime, seed) for seed, prime in enumerate((2**31 - 1, 2**31 - 19, 2**31 - 61))]
+        self.polynomials = [Polynomial(prime, seed) for seed, prime in enumerate(PRIMES)]
         self.languages: dict[str, list[int]] = {}
 
     def language(self, name: str) -> list[int]:
@@ -158,7 +161,7 @@ class Fingerprinter:
 
         seeds = np.array([self.language(languages[part.row]) for part in parts], np.uint64)
         high, low, check = (p.modulo(p.between(text, begin, end) + seeds[owner, i]) for i, p in enumerate(self.polynomials))
-        fingerprint = (high << np.uint64(31) | low).view(np.int64)
+        fingerprint = (high << np.uint64(HALF_BITS) | low).view(np.int64)
         rows = np.array([part.row for part in parts])[owner]
         return Sequences(fingerprint, check.astype(np.int32), rows, times, words, begin, end, text)
 
@@ -215,7 +218,7 @@ def count_sequences(texts: DataFrame, longest: int, least: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A word takes some six bytes and starts up to ``longest`` sequences.
     ranges = 1 + size * longest // 6 // COUNTED_AT_ONCE
-    width = 2**62 // ranges + 1
+    width = 4**HALF_BITS // ranges + 1
 
     def ranged(found: list[Counts]) -> Iterator[pa.RecordBatch]:
         counts = Counts.merged(found)
