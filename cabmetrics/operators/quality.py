@@ -23,7 +23,8 @@ def _round_decimal(dec_sql: str, places: int) -> str:
     return f"CAST(round({dec_sql}, {places}) AS DOUBLE)"
 
 
-def _trip_profile_aggs() -> list:
+def trip_profile_sums() -> list:
+    """Aggregates of the raw trip table that its profile is finished from."""
     return [
         F.count(F.lit(1)).alias("total_rows"),
         F.min(PICKUP).alias("earliest_pickup"),
@@ -54,14 +55,19 @@ def _trip_profile_finish(keys: list[str]) -> list:
 
 def trip_profile(raw: DataFrame) -> DataFrame:
     """One-row profile of the raw trip table: size, pickup range, fares, tips, card share."""
-    return raw.agg(*_trip_profile_aggs()).select(*_trip_profile_finish([]))
+    return finish_trip_profile(raw.agg(*trip_profile_sums()))
+
+
+def finish_trip_profile(sums: DataFrame) -> DataFrame:
+    """The trip profile from its sums, however they were taken."""
+    return sums.select(*_trip_profile_finish([]))
 
 
 def trip_profile_by_month(positive_landed: DataFrame) -> DataFrame:
     """The trip profile per landed file month, to spot a bad file before the models run."""
     return (
         positive_landed.groupBy("file_month")
-        .agg(*_trip_profile_aggs())
+        .agg(*trip_profile_sums())
         .select(*_trip_profile_finish(["file_month"]))
     )
 
@@ -91,7 +97,12 @@ def not_null_failures(df: DataFrame, column: str) -> DataFrame:
 
 def check_not_null(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """One-row not-null data test: table, column, failure count, passed."""
-    return df.agg(F.count_if(F.col(column).isNull()).alias("failures")).select(
+    return not_null_result(df.agg(F.count_if(F.col(column).isNull()).alias("failures")), table_name, column)
+
+
+def not_null_result(failures: DataFrame, table_name: str, column: str) -> DataFrame:
+    """The result row of a not-null test from its number of ``failures``."""
+    return failures.select(
         F.lit(table_name).alias("table_name"),
         F.lit(column).alias("column_name"),
         "failures",

@@ -535,6 +535,39 @@ SELECT file_month, coalesce(r.n, 0) AS source_rows, run_id, CAST(coalesce(f.n, 0
   run_id IS NOT NULL AND coalesce(r.n, 0) = coalesce(f.n, 0) AND coalesce(uncounted, 0) = 0 AS complete
 FROM months LEFT JOIN rows_of r USING (file_month) LEFT JOIN landings USING (file_month) LEFT JOIN files f USING (run_id)"""
 
+REPAIR_LANDINGS_SQL = f"""SELECT file_month, run_id AS replaced_run_id, landed_rows AS rows_before,
+  CAST(CASE WHEN source_rows > 0 THEN source_rows ELSE landed_rows END AS BIGINT) AS rows_after, source_rows > 0 AS repaired
+FROM ({LANDING_RECONCILIATION_SQL}) WHERE NOT complete AND run_id IS NOT NULL"""
+
+# ---------------------------------------------------------------- stored by record, by sums and by day
+
+_RECORD = LANDED20.removesuffix(", file_month")
+TRIP_ARCHIVE_SQL = _with(TRIP_CTES) + f"""SELECT {_RECORD}, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+  min(file_month) AS first_file_month, count(*) AS deliveries
+FROM landed GROUP BY {_RECORD}"""
+
+TRIP_ROLLUP_SQL = _with(TRIP_CTES) + f""", kept AS (
+  SELECT file_month, {_STAGED} FROM landed_timed
+  WHERE {_KEEP} AND passenger_count > 0 AND trip_distance > 0 AND fare_amount > 0 AND total_amount > 0
+)
+SELECT file_month, pickup_date, pickup_hour, payment_method, count(*) AS trips, sum(passenger_count) AS passengers,
+  {', '.join(f"CAST(sum(CAST({column} AS DECIMAL(18, 2))) AS DOUBLE) AS {name}" for name, column in (
+      ("fares", "fare_amount"), ("revenue", "total_amount"), ("miles", "trip_distance_miles"),
+      ("minutes", "trip_duration_minutes"), ("speeds", "avg_speed_mph")))},
+  CAST(coalesce(sum(CAST(tip_pct AS DECIMAL(18, 2))), 0) AS DOUBLE) AS tip_pcts, count(tip_pct) AS tip_pct_trips
+FROM kept GROUP BY ALL"""
+
+UPSERT_WEATHER_DAYS_SQL = _with(WEATHER_CTES) + f""", days AS (
+  SELECT payload_id, requested_at, CAST(t.t AS DATE) AS date, d.temperature_2m_max[t.i] AS temp_max_c,
+    d.temperature_2m_min[t.i] AS temp_min_c, d.precipitation_sum[t.i] AS precipitation, d.windspeed_10m_max[t.i] AS wind_speed,
+    CAST(trunc(d.weathercode[t.i]) AS BIGINT) AS weather_code, t.i AS position
+  FROM ranked, unnest(list_transform(d.time, lambda x, i: {{'t': x, 'i': i}})) AS u(t) WHERE is_valid
+)
+SELECT date, temp_max_c, temp_min_c, precipitation, wind_speed, weather_code, {_LABEL} AS weather_label, payload_id,
+  (SELECT count(DISTINCT o.payload_id) FROM days o WHERE o.date = days.date) AS responses
+FROM days WHERE date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY requested_at DESC, payload_id DESC, position DESC) = 1"""
+
 # Job name -> reference SQL, for every job whose result the SQL states exactly.
 BY_JOB = {
     "load_raw_trips": LOAD_RAW_TRIPS_SQL,
@@ -587,4 +620,8 @@ BY_JOB = {
     "peak_trips_on_road": PEAK_TRIPS_ON_ROAD_SQL,
     "zone_hour_balance": ZONE_HOUR_BALANCE_SQL,
     "landing_reconciliation": LANDING_RECONCILIATION_SQL,
+    "repair_landings": REPAIR_LANDINGS_SQL,
+    "trip_archive": TRIP_ARCHIVE_SQL,
+    "trip_rollup": TRIP_ROLLUP_SQL,
+    "upsert_weather_days": UPSERT_WEATHER_DAYS_SQL,
 }

@@ -90,22 +90,15 @@ def staging_weather_sql(raw_table: str) -> str:
     return f"SELECT\n  {select_list}\nFROM {raw_table}"
 
 
-def publish_staging_views(
-    spark: SparkSession,
-    raw_trips_table: str = "raw.taxi_trips",
-    raw_weather_table: str = "raw.weather",
-    trips_view: str = "stg_taxi_trips",
-    weather_view: str = "stg_weather",
-) -> None:
-    """Create the staging views as SQL views over the raw tables.
+def publish_trip_view(spark: SparkSession, raw_trips_table: str, trips_view: str) -> None:
+    """Create the trip staging view as a SQL view over the raw table.
 
     A SQL view stores its query text and is resolved again on every read, so
     it always reflects the raw table, also after the table is replaced.
     """
     spark.sql(f"CREATE OR REPLACE VIEW {trips_view} AS {staging_trips_sql(raw_trips_table)}")
-    publish_weather_view(spark, raw_weather_table, weather_view)
 
 
-def publish_weather_view(spark: SparkSession, raw_weather_table: str = "raw.weather", weather_view: str = "stg_weather") -> None:
-    """Create the staging view of the raw weather table alone."""
+def publish_weather_view(spark: SparkSession, raw_weather_table: str, weather_view: str) -> None:
+    """Create the weather staging view, in the same way."""
     spark.sql(f"CREATE OR REPLACE VIEW {weather_view} AS {staging_weather_sql(raw_weather_table)}")

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from cabmetrics.operators import demand, insights, models, quality, stats
 from cabmetrics.operators.marts import build_mart, sort_by_date
-from cabmetrics.operators.staging import kept_trips, publish_staging_views, publish_weather_view, stage_trips_with_zone, stage_weather
+from cabmetrics.operators.rollup import hourly_breakdown_of, rollup_figures
+from cabmetrics.operators.staging import kept_trips, publish_weather_view, stage_trips_with_zone, stage_weather
 from cabmetrics.operators.staging import trip_features as staged_trip_features
 from cabmetrics.plans import pipeline
 from cabmetrics.plans.source_folder import SourceFolder
@@ -29,7 +30,7 @@ from cabmetrics.plans.warehouse import WAREHOUSE_CONF, Warehouse
 from cabmetrics.schemas import RAW_WEATHER_COLUMNS
 from cabmetrics.sources.ingest_log import landing_reconciliation as _landing_reconciliation
 from cabmetrics.sources.ingest_log import landing_status as _landing_status
-from cabmetrics.sources.trips import positive_trips, raw_trips
+from cabmetrics.sources.trips import ROW_KEY, positive_trips, raw_trips
 from cabmetrics.sources.weather import payload_validation as _payload_validation
 from cabmetrics.sources.weather import weather_rows
 
@@ -102,6 +103,16 @@ def load_raw_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_raw_weather(wh, pipeline.read_landed_weather(wh))
 
 
+def upsert_weather_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge all stored weather responses into one current row per date; return the stored rows."""
+    return pipeline.upsert_weather_days(_wh(spark, source_dir, "upsert_weather_days"), _src(spark, source_dir).weather_payloads())
+
+
+def trip_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every trip record once, by pickup month, from trip files of any layout; return the archive."""
+    return pipeline.store_trip_archive(_wh(spark, source_dir, "trip_archive"), _src(spark, source_dir))
+
+
 def landing_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing history per dataset and month: attempts, committed, last status, open attempts."""
     return _landing_status(_src(spark, source_dir).ingest_log())
@@ -110,7 +121,16 @@ def landing_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: rows in the trip files against rows landed and committed."""
     src = _src(spark, source_dir)
-    return _landing_reconciliation(src.landed_trips(), src.ingest_log(), src.landed_files())
+    history, files = src.ingest_log(), src.landed_files()
+    if spark.conf.get(WAREHOUSE_CONF, None):  # what was landed there counts too
+        wh = _wh(spark, source_dir, "landing_reconciliation")
+        history, files = pipeline.landing_log(wh, history), pipeline.landed_file_log(wh, files)
+    return _landing_reconciliation(src.landed_trips(), history, files)
+
+
+def repair_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land incomplete trip months again; return the rows each one held before and after."""
+    return pipeline.repair_landings(_wh(spark, source_dir, "repair_landings"), _src(spark, source_dir))
 
 
 def payload_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,16 +211,17 @@ def stg_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir, "stg_taxi_trips")
     pipeline.load_raw_trips(wh, src.landed_trips())
     pipeline.load_raw_weather(wh, _raw_weather(src))
-    publish_staging_views(spark)
-    return spark.table("stg_taxi_trips")
+    pipeline.publish_staging_views(wh)
+    return spark.table(wh.name(pipeline.TRIP_VIEW))
 
 
 def stg_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load raw weather, publish its staging view, and return it; trips aren't needed."""
     src = _src(spark, source_dir)
-    pipeline.load_raw_weather(_wh(spark, source_dir, "stg_weather"), _raw_weather(src))
-    publish_weather_view(spark)
-    return spark.table("stg_weather")
+    wh = _wh(spark, source_dir, "stg_weather")
+    pipeline.load_raw_weather(wh, _raw_weather(src))
+    publish_weather_view(spark, wh.name(pipeline.RAW_WEATHER_TABLE), wh.name(pipeline.WEATHER_VIEW))
+    return spark.table(wh.name(pipeline.WEATHER_VIEW))
 
 
 def trip_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,10 +257,9 @@ def mart_for_months(spark: SparkSession, source_dir: str, months=DEFAULT_MONTHS)
 
 
 def merge_mart_new_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the stored mart with trip months that have no committed landing yet."""
+    """Bring the stored mart up to date with new trip months and new weather."""
     src = _src(spark, source_dir)
-    wh = _wh(spark, source_dir, "merge_mart_new_months")
-    return pipeline.merge_mart_new_months(wh, src, _stg_weather(src))
+    return pipeline.merge_mart_new_months(_wh(spark, source_dir, "merge_mart_new_months"), src)
 
 
 def publish_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,7 +402,15 @@ def zone_hour_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_payment_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean staged fare and trips per pickup hour, time of day and payment method."""
-    return insights.hourly_payment_breakdown(_stg_trips(_src(spark, source_dir)))
+    src = _src(spark, source_dir)
+    if spark.conf.get(WAREHOUSE_CONF, None):
+        return hourly_breakdown_of(pipeline.current_rollup(_wh(spark, source_dir, "hourly_payment_breakdown"), src))
+    return insights.hourly_payment_breakdown(_stg_trips(src))
+
+
+def trip_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored sums per file month, day, hour and payment method up to date; return them."""
+    return rollup_figures(pipeline.current_rollup(_wh(spark, source_dir, "trip_rollup"), _src(spark, source_dir)))
 
 
 def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -431,5 +459,5 @@ def sample_staged_trips(
     spark: SparkSession, source_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """A repeatable random sample of staged trips."""
-    landed = _src(spark, source_dir).landed_trips(row_keys=True)
+    landed = _src(spark, source_dir).landed_trips(keys=ROW_KEY)
     return pipeline.stg_from_landed(stats.sample_rows(landed, fraction, seed))

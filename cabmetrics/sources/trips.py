@@ -2,24 +2,28 @@
 
 Monthly files do not all share physical types: older ones store
 passenger_count and RatecodeID as integers and have no airport_fee. Spark
-cannot read such a mix with one schema, so each group of files that shares a
-layout is read on its own, cast by column name to ``LANDED_TRIPS``, and the
-groups are combined with ``unionByName``. The plan stays one scan per group.
+cannot read such a mix with one schema, so the files are grouped by the types in
+their footers, each group is read on its own and cast by column name to
+``LANDED_TRIPS``, and the groups are combined with ``unionByName``. The plan
+stays one scan per layout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cabmetrics.functions.trips import POSITIVE_FILTER
+from cabmetrics.functions.trips import DROPOFF, PICKUP, POSITIVE_FILTER
 from cabmetrics.schemas import LANDED_TRIPS, RAW_TRIP_COLUMNS
+from cabmetrics.sources.files import read_layouts
 
-ROW_KEY = StructField("row_key", LongType())
+#: Keys that a read can add: of a row by its place, and of the file it lies in, which changes when the file does.
+ROW_KEY = {"row_key": ("_metadata.file_name", "_metadata.row_index")}
+FILE_KEY = {"file_key": ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")}
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -38,38 +42,26 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_trip_files(
-    spark: SparkSession,
-    folder: str,
-    file_groups: Sequence[tuple[str, StructType | None]],
-    months: Sequence[str] | None = None,
-    row_keys: bool = False,
+    spark: SparkSession, pattern: str, months: Sequence[str] | None = None, keys: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
-    """Read groups of trip files in ``folder`` into one DataFrame in the ``LANDED_TRIPS`` layout.
-
-    ``file_groups`` are (file-name glob, physical schema) pairs; files inside
-    one group share that layout (None infers it from the files). A declared
-    schema spares reading every footer to infer one. ``months`` keeps only
-    those file months; the predicate is pushed into each scan (and prunes
-    ``file_month=`` directories when files are stored that way). A group with
-    no files is skipped; with no trip file at all the read fails. ``row_keys``
-    adds ``row_key``, a hash of each row's file name and place in the file.
+    """Read the trip files and folders that a path pattern matches into one DataFrame in the ``LANDED_TRIPS`` layout.
+
+    ``months`` keeps only those file months; the predicate is pushed into each
+    scan (and prunes ``file_month=`` directories when files are stored that
+    way). Without any trip file the read fails. ``keys`` adds hashes of what
+    Spark knows about each row's file, such as ``ROW_KEY``.
     """
-    layout = StructType([*LANDED_TRIPS.fields, ROW_KEY]) if row_keys else LANDED_TRIPS
+    keys = keys or {}
+    layout = StructType([*LANDED_TRIPS.fields, *[StructField(name, LongType()) for name in keys]])
     frames = []
-    for pattern, schema in file_groups:
-        reader = spark.read.option("pathGlobFilter", pattern)
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(folder)
-        if not df.inputFiles():
-            continue
+    for df in read_layouts(spark, pattern):
+        if PICKUP not in df.columns or DROPOFF not in df.columns:
+            raise ValueError(f"no trip files: {df.inputFiles()[0]} has no column {PICKUP} or {DROPOFF}")
         if months is not None:
             df = df.where(F.col("file_month").isin(list(months)))
-        if row_keys:
-            df = df.withColumn(ROW_KEY.name, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        for name, parts in keys.items():
+            df = df.withColumn(name, F.xxhash64(*parts))
         frames.append(conform(df, layout))
-    if not frames:
-        raise FileNotFoundError(f"no trip files in {folder} matching {[p for p, _ in file_groups]}")
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -81,3 +73,31 @@ def positive_trips(landed: DataFrame) -> DataFrame:
 def raw_trips(landed: DataFrame) -> DataFrame:
     """The raw trip table: positive rows, thirteen columns, values unchanged."""
     return positive_trips(landed).select(*RAW_TRIP_COLUMNS)
+
+
+def file_months(landed: DataFrame) -> DataFrame:
+    """Every file month with its ``source_rows`` and ``files``, a text that changes when a file holding it does.
+
+    ``landed`` has ``file_key``. Only the month column is read.
+    """
+    per_file = landed.groupBy("file_month", "file_key").agg(F.count(F.lit(1)).alias("source_rows"))
+    files = F.concat_ws(" ", F.sum(F.col("file_key").cast("decimal(38,0)")).cast("string"), F.count(F.lit(1)).cast("string"))
+    return per_file.groupBy("file_month").agg(F.sum("source_rows").alias("source_rows"), files.alias("files"))
+
+
+def archive_trips(landed: DataFrame, parts_per_month: int = 32) -> DataFrame:
+    """Each different trip record once, with its pickup month, first file month and number of deliveries.
+
+    Records are the same if all trip columns are equal, NULL matching NULL. One
+    shuffle by pickup month and hour both brings them together and sorts them
+    for storing by month; ``parts_per_month`` spreads each month over that many
+    tasks and files.
+    """
+    columns = [name for name in LANDED_TRIPS.fieldNames() if name != "file_month"]
+    month = F.date_format(PICKUP, "yyyy-MM").alias("pickup_month")
+    part = F.pmod(F.xxhash64(PICKUP), F.lit(parts_per_month)).alias("part")
+    dealt = landed.select("*", month, part).repartition("pickup_month", "part")
+    records = dealt.groupBy("pickup_month", "part", *columns).agg(
+        F.min("file_month").alias("first_file_month"), F.count(F.lit(1)).alias("deliveries")
+    )
+    return records.select(*columns, "pickup_month", "first_file_month", "deliveries")

@@ -103,9 +103,13 @@ def payload_validation(payloads: DataFrame) -> DataFrame:
     )
 
 
-def decode_days(chosen: DataFrame) -> DataFrame:
-    """One labelled weather row per array position of each chosen response."""
+def decode_days(chosen: DataFrame, *carried: str) -> DataFrame:
+    """One labelled weather row per array position of each chosen response.
+
+    ``carried`` names columns of the response to keep; ``_pos`` is the position.
+    """
     exploded = chosen.select(
+        *[name for name in carried if name != "_pos"],
         F.col("start_month").alias("file_month"),
         "daily",
         F.posexplode(F.col("daily.time")).alias("_pos", "_time"),
@@ -116,9 +120,9 @@ def decode_days(chosen: DataFrame) -> DataFrame:
         if column == "weather_code":
             value = value.cast("bigint")
         cols.append(value.alias(column))
-    rows = exploded.select(*cols, "file_month")
+    rows = exploded.select(*cols, "file_month", *carried)
     rows = rows.withColumn("weather_label", F.expr(weather_label_sql("weather_code")))
-    return rows.select(*LANDED_WEATHER.fieldNames())
+    return rows.select(*LANDED_WEATHER.fieldNames(), *carried)
 
 
 def weather_rows(payloads: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -143,3 +147,30 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
         .where(~F.col("is_valid"))
         .select("payload_id", "start_month", "requested_at", "http_status", "reason")
     )
+
+
+#: What a date's row is taken from: the latest request, and the last position within it.
+_NEWEST = ["requested_at", "payload_id", "position"]
+
+
+def days_of_responses(payloads: DataFrame) -> DataFrame:
+    """One row per date that valid responses hold, with the values of the latest one and the ids of all."""
+    valid = validate_payloads(payloads).where("is_valid")
+    rows = decode_days(valid, "requested_at", "payload_id", "_pos").withColumnRenamed("_pos", "position").where("date IS NOT NULL")
+    return newest_per_date(rows.withColumn("payload_ids", F.array("payload_id")))
+
+
+def newest_per_date(rows: DataFrame) -> DataFrame:
+    """Merge weather rows by date; merging is the same in any order, and merging a row again changes nothing."""
+    values = [name for name in LANDED_WEATHER.fieldNames() if name not in ("date", "file_month")]
+    newest = F.max_by(F.struct(*values, *_NEWEST), F.struct(*_NEWEST)).alias("newest")
+    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("payload_ids")))).alias("payload_ids")
+    return rows.groupBy("date").agg(newest, ids).select("date", "newest.*", "payload_ids")
+
+
+def weather_days(days: DataFrame) -> DataFrame:
+    """The current weather of each date, the response it comes from, and how many hold the date."""
+    return days.select(
+        "date", *[name for name in LANDED_WEATHER.fieldNames() if name not in ("date", "file_month")],
+        "payload_id", F.size("payload_ids").cast("bigint").alias("responses"),
+    )

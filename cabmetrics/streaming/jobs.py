@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmetrics.operators.staging import stage_weather
-from cabmetrics.plans.source_folder import TRIP_FILE_GROUPS, WEATHER_PAYLOADS_FILE, SourceFolder
+from cabmetrics.plans.source_folder import STREAMED_TRIP_FILES, SourceFolder
 from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schemas import RAW_WEATHER_COLUMNS
 from cabmetrics.sources.weather import weather_rows
@@ -18,7 +18,7 @@ from cabmetrics.streaming import trips, weather
 
 
 def _trip_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trips.trip_file_stream(spark, source_dir, TRIP_FILE_GROUPS)
+    return trips.trip_file_stream(spark, source_dir, STREAMED_TRIP_FILES)
 
 
 def stream_load_raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,5 +50,5 @@ def stream_rejection_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_weather_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land weather responses as they arrive, newest valid one per month; return the landed rows."""
     wh = Warehouse.for_job(spark, source_dir, "stream_weather_landing")
-    stream = weather.payload_file_stream(spark, source_dir, WEATHER_PAYLOADS_FILE)
+    stream = weather.payload_file_stream(spark, SourceFolder(spark, source_dir).weather_files)
     return weather.stream_weather_landing(wh, stream)

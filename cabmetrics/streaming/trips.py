@@ -27,7 +27,7 @@ from cabmetrics.operators.marts import daily_sum_columns, finish_daily, join_dai
 from cabmetrics.operators.quality import KEPT
 from cabmetrics.operators.staging import stage_trips, with_rejection_reason
 from cabmetrics.plans.warehouse import Warehouse
-from cabmetrics.schemas import LANDED_TRIPS, RAW_TRIPS
+from cabmetrics.schemas import LANDED_TRIPS
 from cabmetrics.sources.trips import conform, raw_trips
 
 # New files per micro-batch and file layout. Monthly files are large, so a
@@ -44,17 +44,16 @@ def trip_file_stream(
 ) -> DataFrame:
     """Stream trip files of ``folder`` in the ``LANDED_TRIPS`` layout.
 
-    ``file_groups`` are (file glob, physical schema) pairs, one per file
-    layout; a group may have no files yet. Each micro-batch takes at most
+    ``file_groups`` are (name pattern of files or folders, physical schema)
+    pairs, one per layout; a group may have no files yet. Each micro-batch takes at most
     ``files_per_trigger`` new files per group.
     """
     streams = []
     for pattern, schema in file_groups:
         stream = (
             spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder)
+            .parquet(f"{folder.rstrip('/')}/{pattern}")
         )
         streams.append(conform(stream, LANDED_TRIPS))
     return reduce(lambda a, b: a.unionByName(b), streams)
@@ -75,8 +74,7 @@ def stream_raw_trips(wh: Warehouse, landed_stream: DataFrame, table: str = "raw.
     stream has a folder of its own, because a batch load that replaced the
     table would delete that log; the catalog name points to what ran last.
     """
-    folder = f"streamed.{table}"
-    path = wh.path(folder)
+    path = wh.path(f"streamed.{table}")
     _run(
         raw_trips(landed_stream)
         .writeStream.format("parquet")
@@ -85,7 +83,7 @@ def stream_raw_trips(wh: Warehouse, landed_stream: DataFrame, table: str = "raw.
         .outputMode("append"),
         "stream_raw_trips",
     )
-    wh.register(table, RAW_TRIPS, folder)
+    wh.register(table, path)
     return wh.spark.read.parquet(path)
 
 
@@ -96,7 +94,7 @@ def _replace_each_batch(wh: Warehouse, table: str, finish: Callable[[DataFrame],
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        wh.replace_table(finish(batch), table, count_rows=False)
+        wh.replace_table(finish(batch), table)
 
     return handle
 
@@ -126,7 +124,7 @@ def stream_mart(wh: Warehouse, landed_stream: DataFrame, stg_weather: DataFrame)
     """
     sums = stage_trips(raw_trips(landed_stream)).groupBy("pickup_date").agg(*daily_sum_columns())
     days = _aggregate_stream(wh, sums, "streamed.daily_trips", finish_daily, "mart_daily_metrics")
-    wh.replace_table(join_daily_weather(days, stg_weather), "streamed.mart_daily_metrics", count_rows=False)
+    wh.replace_table(join_daily_weather(days, stg_weather), "streamed.mart_daily_metrics")
     return sort_by_date(wh.table("streamed.mart_daily_metrics"))
 
 

@@ -23,14 +23,13 @@ QUARANTINE_TABLE = "quarantine.weather_payloads"
 
 
 def payload_file_stream(
-    spark: SparkSession, folder: str, pattern: str, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, pattern: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Stream stored weather responses from files of ``folder`` matching ``pattern``."""
+    """Stream stored weather responses from the files and folders that a path pattern matches."""
     return (
         spark.readStream.schema(WEATHER_PAYLOADS)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .parquet(pattern)
     )
 
 

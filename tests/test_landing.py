@@ -66,25 +66,26 @@ def test_export_writes_one_file_and_reruns_match(spark, sf0001, warehouse):
     export_dir = wh.path(pipeline.EXPORT_FOLDER).replace("file:", "")
     assert len(glob.glob(os.path.join(export_dir, "*.parquet"))) == 1
     assert diff(first, _rows(jobs.mart_daily_metrics(spark, sf0001))) is None
-    assert spark.table("quality.trip_profile").count() == 1
-    assert spark.table("quality.weather_profile").first().days > 0
-    assert spark.table("quality.not_null_checks").first().passed
+    assert spark.table(wh.name("quality.trip_profile")).collect() == jobs.trip_profile(spark, sf0001).collect()
+    assert spark.table(wh.name("quality.weather_profile")).first().days > 0
+    assert spark.table(wh.name("quality.not_null_checks")).first().passed
 
 
 def test_staging_views_follow_replaced_raw_table(spark, sf0001, warehouse):
     jobs.stg_taxi_trips(spark, sf0001)
-    before = spark.table("stg_taxi_trips").count()
     wh = Warehouse.for_job(spark, sf0001, "stg_taxi_trips")
+    view = wh.name(pipeline.TRIP_VIEW)
+    before = spark.table(view).count()
     pipeline.load_raw_trips(wh, SourceFolder(spark, sf0001).landed_trips(["2023-01"]))
-    after = spark.table("stg_taxi_trips").count()
+    after = spark.table(view).count()
     assert 0 < after < before
 
 
 def test_missing_trip_files_fail(spark, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no data files"):
         jobs.load_raw_trips(spark, str(tmp_path / "missing"))
     (tmp_path / "empty").mkdir()
-    with pytest.raises(FileNotFoundError, match="no trip files"):
+    with pytest.raises(FileNotFoundError, match="no data files"):
         jobs.load_raw_trips(spark, str(tmp_path / "empty"))
 
 
@@ -127,12 +128,29 @@ def test_weather_view_needs_no_trips(spark, sf0001, tmp_path):
     assert diff(_rows(jobs.stg_weather(spark, str(tmp_path))), _rows(jobs.stg_weather(spark, sf0001))) is None
 
 
-def test_managed_tables_of_others_are_never_dropped(spark, sf0001, warehouse):
-    spark.sql("DROP TABLE IF EXISTS mart_daily_metrics")
-    spark.range(3).write.saveAsTable("mart_daily_metrics")
+def test_tables_of_others_are_never_replaced(spark, sf0001, warehouse):
+    name = Warehouse(spark, warehouse).name(pipeline.MART_TABLE)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.range(3).write.saveAsTable(name)
     try:
-        with pytest.raises(ValueError, match="managed table"):
+        with pytest.raises(ValueError, match="didn't create"):
             jobs.mart_daily_metrics(spark, sf0001)
-        assert spark.table("mart_daily_metrics").count() == 3
+        assert spark.table(name).count() == 3
     finally:
-        spark.sql("DROP TABLE mart_daily_metrics")
+        spark.sql(f"DROP TABLE {name}")
+
+
+def test_repaired_landings_are_complete(spark, sf0001, warehouse):
+    before = {r.file_month: r for r in jobs.landing_reconciliation(spark, sf0001).collect()}
+    repaired = jobs.repair_landings(spark, sf0001).where("repaired").collect()
+    assert repaired
+    after = {r.file_month: r for r in jobs.landing_reconciliation(spark, sf0001).collect()}
+    for row in repaired:
+        assert not before[row.file_month].complete and after[row.file_month].complete
+        assert row.rows_after == after[row.file_month].source_rows
+    months = [row.file_month for row in repaired]
+    wh, src = Warehouse(spark, warehouse), SourceFolder(spark, sf0001)
+    assert diff(_rows(pipeline.read_landed_trips(wh, months)), _rows(src.landed_trips(months))) is None
+    assert jobs.repair_landings(spark, sf0001).where("repaired").count() == 0
+    jobs.land_trip_months(spark, sf0001)
+    assert jobs.landing_reconciliation(spark, sf0001).where("NOT complete AND source_rows > 0").count() == 0
