@@ -17,11 +17,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# A quotation mark opens a value only right behind an equals sign; elsewhere it is a character like any other.
+_ATTRIBUTES = r"(?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=(?!\s*[\"']))*"
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|canvas|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|canvas)\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -40,6 +42,14 @@ _OTHER_NAMES = frozenset(
     "disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification overlay paywall popup promo promotion "
     "recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget".split()
 )
+#: Words that leave a name's meaning as it is: ad-box-2 is an ad, but notice-period is no notice.
+_NEUTRAL_NAMES = frozenset(
+    "area bar block body bottom box btn button buttons card center container content desktop float footer form group header holder icon icons inline inner "
+    "item items label large left link links list main medium message mobile module outer panel post posts right row section site slot small sticky text top "
+    "unit user widget wrap wrapper".split()
+)
+#: Words that articles use for sections of their own.
+_SECTION_NAMES = frozenset(["discussion"])
 #: Classes that tell what a page has or lacks, such as has-sidebar; they don't describe the element itself.
 _PAGE_STATE = re.compile(r"\b(?:has|have|no|with|without)[-_][\w-]+", re.I)
 _CONTENT_NAMES = frozenset("article articlebody content entry main maincontent post story".split())
@@ -87,7 +97,13 @@ def _described(tag: str, attributes: str, above: _Open, at: int, page_wrappers:
     if tag in ("html", "body"):  # their classes describe the whole page
         return _Open(tag, False, above.content, above.link)
     closed = above.closed or tag in _OTHER_TAGS and tag != "form" or tag == "header" and not above.content or bool(_HIDDEN.search(attributes))
-    named = tag == "form" or not _OTHER_NAMES.isdisjoint(names) or "header" in names and not above.content
+    if above.content:
+        # An article's own parts may have such words in their names; all of the name has to fit.
+        parts = [set(re.findall(r"[a-z]+", name)) for value in values for name in value.split()]
+        fitting = any(part & _OTHER_NAMES - _SECTION_NAMES and part <= _OTHER_NAMES | _NEUTRAL_NAMES for part in parts)
+    else:
+        fitting = not _OTHER_NAMES.isdisjoint(names)
+    named = tag == "form" or fitting or "header" in names and not above.content
     wrappers = above.wrappers
     if named and not closed:
         wrappers = (*wrappers, _Wrapper(at, tag == "form" or not names.isdisjoint(("form", "sidebar"))))

@@ -168,3 +168,14 @@ def test_quality_on_held_out_texts(spark, as_documents):
     every = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)] + [(400, 0), (401, 0)], "doc_id bigint, quality int")
     judged = [r.predicted == int(r.doc_id % 4 > 0) for r in score_quality(as_documents(texts), every).collect() if r.held_out and r.doc_id < 400]
     assert sum(judged) / len(judged) > 0.95
+
+
+def test_articles_keep_parts_with_telling_names():
+    """A made-up scientific article, with a menu, an advert and comments that don't belong to it."""
+    page = """<nav>Menu</nav><article><h1>Heat</h1><p data-x=it's>Hello world, don't stop.</p><p title=it's>Second.</p>
+        <section id="related-work"><p>Others measured too.</p></section><div class="notice-period">Three months.</div>
+        <section id=discussion><p>It follows that <math><mi>E</mi><mo>=</mo><mn>3</mn></math> holds.</p></section>
+        <div class="ad-box-2">Buy now</div><div class="related-posts">More</div><div id="comments">First!</div></article>"""
+    assert main_text(page) == "\n".join(
+        ["Heat", "Hello world, don't stop.", "Second.", "Others measured too.", "Three months.", "It follows that E=3 holds."]
+    )
