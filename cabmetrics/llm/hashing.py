@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[65:91] = LOWER_VALUES[97:123]
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
+#: Polynomials modulo a power of two can't tell some strings of 512 bytes and more apart, so long words get another hash.
+LONG_WORD = 256
 #: Bytes hashed at a time; some 40 bytes of memory go with each.
 PIECE = 1 << 20
 
@@ -77,6 +80,10 @@ def word_hashes(hasher: Hasher, data: np.ndarray) -> tuple[np.ndarray, np.ndarra
         solid = np.zeros(len(piece) + 2, np.int8)
         solid[1:-1] = ~WHITE[piece]
         edges = np.flatnonzero(np.diff(solid))
-        hashes.append(hasher.between(hasher.prefix_sums(piece), edges[::2], edges[1::2]))
+        found = hasher.between(hasher.prefix_sums(piece), edges[::2], edges[1::2])
+        for i in np.flatnonzero(edges[1::2] - edges[::2] >= LONG_WORD):
+            word = hasher.values[piece[edges[2 * i] : edges[2 * i + 1]]].tobytes()
+            found[i] = int.from_bytes(hashlib.sha256(word).digest()[:8], "little")
+        hashes.append(found)
         places.append(edges[::2] + start)
     return np.concatenate(hashes), np.concatenate(places)

@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cabmetrics.llm.components import connected_components
@@ -143,3 +144,13 @@ def test_empty_tables(as_documents):
     nothing = as_documents(["x"]).where("false")
     for operator in (exact_duplicates, similar_documents, remove_repeated_passages):
         assert operator(nothing).collect() == []
+
+
+@pytest.mark.parametrize("length", [512, 1024, 4096])
+def test_different_long_words_never_link(as_documents, length):
+    """Made-up words of two letters on which polynomials modulo a power of two agree."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(length))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rest = prose(77, 3)
+    found = similar_documents(as_documents([f"{word} {rest}", f"{other} {rest}", f"{word}  {rest}"]))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1, 2: 0}
