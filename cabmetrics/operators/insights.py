@@ -153,23 +153,26 @@ def _weather_uplift_by(trips: DataFrame, stg_weather: DataFrame, key: str) -> Da
     per_key = trips.groupBy("pickup_date", key).agg(F.count(F.lit(1)).alias("_trips"))
     cohorts = broadcast_if_bounded(date_cohorts(stg_weather))
     tagged = per_key.join(cohorts, "pickup_date", "inner")
-    days = tagged.groupBy("cohort").agg(F.countDistinct("pickup_date").alias("_days"))
-    sums = tagged.groupBy(key).agg(
-        F.sum(F.when(F.col("cohort") == FAIR, F.col("_trips")).otherwise(0)).alias("_fair"),
-        F.sum(F.when(F.col("cohort") == BAD, F.col("_trips")).otherwise(0)).alias("_bad"),
+    # Each date counts once, with its first key; the few keys then add up the days of all of them.
+    first = F.row_number().over(Window.partitionBy("pickup_date").orderBy(key)) == 1
+    sums = (
+        tagged.withColumn("_first", first)
+        .groupBy(key)
+        .agg(
+            F.sum(F.when(F.col("cohort") == FAIR, F.col("_trips")).otherwise(0)).alias("_fair"),
+            F.sum(F.when(F.col("cohort") == BAD, F.col("_trips")).otherwise(0)).alias("_bad"),
+            F.count_if(F.col("_first") & (F.col("cohort") == FAIR)).alias("_fair_first"),
+            F.count_if(F.col("_first") & (F.col("cohort") == BAD)).alias("_bad_first"),
+        )
     )
-    # One row of two day counts, read once and used as literals.
-    counts = days.agg(
-        F.coalesce(F.max(F.when(F.col("cohort") == FAIR, F.col("_days"))), F.lit(0)).alias("fair"),
-        F.coalesce(F.max(F.when(F.col("cohort") == BAD, F.col("_days"))), F.lit(0)).alias("bad"),
-    ).first()
+    every_key = Window.partitionBy()
     delta = (
         "CASE WHEN fair_days = 0 OR bad_days = 0 OR _fair = 0 THEN NULL ELSE "
         "CAST((_bad * fair_days - _fair * bad_days) * 100 AS DOUBLE) / CAST(bad_days * _fair AS DOUBLE) END"
     )
     return (
-        sums.withColumn("fair_days", F.lit(counts.fair).cast("bigint"))
-        .withColumn("bad_days", F.lit(counts.bad).cast("bigint"))
+        sums.withColumn("fair_days", F.sum("_fair_first").over(every_key))
+        .withColumn("bad_days", F.sum("_bad_first").over(every_key))
         .select(
             key,
             "fair_days",
