@@ -31,9 +31,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 #: Bytes of text hashed at a time; some 100 bytes of memory go with each.
-BLOCK = 1 << 20
-#: Sequences that a task adds up at a time; some 60 bytes of memory go with each.
-COUNTED_AT_ONCE = 1 << 22
+BLOCK = 1 << 19
+#: Sequences that a task adds up at a time; some 40 bytes of memory go with each.
+COUNTED_AT_ONCE = 3 << 20
 UNKNOWN_LANGUAGE = "und"
 #: Moduli of the two halves of a fingerprint and of its check. Their bits decide how much is shuffled.
 PRIMES = (2**29 - 3, 2**29 - 33, 2**24 - 3)
@@ -179,17 +179,26 @@ class Counts(NamedTuple):
 
     @classmethod
     def merged(cls, found: list[Counts]) -> Counts:
-        """Add up what several counts say of the same sequences; sorted by fingerprint."""
-        fingerprint, check, doc, times = (np.concatenate(column) for column in zip(*found))
+        """Add up what several counts say of the same sequences; sorted by fingerprint.
+
+        Empties ``found``, so that each column is in memory no longer than needed.
+        """
+        columns = [list(column) for column in zip(*found)]
+        found.clear()
+        fingerprint, check = np.concatenate(columns[0]), np.concatenate(columns[1])
+        columns[0] = columns[1] = []
         order = np.argsort(fingerprint)
-        same = fingerprint[order[1:]] == fingerprint[order[:-1]]
-        if (check[order[1:]] != check[order[:-1]])[same].any():  # different sequences share a fingerprint
-            order = np.lexsort((check, fingerprint))
-        fingerprint, check = fingerprint[order], check[order]
         new = np.ones(len(order), bool)
-        new[1:] = (fingerprint[1:] != fingerprint[:-1]) | (check[1:] != check[:-1])
+        new[1:] = np.diff(fingerprint[order]) != 0
+        other = np.diff(check[order]) != 0
+        if (other & ~new[1:]).any():  # different sequences share a fingerprint
+            order = np.lexsort((check, fingerprint))
+            new[1:] = (np.diff(fingerprint[order]) != 0) | (np.diff(check[order]) != 0)
         at = np.flatnonzero(new)
-        return cls(fingerprint[at], check[at], doc[order[at]], np.add.reduceat(times[order], at))
+        first = order[at]
+        fingerprint, check = fingerprint[first], check[first]
+        times = np.add.reduceat(np.concatenate(columns.pop())[order], at, dtype=np.int64)
+        return cls(fingerprint, check, np.concatenate(columns.pop())[first], times)
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -237,11 +246,11 @@ def count_sequences(texts: DataFrame, longest: int, least: int) -> DataFrame:
             docs, languages = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             for parts in fingerprinter.parts(batch.column(2).to_pylist()):
                 some = fingerprinter.sequences(parts, languages)
-                found.append(Counts(some.fingerprint, some.check, docs[some.row], some.times))
+                found.append(Counts(some.fingerprint, some.check, docs[some.row], some.times.astype(np.int32)))
                 size += len(some.times)
                 if size >= COUNTED_AT_ONCE:
                     yield from ranged(found)
-                    found, size = [], 0
+                    size = 0
         if found:
             yield from ranged(found)
 
@@ -255,7 +264,6 @@ def count_sequences(texts: DataFrame, longest: int, least: int) -> DataFrame:
         for row in (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
             if row[0] != current and found:
                 yield frequent(found)
-                found = []
             current = row[0]
             steps, check, doc, times = (unpacked(data, row[1]) for data in row[2:])
             fingerprint = np.cumsum(steps.view(np.int64)) + current * width
