@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics.schemas import INGEST_LOG, LANDED_FILES, LANDED_TRIPS, LEGACY_TRIP_FILE, WEATHER_PAYLOADS
 from cabmetrics.sources.files import data_files, read_layouts
-from cabmetrics.sources.trips import conform, read_trip_files
+from cabmetrics.sources.trips import conform, one_layout
 
 TRIP_FILES_CONF = "spark.cabmetrics.trip.files"
 #: Names of the files and folders that hold trips, unless the setting above says otherwise.
@@ -46,7 +46,12 @@ class SourceFolder:
 
     def landed_trips(self, months: Sequence[str] | None = None, keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
         """All delivered trip rows with their file month, in one layout."""
-        return read_trip_files(self.spark, self.trip_files, months, keys)
+        return one_layout(self._trips_by_layout, months, keys)
+
+    @cached_property
+    def _trips_by_layout(self) -> list[DataFrame]:
+        """The trip files found when they were first asked for; one job reads their footers once."""
+        return read_layouts(self.spark, self.trip_files)
 
     def state(self) -> str:
         """A text that changes when a trip or weather file is added, removed or replaced.

@@ -13,13 +13,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cabmetrics.functions.trips import DROPOFF, PICKUP, POSITIVE_FILTER
 from cabmetrics.schemas import LANDED_TRIPS, RAW_TRIP_COLUMNS
-from cabmetrics.sources.files import read_layouts
 
 #: Keys that a read can add: of a row by its place, and of the file it lies in, which changes when the file does.
 ROW_KEY = {"row_key": ("_metadata.file_name", "_metadata.row_index")}
@@ -41,20 +40,20 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_trip_files(
-    spark: SparkSession, pattern: str, months: Sequence[str] | None = None, keys: Mapping[str, Sequence[str]] | None = None
+def one_layout(
+    trip_files: Sequence[DataFrame], months: Sequence[str] | None = None, keys: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
-    """Read the trip files and folders that a path pattern matches into one DataFrame in the ``LANDED_TRIPS`` layout.
+    """Trip files as read by ``read_layouts``, in one DataFrame in the ``LANDED_TRIPS`` layout.
 
     ``months`` keeps only those file months; the predicate is pushed into each
     scan (and prunes ``file_month=`` directories when files are stored that
-    way). Without any trip file the read fails. ``keys`` adds hashes of what
+    way). Files that hold no trips make it fail. ``keys`` adds hashes of what
     Spark knows about each row's file, such as ``ROW_KEY``.
     """
     keys = keys or {}
     layout = StructType([*LANDED_TRIPS.fields, *[StructField(name, LongType()) for name in keys]])
     frames = []
-    for df in read_layouts(spark, pattern):
+    for df in trip_files:
         if PICKUP not in df.columns or DROPOFF not in df.columns:
             raise ValueError(f"no trip files: {df.inputFiles()[0]} has no column {PICKUP} or {DROPOFF}")
         if months is not None:
