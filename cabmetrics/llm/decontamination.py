@@ -22,8 +22,8 @@ UNITS = (
     "meters metres kilometers kilometres miles feet inches grams kilograms pounds liters litres percent dollars euros cents mph kph "
     "°c °f % $ € £"
 )
-#: Benchmark windows up to this number are broadcast (about 60 bytes each); more are joined by shuffle.
-BROADCAST_WINDOWS = 1_000_000
+#: The filter of benchmark keys has at most 2 to this power rows, some 50 bytes each where it is broadcast.
+FILTER_BITS = 20
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 #: Scripts without spaces between words; each of their characters counts as a word.
 UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
@@ -59,6 +59,21 @@ def template_windows(rows: DataFrame, id_col: str, text_col: str, words: int) ->
     return split.where(F.size("template") >= words).withColumn("start", starts).withColumn("key", key)
 
 
+def with_known_keys(windows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``windows`` whose ``key`` is among those of ``known``, and few others.
+
+    A Bloom filter of the known keys is broadcast, whose size is bounded
+    however many there are: the first bits of a key choose a row, and three
+    groups of its last bits choose bits of that row. So only rows that are
+    likely to match are shuffled by their key afterwards.
+    """
+    row = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("key", 6 * i).bitwiseAND(63).cast("int")) for i in range(3)]
+    marked = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    filled = known.groupBy(row.alias("filter_row")).agg(F.bit_or(marked).alias("filter_bits"))
+    return windows.join(F.broadcast(filled), row == F.col("filter_row")).where(F.col("filter_bits").bitwiseAND(marked) == marked)
+
+
 def literal_words(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id`` and ``literal``: the lower-case words of a text, each with the number of the spaced word it stands in."""
     spaced = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"\s+", " ")), " ")
@@ -69,26 +84,33 @@ def literal_words(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def whole_items(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame | None:
     """Places where all literal words of an item stand in a row; None without items.
 
-    ``items`` has ``id`` and ``literal``. The first words of an item, ``words``
-    at most, are hash-joined; the others are compared where these match.
+    ``items`` has ``id`` and ``literal``. An item is cut into pieces of
+    ``words`` words, the last of which may overlap the one before; shorter items
+    are one piece. Pieces are hash-joined, and all of an item's have to stand at
+    one offset.
     """
-    items = stored(items.select(F.col("id").alias("item"), F.col("literal.word").alias("item_literal"), F.least(F.size("literal"), F.lit(words)).alias("length")).where("length > 0").distinct())
-    lengths = sorted(row["length"] for row in items.select("length").distinct().collect())
+    size = F.size("literal")
+    items = items.where(size > 0).select(F.col("id").alias("item"), F.col("literal.word").alias("literal")).distinct()
+    items = items.withColumns({"version": F.xxhash64("literal"), "length": F.least(size, F.lit(words))})
+    items = items.withColumn("starts", F.array_union(F.sequence(F.lit(0), size - F.col("length"), F.lit(words)), F.array(size - F.col("length"))))
+    items = items.withColumns({"item_start": F.explode("starts"), "pieces": F.size("starts")})
+    pieces = stored(items.select("item", "version", "pieces", "length", "item_start", F.slice("literal", F.col("item_start") + 1, F.col("length")).alias("piece")))
+    lengths = sorted(row["length"] for row in pieces.select("length").distinct().collect())
     if not lengths:
         return None
 
     def key(literal: str, start: Column, length: int) -> Column:
         return F.xxhash64(F.lit(length), *[F.get(literal, start + i) for i in range(length)])
 
-    by_length = F.coalesce(*[F.when(F.col("length") == n, key("item_literal", F.lit(0), n)) for n in lengths])
-    items = items.select("item", "item_literal", by_length.alias("item_key"))
-    few = items.count() <= BROADCAST_WINDOWS
+    pieces = pieces.withColumn("key", F.coalesce(*[F.when(F.col("length") == n, key("piece", F.lit(0), n)) for n in lengths]))
     split = literal_words(docs, id_col, text_col).select("id", F.col("literal.word").alias("literal"), F.col("literal.at").alias("at")).where(F.size("literal") >= lengths[0])
     starts = split.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("literal") - lengths[0])))
     keys = starts.withColumn("key", F.explode(F.array(*[key("literal", F.col("start"), n) for n in lengths])))
-    found = keys.join(F.broadcast(items) if few else items, F.col("key") == F.col("item_key"))
-    found = found.where(F.slice("literal", F.col("start") + 1, F.size("item_literal")) == F.col("item_literal"))
-    return found.groupBy("id", "item").agg(F.min(F.get("at", F.col("start"))).alias("offset"))
+    likely = with_known_keys(keys, pieces).select("id", "start", "key", F.get("at", F.col("start")).alias("at"), F.slice("literal", F.col("start") + 1, words).alias("found"))
+    found = likely.join(pieces, "key").where(F.slice("found", F.lit(1), F.col("length")) == F.col("piece"))
+    places = found.groupBy("id", "item", "version", "pieces", (F.col("start") - F.col("item_start")).alias("first"))
+    whole = places.agg(F.collect_set("item_start").alias("hits"), F.min("at").alias("at")).where(F.size("hits") == F.col("pieces"))
+    return whole.groupBy("id", "item").agg(F.min("at").alias("offset"))
 
 
 def benchmark_leaks(
@@ -123,7 +145,7 @@ def benchmark_leaks(
         template_windows(benchmark, item_col, item_text_col, words)
         .where(sum(placeholder) <= words // 2)
         .select(
-            F.col("key").alias("item_key"), F.col("id").alias("item"), F.col("start").alias("item_start"),
+            "key", F.col("id").alias("item"), F.col("start").alias("item_start"),
             F.slice("template", F.col("start") + 1, words).alias("item_template"), F.slice("raw", F.col("start") + 1, words).alias("item_raw"),
             F.size("template").alias("item_words"),
         )
@@ -132,14 +154,16 @@ def benchmark_leaks(
     first = F.get("item_template", F.lit(0))
     as_name = F.concat(F.array(F.lit(NAME)), F.slice("item_template", 2, words - 1))
     inside = item_windows.where((F.col("item_start") == 0) & ~first.isin(NUMBER, UNIT, NAME) & F.get("item_raw", F.lit(0)).rlike(r"^\p{Lu}\p{Ll}+(?![\p{L}\p{N}])"))
-    inside = inside.withColumn("item_template", as_name).withColumn("item_key", F.xxhash64(*[F.get("item_template", F.lit(i)) for i in range(words)]))
+    inside = inside.withColumn("item_template", as_name).withColumn("key", F.xxhash64(*[F.get("item_template", F.lit(i)) for i in range(words)]))
     item_windows = stored(item_windows.unionByName(inside))
     windows_of = item_windows.groupBy(F.col("item").alias("of")).agg(F.countDistinct("item_start").alias("windows"), F.max("item_words").alias("item_words"))
-    few = item_windows.count() <= BROADCAST_WINDOWS
-    found = template_windows(docs, id_col, text_col, words).join(F.broadcast(item_windows) if few else item_windows, F.col("key") == F.col("item_key"))
+    likely = with_known_keys(template_windows(docs, id_col, text_col, words), item_windows)
+    # From here on a window has its own few words, never those of its whole document.
+    likely = likely.select("id", "start", "key", *[F.slice(c, F.col("start") + 1, words).alias(c) for c in ("template", "raw")])
     found = stored(
-        found.where(F.slice("template", F.col("start") + 1, words) == F.col("item_template"))
-        .select("id", "item", (F.col("start") - F.col("item_start")).alias("offset"), "item_start", "item_template", "item_raw", F.slice("raw", F.col("start") + 1, words).alias("raw"))
+        likely.join(item_windows, "key")
+        .where(F.col("template") == F.col("item_template"))
+        .select("id", "item", (F.col("start") - F.col("item_start")).alias("offset"), "item_start", "item_template", "item_raw", "raw")
         .dropDuplicates(["id", "item", "offset", "item_start"])
     )
 

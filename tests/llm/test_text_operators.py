@@ -1,11 +1,12 @@
 import hashlib
+import random
 import re
 import zlib
 
 import pytest
 
 from cabmetrics.llm.chat_template import CHATML, TemplateError, compile_template, conversation_digests, format_conversations, read_back
-from cabmetrics.llm.decontamination import benchmark_leaks
+from cabmetrics.llm.decontamination import benchmark_leaks, template_windows, with_known_keys
 from cabmetrics.llm.html_text import extract_main_text, main_text
 from cabmetrics.llm.license_scan import LicenseTemplate, scan_licenses
 from cabmetrics.llm.mixing import mix_sources, repeat_documents
@@ -53,6 +54,57 @@ def test_items_without_windows_are_found_as_they_are(spark, as_documents):
     assert found == {(0, 0): (20, 1, 0), (1, 1): (0, 1, 0), (2, 2): (1, 1, 0), (3, 3): (1, 1, 0), (4, 3): (1, 1, 1)}
 
 
+def brute_leaks(texts, items, words=8):
+    """Which texts hold which items, from lower-case words alone (for texts without numbers, names or units)."""
+    found = set()
+    for i, text in enumerate(texts):
+        split = (text or "").replace(".", "").lower().split()
+        for j, item in enumerate(items):
+            wanted = item.split()
+            hits = {}
+            for a in range(len(split) - words + 1):
+                for b in range(len(wanted) - words + 1):
+                    if split[a : a + words] == wanted[b : b + words]:
+                        hits.setdefault(a - b, set()).add(b)
+            if any(len(h) >= 0.5 * (len(wanted) - words + 1) for h in hits.values()):
+                found.add((i, j))
+    return found
+
+
+def test_leaks_equal_brute_force_without_shuffling_texts(spark, as_documents):
+    items = [prose(300 + i, 12 + i) for i in range(25)]
+    draw = random.Random(5)
+    texts = [None, "", *items[:3]]
+    for i in range(80):  # parts of items, from hardly any to all, inside other text
+        part = items[i % 25].split()
+        a, b = sorted(draw.sample(range(len(part) + 1), 2))
+        texts.append(f"{prose(400 + i, 300)} {' '.join(part[a:b])} {prose(500 + i, 300)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    expected = brute_leaks(texts, items)
+    assert 10 < len(expected) < 80
+    found = benchmark_leaks(as_documents(texts), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+    # Hardly any window of other text passes the filter, so texts never meet the benchmark by shuffle.
+    windows = template_windows(as_documents(texts), "doc_id", "text", 8)
+    known = template_windows(benchmark, "item_id", "text", 8)
+    exact = windows.join(known.select("key").distinct(), "key", "left_semi").count()
+    assert exact <= with_known_keys(windows, known).count() <= exact + windows.count() // 1000
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert {(r.doc_id, r.item_id) for r in benchmark_leaks(as_documents(texts), benchmark).collect()} == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_long_series_are_found_whole(spark, as_documents):
+    series = " ".join(str(i * i) for i in range(3, 24))
+    benchmark = spark.createDataFrame([(1, series), (1, "5 6 7"), (2, series + " 577")], "item_id bigint, text string")
+    texts = [f"a b {series}.", series.replace("256", "257"), f"x 5 6 7 {series} 577 y", series[: series.index(" 400")] + " 5, 6"]
+    found = {(r.doc_id, r.item_id): r.start for r in benchmark_leaks(as_documents(texts), benchmark).collect()}
+    assert found == {(0, 1): 2, (2, 1): 1, (2, 2): 4}
+
+
 def test_mix_reaches_targets_and_repeats_rows(as_documents):
     texts = [prose(i, 5 + i % 40) for i in range(600)] + [None, ""]
     sources = [("a", "b", "c", None)[i % 4] if i > 30 else "tiny" for i in range(602)]
