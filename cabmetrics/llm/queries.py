@@ -23,8 +23,8 @@ LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all right
 #: Host rules as (verdict, host, path).
 HOST_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
-#: Parts of host names that mark unwanted sites; they train the rejected model.
-UNWANTED_HOST_TERMS = ("casino", "bets", "poker", "adult", "porn", "xxx", "spam", "pills", "viagra", "ads-", "track")
+#: Whole words of host names that mark unwanted sites; they train the rejected model.
+UNWANTED_HOST_WORDS = ("casino", "bets", "poker", "adult", "porn", "xxx", "spam", "pills", "viagra", "ads")
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked."""
-    return filter_urls(table(spark, source_dir, "pages"), HOST_RULES, UNWANTED_HOST_TERMS)
+    return filter_urls(table(spark, source_dir, "pages"), HOST_RULES, UNWANTED_HOST_WORDS)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ on the accepted URLs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,10 +103,49 @@ def url_scores(urls: DataFrame, ratios: list[DataFrame]) -> DataFrame:
     return rows.groupBy("id").agg(F.avg(F.coalesce(*known, F.lit(0.0))).alias("score"))
 
 
+def url_parts(pages: DataFrame, rejected_words: Sequence[str], id_col: str, url_col: str) -> DataFrame:
+    """``id``, ``host``, ``path``, and ``rejected``: whether a whole word of the host is among ``rejected_words``.
+
+    Words of a host stand between dots and hyphens, so ``racetrack.org`` isn't taken for ``track``.
+    """
+    parts = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    unwanted = F.array(*[F.lit(word) for word in rejected_words]).cast("array<string>")
+    return parts.withColumn("rejected", F.arrays_overlap(F.split("host", "[.-]"), unwanted))
+
+
+def judge_urls(urls: DataFrame, training: DataFrame, accepted_kept: float) -> DataFrame:
+    """Add ``score`` and ``blocked`` to ``urls`` by models of ``training``, both from ``url_parts``.
+
+    The threshold is the score under which ``accepted_kept`` of the accepted
+    training URLs lie, and never below 0.
+    """
+    ratios = likelihood_ratios(training.where("host <> ''"))
+    scores = stored(url_scores(urls, ratios)).withColumnRenamed("id", "scored")
+    judged = urls.join(scores, F.col("id").eqNullSafe(F.col("scored")), "left").drop("scored")
+    known = judged if training is urls else url_scores(training, ratios).join(training, "id")
+    threshold = known.where("not rejected and host <> ''").agg(F.percentile_approx("score", accepted_kept, 10_000)).first()[0] or 0.0
+    return judged.withColumn("blocked", (F.col("host") != "") & (F.col("score") > max(0.0, threshold)))
+
+
+def held_out_errors(
+    pages: DataFrame, rejected_words: Sequence[str], id_col: str = "page_id", url_col: str = "url", accepted_kept: float = 0.995, folds: int = 5
+) -> DataFrame:
+    """How the models judge hosts that they were not trained on.
+
+    Hosts are dealt into ``folds`` by their hash; each fold is judged by models
+    of the others. Returns a row per value of ``rejected``: ``urls`` and
+    ``wrong``, the number of them that got the other verdict.
+    """
+    parts = stored(url_parts(pages, rejected_words, id_col, url_col).where("host <> ''"))
+    fold = F.pmod(F.xxhash64("host"), F.lit(folds))
+    judged = [judge_urls(parts.where(fold == i), parts.where(fold != i), accepted_kept) for i in range(folds)]
+    return reduce(DataFrame.unionByName, judged).groupBy("rejected").agg(F.count(F.lit(1)).alias("urls"), F.count_if(F.col("blocked") != F.col("rejected")).alias("wrong"))
+
+
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
-    rejected_terms: Sequence[str],
+    rejected_words: Sequence[str],
     id_col: str = "page_id",
     url_col: str = "url",
     accepted_kept: float = 0.995,
@@ -113,26 +153,18 @@ def filter_urls(
     """Allow or block every URL.
 
     The longest fitting rule decides; elsewhere the models do. URLs whose host
-    holds one of ``rejected_terms`` train the rejected model, all others the
-    accepted one, and the threshold lets ``accepted_kept`` of the accepted
-    URLs pass. So the models also block spellings that no term lists.
+    has one of ``rejected_words`` as a whole word train the rejected model, all
+    others the accepted one, and the threshold lets ``accepted_kept`` of the
+    accepted URLs pass. So the models also block spellings that are not listed.
 
     Returns one row per input row: ``id_col``, ``host``, ``path``, ``rule``,
     ``verdict`` and ``score``. A null url, or one without ``://``, has an empty
     host and path and passes. Rows that repeat an id are scored by all their
     URLs together. An empty table gives no rows; other columns are ignored.
     """
-    term = "|".join(rejected_terms)
-    parts = stored(
-        pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")).withColumn(
-            "rejected", F.col("host").rlike(term) if rejected_terms else F.lit(False)
-        )
-    )
-    scores = stored(url_scores(parts, likelihood_ratios(parts.where("host <> ''"))))
-    judged = parts.join(scores.withColumnRenamed("id", "scored"), F.col("id").eqNullSafe(F.col("scored")), "left")
-    threshold = judged.where("not rejected and host <> ''").agg(F.percentile_approx("score", accepted_kept, 10_000)).first()[0] or 0.0
-    rule = matching_rule(F.col("host"), F.col("path"), rules)
-    by_score = F.when((F.col("host") != "") & (F.col("score") > max(0.0, threshold)), "block").otherwise("allow")
-    return judged.withColumn("fits", rule).select(
+    parts = stored(url_parts(pages, rejected_words, id_col, url_col))
+    judged = judge_urls(parts, parts, accepted_kept)
+    by_score = F.when(F.col("blocked"), "block").otherwise("allow")
+    return judged.withColumn("fits", matching_rule(F.col("host"), F.col("path"), rules)).select(
         F.col("id").alias(id_col), "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", by_score).alias("verdict"), "score"
     )

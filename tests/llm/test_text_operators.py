@@ -11,7 +11,7 @@ from cabmetrics.llm.html_text import extract_main_text, main_text
 from cabmetrics.llm.license_scan import LicenseTemplate, scan_licenses
 from cabmetrics.llm.mixing import mix_sources, repeat_documents
 from cabmetrics.llm.quality import score_quality
-from cabmetrics.llm.url_filter import filter_urls
+from cabmetrics.llm.url_filter import filter_urls, held_out_errors
 from tests.llm.conftest import prose
 
 ITEM = "Anna drives 120 km in 2 hours and then another 60 km at the same speed so how long does the whole trip take"
@@ -140,6 +140,20 @@ def test_url_rules_and_models(spark):
     assert filter_urls(pages.where("false"), rules, ("casino",)).collect() == []
 
 
+def test_hosts_that_only_contain_unwanted_letters_pass(spark):
+    """Made-up hosts; some of the innocent ones hold an unwanted word inside a longer one."""
+    innocent = ["soundtrack-reviews.com", "heads-up.io", "alphabets.edu", "racetrack.co.uk", "adulteducation.edu"]
+    unwanted = ["free-bets.com", "best-bets.com", "adult-video.com", "top-adult.com"]
+    usual = [f"{prose(i, 1)}-{prose(i + 500, 1)}.{end}" for i, end in enumerate(["com", "io", "edu", "co.uk"] * 20)]
+    misspelt = ["free-betss.com", "adullt-video.com"]
+    hosts = [*usual, *innocent, *unwanted * 5, *misspelt]
+    pages = spark.createDataFrame([(i, f"https://{h}/en/{i}") for i, h in enumerate(hosts)], "page_id bigint, url string")
+    verdicts = {r.host: r.verdict for r in filter_urls(pages, (), ("bets", "adult"), accepted_kept=0.97).collect()}
+    assert {h for h in innocent + unwanted + misspelt if verdicts[h] == "block"} == {*unwanted, *misspelt}
+    errors = {r.rejected: (r.urls, r.wrong) for r in held_out_errors(pages, ("bets", "adult"), folds=2).collect()}
+    assert errors[True][0] == 20 and errors[False][0] == 87 and errors[False][1] < 9
+
+
 def test_license_phrases_stand_together(as_documents):
     texts = [None, "CC-BY and cc, by; by cc", "General Public\nLicense. general license public", "nothing", "licensed under the Apache License"]
     phrases = {"cc by": "cc-by", "general public license": "gpl"}
