@@ -3,6 +3,13 @@
 Each stage takes the documents its predecessor kept and returns documents.
 ``run`` writes every stage's result to the shared checkpoint folder, so a lost
 executor costs no more than the stage it worked on.
+
+Null and empty texts are documents like any other: the classifier scores them,
+equal ones count as copies, and what is left of them has no words to mix, so
+it is repeated by its source's rate. Very long texts are read whole. Documents
+are dropped by ``doc_id``, so rows that repeat an id go or stay together, and
+rows without one are never dropped. Empty documents give an empty mix, and
+columns beyond those of documents pass through.
 """
 
 from __future__ import annotations
@@ -14,7 +21,7 @@ from cabmetrics.llm.exact_dedup import exact_duplicates
 from cabmetrics.llm.jaccard_join import similar_documents
 from cabmetrics.llm.mixing import mix_sources, repeat_documents
 from cabmetrics.llm.quality import score_quality
-from cabmetrics.llm.storage import stored
+from cabmetrics.llm.storage import stored, temporary_tables
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -62,8 +69,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a source folder."""
+    """Apply all stages to the ``documents`` of a source folder.
+
+    What a stage stored on its way is deleted once its result is written. The
+    last stage's tables stay, as the returned mix is computed from them.
+    """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, source_dir))
+        with temporary_tables(spark) as tables:
+            docs = stored(stage(spark, docs, source_dir))
+            tables.pop()
     return STAGES[-1][1](spark, docs, source_dir)
