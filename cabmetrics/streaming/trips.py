@@ -8,7 +8,7 @@ arrives late for an old day still updates that day, and the state stays
 bounded because the keys are days, hours or months, not trips.
 
 Every query runs with ``availableNow``: it processes all files present, in
-as many micro-batches as ``maxFilesPerTrigger`` gives, and stops. Run again
+as many micro-batches as ``maxBytesPerTrigger`` gives, and stops. Run again
 with the same checkpoint, it picks up only files that arrived since, so a
 stop at any point loses and doubles nothing.
 """
@@ -30,29 +30,30 @@ from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schemas import LANDED_TRIPS
 from cabmetrics.sources.trips import conform, raw_trips
 
-# New files per micro-batch and file layout. Monthly files are large, so a
-# few per batch keep batches big enough to be efficient and small enough to
-# bound the work lost to a failure.
-FILES_PER_TRIGGER = 4
+# Bytes of new files per micro-batch and file layout. Every batch reads and
+# stores all state partitions again, however few rows it brings, so batches are
+# measured by size: many small files cost no more of them than a few large ones,
+# and the work lost to a failure stays bounded.
+BYTES_PER_TRIGGER = 4 * 1024**3
 
 
 def trip_file_stream(
     spark: SparkSession,
     folder: str,
     file_groups: Sequence[tuple[str, StructType]],
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream trip files of ``folder`` in the ``LANDED_TRIPS`` layout.
 
     ``file_groups`` are (name pattern of files or folders, physical schema)
-    pairs, one per layout; a group may have no files yet. Each micro-batch takes at most
-    ``files_per_trigger`` new files per group.
+    pairs, one per layout; a group may have no files yet. Each micro-batch takes new files
+    of at most ``bytes_per_trigger`` together per group, and at least one file.
     """
     streams = []
     for pattern, schema in file_groups:
         stream = (
             spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxBytesPerTrigger", bytes_per_trigger)
             .parquet(f"{folder.rstrip('/')}/{pattern}")
         )
         streams.append(conform(stream, LANDED_TRIPS))

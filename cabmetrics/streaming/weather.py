@@ -17,18 +17,18 @@ from pyspark.sql import functions as F
 from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schemas import LANDED_WEATHER, WEATHER_PAYLOADS
 from cabmetrics.sources.weather import decode_days, validate_payloads
-from cabmetrics.streaming.trips import FILES_PER_TRIGGER, _run
+from cabmetrics.streaming.trips import BYTES_PER_TRIGGER, _run
 
 QUARANTINE_TABLE = "quarantine.weather_payloads"
 
 
 def payload_file_stream(
-    spark: SparkSession, pattern: str, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, pattern: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Stream stored weather responses from the files and folders that a path pattern matches."""
     return (
         spark.readStream.schema(WEATHER_PAYLOADS)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(pattern)
     )
 

@@ -13,9 +13,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabmetrics.plans import jobs
-from cabmetrics.plans.warehouse import WAREHOUSE_CONF
+from cabmetrics.plans.source_folder import STREAMED_TRIP_FILES
+from cabmetrics.plans.warehouse import WAREHOUSE_CONF, Warehouse
 from cabmetrics.streaming import jobs as stream_jobs
+from cabmetrics.streaming import trips
 from compare import diff
+from handmade import payloads_df, trips_df
 
 
 def _split_by_month(src_file, dest_dir, stem):
@@ -74,6 +77,38 @@ def test_stream_resumes_and_matches_batch(spark, arriving, warehouse, stream_nam
     assert problem is None, problem
 
 
+@pytest.fixture
+def small_files(spark, tmp_path):
+    """A source folder whose trips lie in many small files."""
+    folder = str(tmp_path / "small_files")
+    trips_df(spark).repartition(12).write.parquet(f"{folder}/taxi_trips.parquet")
+    payloads_df(spark).write.parquet(f"{folder}/weather_payloads.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "stream_name, batch_name, table",
+    [
+        ("stream_mart_daily_metrics", "mart_daily_metrics", "streamed.daily_trips"),
+    ],
+)
+def test_small_files_share_a_micro_batch(spark, small_files, warehouse, stream_name, batch_name, table):
+    final = getattr(stream_jobs, stream_name)(spark, small_files).collect()
+    batches = Warehouse.for_job(spark, small_files, stream_name).versions(table)
+    assert len(batches) == 1
+    problem = diff(final, getattr(jobs, batch_name)(spark, small_files).collect())
+    assert problem is None, problem
+
+
+def test_many_micro_batches_give_the_same_counts(spark, small_files, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    stream = trips.trip_file_stream(spark, small_files, STREAMED_TRIP_FILES, bytes_per_trigger=1)
+    counts = trips.stream_rejection_counts(wh, stream).collect()
+    assert len(wh.versions("trip_rejection_summary")) > 5
+    problem = diff(counts, jobs.trip_rejection_summary(spark, small_files).collect())
+    assert problem is None, problem
+
+
 @pytest.mark.parametrize("newest_first", [True, False])
 def test_weather_stream_keeps_newest_response_whatever_the_order(spark, tmp_path, sf0001, warehouse, newest_first):
     folder = tmp_path / "payloads"
