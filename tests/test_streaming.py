@@ -91,6 +91,7 @@ def small_files(spark, tmp_path):
     [
         ("stream_mart_daily_metrics", "mart_daily_metrics", "streamed.daily_trips"),
         ("stream_rejection_counts", "trip_rejection_summary", "trip_rejection_summary"),
+        ("stream_hourly_breakdown", "hourly_payment_breakdown", "hourly_payment_breakdown"),
     ],
 )
 def test_small_files_share_a_micro_batch(spark, small_files, warehouse, stream_name, batch_name, table):
