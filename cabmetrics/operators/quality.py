@@ -147,14 +147,32 @@ def stray_month_trips(landed: DataFrame) -> DataFrame:
     )
 
 
+def likely_repeated(rows: DataFrame) -> DataFrame:
+    """All rows that occur at least twice, and few others.
+
+    Counting hashes takes a fraction of the memory and shuffle that whole rows
+    would. Hashes seen twice set bits in a table of at most 2^20 words, which is
+    broadcast: its size is bounded however many rows are repeated.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    word = F.shiftrightunsigned("_hash", 44)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_hash").bitwiseAND(63).cast("int"))
+    repeated = rows.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    marked = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    likely = rows.withColumn("_hash", row_hash).join(F.broadcast(marked), word == F.col("_word"))
+    return likely.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def repeated_trip_rows(landed: DataFrame) -> DataFrame:
     """Distinct landed rows that occur at least twice (NULL equals NULL), with their copies.
 
-    One grouping over all twenty columns; map-side partial aggregation folds
-    copies inside each task before the shuffle, so one hot row stays cheap.
+    Only rows that are likely to be repeated are grouped over all twenty
+    columns; map-side partial aggregation folds copies inside each task before
+    the shuffle, so one hot row stays cheap.
     """
     return (
-        landed.groupBy(*LANDED_TRIPS.fieldNames())
+        likely_repeated(landed.select(*LANDED_TRIPS.fieldNames()))
+        .groupBy(*LANDED_TRIPS.fieldNames())
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

@@ -10,7 +10,7 @@ from cabmetrics.operators.staging import stage_trips, stage_weather, trip_featur
 from cabmetrics.schemas import MART_COLUMNS, RAW_WEATHER_COLUMNS
 from cabmetrics.sources.trips import raw_trips
 from cabmetrics.sources.weather import weather_rows
-from handmade import payloads_df, trips_df
+from handmade import T1, T2, T3, T4, payloads_df, trips_df
 
 D = dt.date
 
@@ -158,3 +158,16 @@ def test_output_layouts(chain):
     assert types(stg.schema) == types(STG_TRIPS)
     assert types(stg_w.schema) == types(STG_WEATHER)
     assert types(mart.schema) == types(MART_DAILY_METRICS)
+
+
+def test_only_repeated_rows_are_grouped_whole(spark):
+    """Rows that differ in one column only, and a few that are equal though NULL, NaN or a negative zero."""
+    different = [(*T1[:10], float(fare), *T1[11:]) for fare in range(1000, 3000)]
+    nulls = (*T2[:18], None, T2[19])
+    nans = (*T3[:18], float("nan"), T3[19])
+    zeros = [(*T4[:18], zero, T4[19]) for zero in (0.0, -0.0)]
+    landed = trips_df(spark, [*different, T1, T1, T1, nulls, nulls, nans, nans, *zeros])
+    likely = quality.likely_repeated(landed)
+    assert 9 <= likely.count() < 20
+    copies = quality.repeated_trip_rows(landed).select("fare_amount", "copies").collect()
+    assert sorted(tuple(row) for row in copies) == [(2.5, 2), (15.0, 3), (25.0, 2), (500.0, 2)]
